@@ -1,0 +1,63 @@
+"""Column expressions that locate feed elements inside an XML document.
+
+The feed's root name, depth, wrappers and namespace prefixes vary, so the
+elements the loader needs are cut out by local name with a regular
+expression (after comments are removed, so that commented-out elements do
+not count) and the pieces are parsed with Spark's XML reader under one
+synthetic root. Everything stays a JVM-side expression.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Optional namespace prefix of an element name, such as "ef:".
+_PREFIX = r"(?:[A-Za-z_][\w.-]*:)?"
+
+XML_OPTIONS = {
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+
+SYNTHETIC_ROOT = "feed"
+
+
+def element_pattern(local_name: str) -> str:
+    """Regex for a whole element with this local name, any prefix, empty or not."""
+    return (rf"(?s)<{_PREFIX}{local_name}(?=[\s/>])[^>]*?"
+            rf"(?:/>|>.*?</{_PREFIX}{local_name}\s*>)")
+
+
+def strip_comments(doc: Column) -> Column:
+    return F.regexp_replace(doc, r"(?s)<!--.*?-->", "")
+
+
+def strip_bom(doc: Column) -> Column:
+    return F.regexp_replace(doc, "^﻿", "")
+
+
+def elements(doc: Column, local_name: str) -> Column:
+    """All elements with this local name, in document order, as XML text."""
+    return F.regexp_extract_all(doc, F.lit(element_pattern(local_name)), 0)
+
+
+def first_element(doc: Column, local_name: str) -> Column:
+    """The first element with this local name as XML text, '' when there is none."""
+    return F.regexp_extract(doc, element_pattern(local_name), 0)
+
+
+def parse_fragments(fragments: list[Column], schema: StructType) -> Column:
+    """Parse XML fragments under one synthetic root with the given schema."""
+    body = F.concat(*fragments)
+    doc = F.concat(F.lit(f"<{SYNTHETIC_ROOT}>"), body, F.lit(f"</{SYNTHETIC_ROOT}>"))
+    return F.from_xml(doc, schema, XML_OPTIONS)
+
+
+def is_well_formed(doc: Column, probe_schema: StructType) -> Column:
+    """True when Spark's XML parser reads the document without error."""
+    parsed = F.from_xml(doc, probe_schema, XML_OPTIONS)
+    return parsed["_corrupt_record"].isNull()
