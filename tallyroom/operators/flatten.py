@@ -92,7 +92,7 @@ def parties(snapshots: DataFrame) -> DataFrame:
                     V.or_empty(it["_name"]).alias("name")))
 
 
-def _booth_candidates(snapshots: DataFrame) -> DataFrame:
+def _booth_candidates(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     items = flat_map(F.col("areas"), lambda a: flat_map(
         kids(a["booths"], "booth"), lambda b: F.transform(
             kids(b["boothCandidates"], "boothCandidate"),
@@ -101,8 +101,8 @@ def _booth_candidates(snapshots: DataFrame) -> DataFrame:
                                 F.get(bc["primaryVotes"], 0).alias("primary"),
                                 F.get(bc["n2cpVotes"], 0).alias("tcp")))))
     it = F.col("_item")
-    return (_explode_positions(snapshots, items)
-            .select(*_ID, "position",
+    return (_explode_positions(snapshots, items, *carry)
+            .select(*_ID, *carry, "position",
                     V.as_int(it["area"]).alias("area_id"),
                     V.as_int(it["booth"]).alias("booth_id"),
                     V.as_int(it["candidate"]).alias("candidate_id"),
@@ -125,13 +125,16 @@ def tcp_votes(snapshots: DataFrame) -> DataFrame:
             .select(*VOTE_COLUMNS))
 
 
-def all_votes(snapshots: DataFrame) -> DataFrame:
-    """Both vote types from one flatten: two rows per booth candidate sharing position."""
-    return (_booth_candidates(snapshots)
-            .select(*_ID, "position", "area_id", "booth_id", "candidate_id",
+def all_votes(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Both vote types from one flatten: two rows per booth candidate sharing position.
+
+    carry names extra snapshot columns to keep, such as modification_time.
+    """
+    return (_booth_candidates(snapshots, carry)
+            .select(*_ID, *carry, "position", "area_id", "booth_id", "candidate_id",
                     F.inline(F.array(
                         F.struct(F.lit(1).alias("vote_type"),
                                  V.as_int(F.col("_primary")).alias("votes")),
                         F.struct(F.lit(2).alias("vote_type"),
                                  V.as_int(F.col("_tcp")).alias("votes")))))
-            .select(*VOTE_COLUMNS))
+            .select(*VOTE_COLUMNS, *carry))
