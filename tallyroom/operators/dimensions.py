@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyroom.config import VOTE_TYPES
 
@@ -29,16 +30,22 @@ def current_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen, ["election", "path"], "left_semi")
 
 
+VOTE_TYPES_ROWS = VOTE_TYPES
+
+
 def vote_types(spark) -> DataFrame:
     """The two vote types: 1 primary, 2 tcp."""
     return spark.createDataFrame(list(VOTE_TYPES), "vote_type int, type string, description string")
 
 
-BOOTH_EXTERNAL = [("in", "string"), ("formal", "int"), ("informal", "int"), ("total", "int"),
-                  ("exhaust", "int"), ("orig_name", "string"), ("description", "string"),
-                  ("address", "string"), ("suburb", "string"), ("latitude", "decimal(15,8)"),
-                  ("longitude", "decimal(15,8)")]
-CANDIDATE_EXTERNAL = [("surname", "string"), ("givennames", "string")]
+# Columns filled from outside the feed; the loader stores them as typed nulls.
+BOOTH_EXTERNAL = [("in", T.StringType()), ("formal", T.IntegerType()),
+                  ("informal", T.IntegerType()), ("total", T.IntegerType()),
+                  ("exhaust", T.IntegerType()), ("orig_name", T.StringType()),
+                  ("description", T.StringType()), ("address", T.StringType()),
+                  ("suburb", T.StringType()), ("latitude", T.DecimalType(15, 8)),
+                  ("longitude", T.DecimalType(15, 8))]
+CANDIDATE_EXTERNAL = [("surname", T.StringType()), ("givennames", T.StringType())]
 
 
 def booth_table(booths: DataFrame) -> DataFrame:

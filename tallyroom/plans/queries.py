@@ -220,3 +220,13 @@ def newest_unseen(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, the newest listed file when it is not already held."""
     inputs = read_listing_inputs(spark, folder)
     return LS.newest_unseen(parse_listing(inputs.feed_listing), inputs.held_files)
+
+
+def booth_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The booth summary after each accepted snapshot's sync, per election."""
+    from tallyroom.operators.history import summary_history
+
+    run = feed_run(spark, folder, shared=True)
+    return summary_history(run.inputs.stored_results, run.writes,
+                           run.accepted.select("election", "path"), run.numbered,
+                           run.dim_areas, run.dim_booths, run.dim_candidates, run.vote_types)
