@@ -58,3 +58,12 @@ def ledger_rows(numbered: DataFrame, verdicts: DataFrame, now: dt.datetime) -> D
                     F.lit(now).cast("timestamp").alias("loaded_at"),
                     F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected"))
                     .alias("status")))
+
+
+# Reference SQL (DuckDB) for next_sync over tables elections, feed_archives, sync_ledger.
+NEXT_SYNC_SQL = """
+WITH named AS (SELECT election FROM elections UNION SELECT election FROM feed_archives)
+SELECT n.election, CAST(count(l.election) + 1 AS BIGINT) AS next_sync
+FROM named n LEFT JOIN sync_ledger l ON l.election = n.election
+GROUP BY n.election
+"""

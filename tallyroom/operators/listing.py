@@ -24,3 +24,28 @@ def newest_unseen(parsed: DataFrame, held: DataFrame) -> DataFrame:
     """newest_file rows whose (feed, file_name) is not already held, compared exactly."""
     return newest_file(parsed).join(held.select("feed", "file_name"), ["feed", "file_name"],
                                     "left_anti").select(*LISTED)
+
+
+def _newest_sql(parsed_sql: str) -> str:
+    return f"""
+WITH parsed AS ({parsed_sql}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY stamp DESC, position ASC) AS rn
+  FROM parsed WHERE stamp > 0
+)
+SELECT feed, position, stamp, file_name FROM ranked WHERE rn = 1
+"""
+
+
+def newest_file_sql(parsed_sql: str) -> str:
+    """Reference SQL (DuckDB) for newest_file over parsed listing rows."""
+    return _newest_sql(parsed_sql)
+
+
+def newest_unseen_sql(parsed_sql: str) -> str:
+    """Reference SQL (DuckDB) for newest_unseen over parsed rows and a held_files table."""
+    return f"""
+WITH newest AS ({_newest_sql(parsed_sql)})
+SELECT n.feed, n.position, n.stamp, n.file_name FROM newest n
+WHERE NOT EXISTS (SELECT 1 FROM held_files h WHERE h.feed = n.feed AND h.file_name = n.file_name)
+"""

@@ -67,7 +67,7 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     named = _named(inputs)
     tables = ("results", "ledger", "vote_types")
     now = utc_now()
-    run_id = new_run_id(now)
+    run_id = new_run_id()
     wh.append_commits(LD.ensure_tables(wh, named, run_id, now, tables))
     created = (wh.commits().where(F.col("run_id") == run_id)
                .select("election", "table_name", F.lit(True).alias("created")))
@@ -91,7 +91,7 @@ def replace_dimension(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "dimension")
     now = utc_now()
-    run_id = new_run_id(now)
+    run_id = new_run_id()
     run = FeedRun(spark, inputs, now=now, shared=True)
     wh.append_commits(LD.replace_dimensions(wh, run, run_id, now, ("booths",)))
     return LD.current_table(wh, "booths")
@@ -155,3 +155,30 @@ def jdbc_publish(spark: SparkSession, folder: str, url: str | None = None,
     for df in back[1:]:
         out = out.unionByName(df)
     return out.select([F.col(c).alias(c.lower()) for c in out.columns])
+
+
+def stream_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed archives applied as a stream of results loads; the results state at the end."""
+    from tallyroom.streaming import results_stream as RS
+
+    inputs = read_feed_inputs(spark, folder)
+    wh = seeded_warehouse(spark, inputs, "stream")
+    query = RS.start_results_stream(spark, RS.archive_table_stream(spark, folder),
+                                    inputs.elections, wh, wh.root + "/_stream_checkpoint")
+    query.awaitTermination()
+    return LD.current_table(wh, "results")
+
+
+def stream_booth_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Setup run, then results streamed in with the booth summary refreshed after each batch."""
+    from tallyroom.streaming import results_stream as RS
+
+    inputs = read_feed_inputs(spark, folder)
+    wh = seeded_warehouse(spark, inputs, "stream-summary")
+    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
+    query = RS.start_results_stream(spark, RS.archive_table_stream(spark, folder),
+                                    inputs.elections, wh, wh.root + "/_stream_checkpoint",
+                                    after_batch=RS.publish_booth_summary)
+    query.awaitTermination()
+    schema = LD.booth_summary_view(wh).schema
+    return wh.current("booth_summary", schema).select(*schema.fieldNames())

@@ -21,3 +21,21 @@ def parse_listing(listing: DataFrame, marker: str = "aec") -> DataFrame:
     stamp = F.coalesce(digits.try_cast("bigint"), F.lit(0)).cast("bigint")
     file_name = F.concat(F.lit(marker), F.substring_index(line, marker, -1))
     return listing.select("feed", "position", stamp.alias("stamp"), file_name.alias("file_name"))
+
+
+# Reference SQL (DuckDB) for parse_listing over a table named feed_listing.
+LISTING_PARSE_SQL = r"""
+WITH lines AS (
+  SELECT feed, position, regexp_replace(line, '\r$', '') AS line FROM feed_listing
+), parts AS (
+  SELECT feed, position, line,
+         split_part(regexp_extract(regexp_replace(line, '-+$', ''), '[^-]*$'), '.', 1) AS stamp_text
+  FROM lines
+)
+SELECT feed, position,
+       CAST(coalesce(try_cast(nullif(regexp_extract(stamp_text, '^\s*([0-9]+)', 1), '') AS BIGINT), 0)
+            AS BIGINT) AS stamp,
+       'aec' || CASE WHEN strpos(line, 'aec') > 0 THEN regexp_extract(line, '^.*aec(.*)$', 1)
+                     ELSE line END AS file_name
+FROM parts
+"""
