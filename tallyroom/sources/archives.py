@@ -98,12 +98,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_ARCHIVES).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer partitions than cores.
+
+    Unzipping and parsing are per-archive CPU work. A large table already
+    arrives in many splits and is left alone (no shuffle); a small one, such
+    as a single Parquet file of a few row groups, is redistributed so the
+    work is not done by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def expand_archives(archives: DataFrame) -> DataFrame:
     """One row per entry of every readable ZIP: path, member, size, content.
 
     Unreadable archives and entries that fail to decompress give no rows.
     """
-    return archives.select("path", "content").mapInPandas(_member_lister(), MEMBER_SCHEMA)
+    return spread(archives.select("path", "content")).mapInPandas(_member_lister(), MEMBER_SCHEMA)
 
 
 def feed_members(archives: DataFrame, member: str = FEED_MEMBER) -> DataFrame:
@@ -118,4 +132,4 @@ def feed_members(archives: DataFrame, member: str = FEED_MEMBER) -> DataFrame:
         T.StructField("member_bytes", T.BinaryType()),
     ])
     cols = [f.name for f in keep] + ["content"]
-    return archives.select(*cols).mapInPandas(_member_reader(member), schema)
+    return spread(archives.select(*cols)).mapInPandas(_member_reader(member), schema)

@@ -63,43 +63,59 @@ def _pick_by_word(word: Column, by_word: dict[str, Column]) -> Column:
     return out
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Catalyst may inline a projected expression into every expression that
+    reads it, and into filters pushed below the projection, so an expensive
+    expression (an XML parse) can run many times per row. Producing the values
+    through a one-row generator (inline of a one-element array) gives
+    attributes that later expressions and filters read instead.
+    """
+    packed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    keep = [c for c in df.columns if c not in columns]
+    return df.select(*keep, packed)
+
+
 def parse_snapshots(members: DataFrame) -> DataFrame:
     """Decode, check and parse every archive's feed member.
 
     Input: rows of feed_members() with area_word. Output adds xml (the
     decoded text), updated_text, updated, areas (array of area structs),
     parties (array of party structs), reason (first failing check or null)
-    and accepted.
+    and accepted. Each document is parsed once, in the task that unzipped it.
     """
-    schema = feed_fragment_schema(AREA_WORDS)
+    schema = feed_fragment_schema(AREA_WORDS).add("_corrupt_record", "string")
     word = F.col("area_word")
     xml = F.when(F.col("archive_status") == ARCHIVE_OK, F.col("member_bytes").cast("string"))
-    df = members.withColumn("xml", xml)
-    doc = X.strip_bom(F.col("xml"))
+    df = members.withColumn("xml", xml).drop("member_bytes")
+    df = evaluate_once(df, _doc=X.strip_bom(F.col("xml")))
+    doc = F.col("_doc")
     utf8_ok = F.coalesce(F.is_valid_utf8(F.col("xml")), F.lit(False))
-    df = df.withColumn("_well_formed", utf8_ok & F.coalesce(
-        F.when(utf8_ok, X.is_well_formed(doc, WELL_FORMED_PROBE)), F.lit(False)))
-
-    body = X.strip_comments(doc)
+    df = evaluate_once(df, _body=X.strip_comments(doc))
+    body = F.col("_body")
     area_containers = _pick_by_word(word, {w: F.array_join(X.elements(body, w + "s"), "")
                                            for w in AREA_WORDS})
     fragments = [X.first_element(body, "generationDateTime"),
                  F.array_join(X.elements(body, "parties"), ""),
                  F.coalesce(area_containers, F.lit(""))]
-    df = df.withColumn("_parsed", F.when(F.col("_well_formed"), X.parse_fragments(
-        fragments, schema.add("_corrupt_record", "string"))))
+    df = evaluate_once(
+        df,
+        _well_formed=utf8_ok & F.coalesce(X.is_well_formed(doc, WELL_FORMED_PROBE), F.lit(False)),
+        _parsed=X.parse_fragments(fragments, schema))
+
     parsed = F.col("_parsed")
     areas = _pick_by_word(word, {w: kids(parsed[w + "s"], w) for w in AREA_WORDS})
     df = (df.withColumn("updated_text", F.get(parsed["generationDateTime"], 0))
           .withColumn("updated", V.feed_wall_clock(F.col("updated_text")))
-          .withColumn("areas", areas)
-          .withColumn("parties", kids(parsed["parties"], "party"))
+          .withColumn("areas", F.when(F.col("_well_formed"), areas))
+          .withColumn("parties", F.when(F.col("_well_formed"), kids(parsed["parties"], "party")))
           .withColumn("_fragments_ok", parsed["_corrupt_record"].isNull()))
 
     reason = (F.when(F.col("archive_status") != ARCHIVE_OK, F.col("archive_status"))
               .when(~F.col("_well_formed") | ~F.col("_fragments_ok"), F.lit("bad_xml"))
               .when(F.coalesce(F.col("updated_text"), F.lit("")) == "", F.lit("no_timestamp"))
               .when(_any(F.col("areas"), _bad_area), F.lit("bad_value")))
-    return (df.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
-            .drop("_parsed", "_well_formed", "_fragments_ok", "member_bytes"))
+    df = evaluate_once(df, reason=reason)
+    return (df.withColumn("accepted", F.col("reason").isNull())
+            .drop("_doc", "_body", "_parsed", "_well_formed", "_fragments_ok"))
