@@ -80,7 +80,9 @@ def _member_lister():
                     names.append(info.filename)
                     sizes.append(len(data))
                     contents.append(data)
-            yield pd.DataFrame({"path": paths, "member": names, "size": sizes, "content": contents})
+            if paths:
+                yield pd.DataFrame({"path": paths, "member": names, "size": sizes,
+                                    "content": contents})
 
     return expand
 
