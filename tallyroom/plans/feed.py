@@ -34,16 +34,23 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def reuse(df: DataFrame) -> DataFrame:
+def reuse(df: DataFrame, name: str = "staged") -> DataFrame:
     """Cut the lineage of a DataFrame read by several branches of one plan.
 
-    Writes it to the session's checkpoint folder so each branch reads the
-    stored rows instead of recomputing them; without a checkpoint folder the
-    DataFrame is returned as is and branches recompute it.
+    Writes it as a Parquet table in a new folder under the session's shared
+    checkpoint folder and reads it back, so each branch reads only the
+    (nested) columns it needs instead of recomputing the parse. Without a
+    checkpoint folder the DataFrame is returned as is and branches recompute.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    from tallyroom.sinks.store import shared_folder
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get(
+            "spark.checkpoint.dir", None):
         return df
-    return df.checkpoint(eager=True)
+    folder = shared_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 class FeedRun:
@@ -67,7 +74,7 @@ class FeedRun:
     def snapshots(self) -> DataFrame:
         """documents without the XML text; stored once when the run is shared."""
         df = self.documents.select(*SNAPSHOT_COLUMNS)
-        return reuse(df) if self.shared else df
+        return reuse(df, "snapshots") if self.shared else df
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -82,38 +89,44 @@ class FeedRun:
     @cached_property
     def numbered(self) -> DataFrame:
         """(election, path, modification_time, sync) of every archive."""
-        return LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger)
+        df = LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger)
+        return reuse(df, "numbered") if self.shared else df
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
         return LG.ledger_rows(self.numbered, self.snapshots, self.now)
 
     # -- flattened rows --------------------------------------------------
+    def _flat(self, df: DataFrame, name: str) -> DataFrame:
+        """Flattened rows, stored once when the run is shared (read by many branches)."""
+        return reuse(df, name) if self.shared else df
+
     @cached_property
     def areas(self) -> DataFrame:
-        return FL.areas(self.accepted)
+        return self._flat(FL.areas(self.accepted), "areas")
 
     @cached_property
     def booths(self) -> DataFrame:
-        return FL.booths(self.accepted)
+        return self._flat(FL.booths(self.accepted), "booths")
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return FL.candidates(self.accepted)
+        return self._flat(FL.candidates(self.accepted), "candidates")
 
     @cached_property
     def parties(self) -> DataFrame:
-        return FL.parties(self.accepted)
+        return self._flat(FL.parties(self.accepted), "parties")
 
     @cached_property
     def writes(self) -> DataFrame:
         """all_votes rows of accepted snapshots with their archive's arrival time."""
-        return FL.all_votes(self.accepted, carry=("modification_time",))
+        return self._flat(FL.all_votes(self.accepted, carry=("modification_time",)), "writes")
 
     # -- constraints and dimensions ----------------------------------------
     @cached_property
     def violations(self) -> DataFrame:
-        return C.constraint_violations(self.areas, self.booths, self.candidates, self.parties)
+        df = C.constraint_violations(self.areas, self.booths, self.candidates, self.parties)
+        return reuse(df, "violations") if self.shared else df
 
     def chosen(self, table: str) -> DataFrame:
         return D.chosen_snapshots(self.accepted, self.violations, table)

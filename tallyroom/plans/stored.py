@@ -143,12 +143,15 @@ def jdbc_publish(spark: SparkSession, folder: str, url: str | None = None,
     tables = {name: LD.current_table(wh, name) for name in ("results", "booths", "candidates",
                                                           "parties", "areas")}
     elections = words.collect()
-    for election, word in elections:
+
+    def publish(election: str, word: str) -> None:
         areas = (tables["areas"].withColumnRenamed("area_id", f"{word}_id")
                  .withColumnRenamed("area", word))
         J.publish_election({"results": tables["results"], "booths": tables["booths"],
                             "candidates": tables["candidates"], "parties": tables["parties"],
                             f"{word}s": areas}, election, url, properties)
+
+    LD.in_parallel([lambda e=e, w=w: publish(e, w) for e, w in elections])
     back = [J.read_table(spark, url, f"{e}_results", properties)
             .select(F.lit(e).alias("election"), "*") for e, _ in elections]
     out = back[0]
