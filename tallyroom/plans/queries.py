@@ -20,7 +20,7 @@ from tallyroom.operators import summaries as SM
 from tallyroom.plans.feed import FeedRun
 from tallyroom.sources import archives as A
 from tallyroom.sources.listing import parse_listing
-from tallyroom.sources.tables import read_feed_inputs, read_listing_inputs
+from tallyroom.sources.tables import FeedInputs, read_feed_inputs, read_listing_inputs
 
 
 def feed_run(spark: SparkSession, folder: str, shared: bool = False) -> FeedRun:
@@ -130,11 +130,16 @@ def results_as_of_sync(spark: SparkSession, folder: str, election: str | None =
     Without parameters: the election with the most archives, at the middle
     of its new syncs.
     """
-    run = feed_run(spark, folder, shared=True)
+    inputs = read_feed_inputs(spark, folder)
     if election is None or sync is None:
-        _, point = busiest_election_midpoint(run)
+        _, point = busiest_election_midpoint(FeedRun(spark, inputs))
         election, sync = point.first()
-    return run.results_as_of(election, sync)
+    # Sync numbers are per election, so only the election's archives are read and parsed.
+    one = F.col("election") == election
+    scoped = FeedInputs(elections=inputs.elections, feed_archives=inputs.feed_archives.where(one),
+                        sync_ledger=inputs.sync_ledger.where(one),
+                        stored_results=inputs.stored_results.where(one))
+    return FeedRun(spark, scoped, shared=True).results_as_of(election, sync)
 
 
 def count_revisions(spark: SparkSession, folder: str) -> DataFrame:

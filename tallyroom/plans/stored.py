@@ -111,7 +111,13 @@ def snapshot_replay(spark: SparkSession, folder: str, election: str | None = Non
         _, point = busiest_election_midpoint(run)
         election, sync = point.first()
     target = numbered.where((F.col("election") == election) & (F.col("sync") == sync))
-    archive = inputs.feed_archives.join(target.select("path"), "path", "left_semi")
+    # One archive: resolve its path first so the scan reads only that row group.
+    found = target.select("path").first()
+    if found is None:
+        return spark.createDataFrame([], "path string, election string, sync bigint, position int, "
+                                     "area_id int, booth_id int, candidate_id int, vote_type int, "
+                                     "votes int")
+    archive = inputs.feed_archives.where(F.col("path") == found.path)
     snapshots = parse_snapshots(with_area_word(feed_members(archive), inputs.elections))
     votes = FL.all_votes(snapshots.where(F.col("accepted")))
     return (votes.join(target.select("path", "sync"), "path")
@@ -133,8 +139,9 @@ def jdbc_publish(spark: SparkSession, folder: str, url: str | None = None,
 
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "jdbc")
-    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
+    # Results first, so the results tables carry the sync numbers a results load gives.
     LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "results")
+    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
     if url is None:
         url = f"jdbc:derby:memory:tallyroom_{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -19,8 +19,12 @@ BAD_ARCHIVE = "bad_archive"
 NO_MEMBER = "no_member"
 
 
-def _member_reader(member_name: str):
-    """Batch function: read one named top-level member from every archive."""
+def _member_reader(member_name: str, chunk_bytes: int):
+    """Batch function: read one named top-level member from every archive.
+
+    Output is yielded in chunks of about chunk_bytes of member data, so a
+    batch of well-compressed archives does not become one huge batch.
+    """
 
     def read(batches):
         import io
@@ -28,12 +32,12 @@ def _member_reader(member_name: str):
         import zlib
 
         for pdf in batches:
-            statuses, payloads = [], []
-            for blob in pdf["content"]:
+            statuses, payloads, start, size = [], [], 0, 0
+            for i, blob in enumerate(pdf["content"]):
                 status, payload = "bad_archive", None
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(blob))
-                    info = next((i for i in archive.infolist() if i.filename == member_name), None)
+                    info = next((x for x in archive.infolist() if x.filename == member_name), None)
                     if info is None:
                         status = "no_member"
                     else:
@@ -44,15 +48,18 @@ def _member_reader(member_name: str):
                     status, payload = "bad_archive", None
                 statuses.append(status)
                 payloads.append(payload)
-            out = pdf.drop(columns=["content"])
-            out["archive_status"] = statuses
-            out["member_bytes"] = payloads
-            yield out
+                size += len(payload or b"")
+                if size >= chunk_bytes or i == len(pdf) - 1:
+                    out = pdf.iloc[start:i + 1].drop(columns=["content"]).reset_index(drop=True)
+                    out["archive_status"] = statuses
+                    out["member_bytes"] = payloads
+                    yield out
+                    statuses, payloads, start, size = [], [], i + 1, 0
 
     return read
 
 
-def _member_lister():
+def _member_lister(chunk_bytes: int):
     """Batch function: one row per decompressible entry of every readable archive."""
 
     def expand(batches):
@@ -62,8 +69,11 @@ def _member_lister():
 
         import pandas as pd
 
+        def frame(rows):
+            return pd.DataFrame(rows, columns=["path", "member", "size", "content"])
+
         for pdf in batches:
-            paths, names, sizes, contents = [], [], [], []
+            rows, size = [], 0
             for path, blob in zip(pdf["path"], pdf["content"]):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(blob))
@@ -76,17 +86,21 @@ def _member_lister():
                     except (zipfile.BadZipFile, zlib.error, EOFError, OSError,
                             NotImplementedError, RuntimeError, ValueError):
                         continue
-                    paths.append(path)
-                    names.append(info.filename)
-                    sizes.append(len(data))
-                    contents.append(data)
-            if paths:
-                yield pd.DataFrame({"path": paths, "member": names, "size": sizes,
-                                    "content": contents})
+                    rows.append((path, info.filename, len(data), data))
+                    size += len(data)
+                    if size >= chunk_bytes:
+                        yield frame(rows)
+                        rows, size = [], 0
+            if rows:
+                yield frame(rows)
 
     return expand
 
 
+# Target size of one output batch of decompressed bytes.
+CHUNK_BYTES = 32 * 1024 * 1024
+
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("member", T.StringType()),
@@ -119,19 +133,22 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
     Unreadable archives and entries that fail to decompress give no rows.
     """
-    return spread(archives.select("path", "content")).mapInPandas(_member_lister(), MEMBER_SCHEMA)
+    return spread(archives.select("path", "content")).mapInPandas(
+        _member_lister(CHUNK_BYTES), MEMBER_SCHEMA)
 
 
 def feed_members(archives: DataFrame, member: str = FEED_MEMBER) -> DataFrame:
     """Every archive row with archive_status and the feed member's bytes.
 
     archive_status is 'ok', 'bad_archive' (not a readable ZIP, or the member
-    fails to decompress) or 'no_member'. The content column is dropped.
+    fails to decompress) or 'no_member'. The content and length columns are
+    dropped. Input batches are bounded by spark.sql.execution.arrow.
+    maxBytesPerBatch; output batches by CHUNK_BYTES of decompressed data.
     """
-    keep = [f for f in archives.schema.fields if f.name != "content"]
+    keep = [f for f in archives.schema.fields if f.name not in ("content", "length")]
     schema = T.StructType(keep + [
         T.StructField("archive_status", T.StringType()),
         T.StructField("member_bytes", T.BinaryType()),
     ])
     cols = [f.name for f in keep] + ["content"]
-    return spread(archives.select(*cols)).mapInPandas(_member_reader(member), schema)
+    return spread(archives.select(*cols)).mapInPandas(_member_reader(member, CHUNK_BYTES), schema)
