@@ -54,7 +54,13 @@ def reuse(df: DataFrame, name: str = "staged") -> DataFrame:
 
 
 class FeedRun:
-    """The DataFrames of one load over `inputs`, with run clock `now`."""
+    """The DataFrames of one load over `inputs`, with run clock `now`.
+
+    With shared=True the DataFrames named in `staged` are stored once (see
+    reuse) because many branches of the plans built on them read them.
+    """
+
+    staged = frozenset({"snapshots", "numbered", "violations"})
 
     def __init__(self, spark: SparkSession, inputs: FeedInputs, now: dt.datetime | None = None,
                  shared: bool = False):
@@ -74,7 +80,7 @@ class FeedRun:
     def snapshots(self) -> DataFrame:
         """documents without the XML text; stored once when the run is shared."""
         df = self.documents.select(*SNAPSHOT_COLUMNS)
-        return reuse(df, "snapshots") if self.shared else df
+        return self._stage(df, "snapshots")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -89,44 +95,43 @@ class FeedRun:
     @cached_property
     def numbered(self) -> DataFrame:
         """(election, path, modification_time, sync) of every archive."""
-        df = LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger)
-        return reuse(df, "numbered") if self.shared else df
+        return self._stage(LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger),
+                           "numbered")
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
         return LG.ledger_rows(self.numbered, self.snapshots, self.now)
 
     # -- flattened rows --------------------------------------------------
-    def _flat(self, df: DataFrame, name: str) -> DataFrame:
-        """Flattened rows, stored once when the run is shared (read by many branches)."""
-        return reuse(df, name) if self.shared else df
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return reuse(df, name) if self.shared and name in self.staged else df
 
     @cached_property
     def areas(self) -> DataFrame:
-        return self._flat(FL.areas(self.accepted), "areas")
+        return self._stage(FL.areas(self.accepted), "areas")
 
     @cached_property
     def booths(self) -> DataFrame:
-        return self._flat(FL.booths(self.accepted), "booths")
+        return self._stage(FL.booths(self.accepted), "booths")
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self._flat(FL.candidates(self.accepted), "candidates")
+        return self._stage(FL.candidates(self.accepted), "candidates")
 
     @cached_property
     def parties(self) -> DataFrame:
-        return self._flat(FL.parties(self.accepted), "parties")
+        return self._stage(FL.parties(self.accepted), "parties")
 
     @cached_property
     def writes(self) -> DataFrame:
         """all_votes rows of accepted snapshots with their archive's arrival time."""
-        return self._flat(FL.all_votes(self.accepted, carry=("modification_time",)), "writes")
+        return self._stage(FL.all_votes(self.accepted, carry=("modification_time",)), "writes")
 
     # -- constraints and dimensions ----------------------------------------
     @cached_property
     def violations(self) -> DataFrame:
-        df = C.constraint_violations(self.areas, self.booths, self.candidates, self.parties)
-        return reuse(df, "violations") if self.shared else df
+        return self._stage(C.constraint_violations(self.areas, self.booths, self.candidates,
+                                                   self.parties), "violations")
 
     def chosen(self, table: str) -> DataFrame:
         return D.chosen_snapshots(self.accepted, self.violations, table)
