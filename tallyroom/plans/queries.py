@@ -235,3 +235,9 @@ def booth_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     return summary_history(run.inputs.stored_results, run.writes,
                            run.accepted.select("election", "path"), run.numbered,
                            run.dim_areas, run.dim_booths, run.dim_candidates, run.vote_types)
+
+
+def area_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Booths reporting out of booths listed and votes counted against enrolment, per area."""
+    run = feed_run(spark, folder, shared=True)
+    return SM.area_progress(run.detail, run.dim_areas, run.dim_booths)

@@ -70,3 +70,26 @@ def test_sync_numbers(spark, case):
     syncs = brute.numbered(docs, ledger)
     got = {r.path: r.sync for r in Q.sync_ledger(spark, folder).collect()}
     assert got == syncs
+
+
+def test_area_progress_laws(spark, case):
+    folder, _ = case
+    from tallyroom.operators import summaries as SM
+
+    run = Q.feed_run(spark, folder, shared=True)
+    progress = SM.area_progress(run.detail, run.dim_areas, run.dim_booths).collect()
+    assert len(progress) == run.dim_areas.count()
+    assert all(r.booths_reporting <= r.booths_listed for r in progress)
+    by_election = {}
+    for r in progress:
+        by_election[r.election] = by_election.get(r.election, 0) + r.fp_votes
+    summary = {}
+    for r in SM.booth_summary(run.detail).collect():
+        summary[r.election] = summary.get(r.election, 0) + (r.fp_votes or 0)
+    assert {e: v for e, v in by_election.items() if v} == {e: v for e, v in summary.items() if v}
+    detail = run.detail.where("vote_type = 1 and votes is not null").collect()
+    reporting = {}
+    for r in detail:
+        reporting.setdefault((r.election, r.area_id), set()).add(r.booth_id)
+    assert {(r.election, r.area_id): r.booths_reporting for r in progress if r.booths_reporting} == \
+        {k: len(v) for k, v in reporting.items()}
