@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyroom.config import AREA_WORDS, DEFAULT_AREA_WORD
 from tallyroom.functions import values as V
 from tallyroom.functions import xml as X
+from tallyroom.operators.sizing import broadcast_if_small
 from tallyroom.schemas import WELL_FORMED_PROBE, feed_fragment_schema
 from tallyroom.sources.archives import ARCHIVE_OK
 
@@ -50,7 +51,9 @@ def _bad_area(a: Column) -> Column:
 
 def with_area_word(members: DataFrame, elections: DataFrame) -> DataFrame:
     """Attach each archive's area word; elections without a row use the default."""
-    words = elections.select("election", F.col("area_word").alias("_word"))
+    # The archive rows carry their documents, so the lookup is broadcast
+    # (size checked) rather than shuffled against them.
+    words = broadcast_if_small(elections.select("election", F.col("area_word").alias("_word")))
     return (members.join(words, "election", "left")
             .withColumn("area_word", F.coalesce("_word", F.lit(DEFAULT_AREA_WORD)))
             .drop("_word"))
