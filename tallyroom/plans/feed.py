@@ -37,20 +37,14 @@ def utc_now() -> dt.datetime:
 def reuse(df: DataFrame, name: str = "staged") -> DataFrame:
     """Cut the lineage of a DataFrame read by several branches of one plan.
 
-    Writes it as a Parquet table in a new folder under the session's shared
-    checkpoint folder and reads it back, so each branch reads only the
-    (nested) columns it needs instead of recomputing the parse. Without a
-    checkpoint folder the DataFrame is returned as is and branches recompute.
+    The rows are checkpointed to the session's shared checkpoint folder, so
+    each branch reads the stored rows instead of unzipping and parsing again,
+    and a lost executor costs a re-read, not a re-parse. Without a checkpoint
+    folder the DataFrame is returned as is and branches recompute it.
     """
-    from tallyroom.sinks.store import shared_folder
-
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get(
-            "spark.checkpoint.dir", None):
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
-    folder = shared_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.checkpoint(eager=True)
 
 
 class FeedRun:
@@ -60,14 +54,13 @@ class FeedRun:
     reuse) because many branches of the plans built on them read them.
     """
 
-    staged = frozenset({"snapshots", "numbered", "violations"})
-
     def __init__(self, spark: SparkSession, inputs: FeedInputs, now: dt.datetime | None = None,
-                 shared: bool = False):
+                 shared: bool = False, staged: frozenset[str] = frozenset({"snapshots"})):
         self.spark = spark
         self.inputs = inputs
         self.now = now or utc_now()
         self.shared = shared
+        self.staged = staged
 
     # -- documents -------------------------------------------------------
     @cached_property
