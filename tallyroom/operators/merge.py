@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroom.operators.numbering import with_previous
 from tallyroom.schemas import RESULT_KEY
 
 RESULT_COLUMNS = RESULT_KEY + ["votes", "last_update", "sync"]
@@ -75,14 +76,16 @@ def count_revisions(stored: DataFrame, writes: DataFrame, numbered: DataFrame) -
 
     The previous value of a write is the stored value or the key's previous
     write; a write to a new key gives no row; null differs from any number.
+    A key written by every snapshot of a large election is not gathered into
+    one task (see with_previous).
     """
-    order = Window.partitionBy(*RESULT_KEY).orderBy("_src", "modification_time", "path", "position")
-    replay = (_stored_side(stored).unionByName(_write_side(writes))
-              .withColumn("_had", F.lag(F.lit(True), 1).over(order))
-              .withColumn("old_votes", F.lag("votes", 1).over(order)))
-    changed = replay.where((F.col("_src") == 1) & F.col("_had").isNotNull()
-                           & ~F.col("votes").eqNullSafe(F.col("old_votes")))
+    replay = with_previous(
+        _stored_side(stored.distinct()).unionByName(_write_side(writes)), RESULT_KEY,
+        ["_src", "modification_time", "path", "position"], ["votes"])
+    changed = replay.where((F.col("_src") == 1) & F.col("has_prev")
+                           & ~F.col("votes").eqNullSafe(F.col("prev_votes")))
     return (changed.drop("sync").join(numbered.select("path", "sync"), "path")
             .select(*RESULT_KEY, "path", "position", "sync",
-                    "old_votes", F.col("votes").alias("new_votes"),
-                    F.coalesce(F.col("votes") < F.col("old_votes"), F.lit(False)).alias("decreased")))
+                    F.col("prev_votes").alias("old_votes"), F.col("votes").alias("new_votes"),
+                    F.coalesce(F.col("votes") < F.col("prev_votes"), F.lit(False))
+                    .alias("decreased")))

@@ -19,17 +19,27 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
     order_cols must be unique within a group (ties would be numbered
     arbitrarily). Group columns must not be null.
+
+    The range-partitioned, locally numbered rows are checkpointed once to the
+    session's checkpoint folder: range bounds come from a random sample, so
+    two evaluations of the same plan may slice differently, and the per-slice
+    offsets must be computed from the very rows they are added to. Without a
+    checkpoint folder a window row_number is used instead.
     """
     spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(out_col, F.row_number().over(window).cast("bigint"))
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + list(order_cols)
     # An explicit partition count keeps adaptive execution from coalescing
-    # the slices differently for the two consumers below.
+    # the slices.
     sliced = (df.repartitionByRange(num_partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     spans = (sliced.groupBy(*group_cols, "_slice")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
@@ -39,3 +49,21 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
             .withColumn(out_col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1)
                         .cast("bigint"))
             .drop("_slice", "_seq", "_n", "_first", "_before"))
+
+
+def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                  value_cols: list[str]) -> DataFrame:
+    """Add the previous row's value_cols within each group (prev_<col>) and has_prev.
+
+    The same as lag() over a window partitioned by the group, but a group is
+    never gathered into one task: rows are numbered with number_within and
+    joined to their predecessor on (group, number), a key that stays spread
+    out even when one group is huge.
+    """
+    numbered = number_within(df, group_cols, order_cols, "_ordinal")
+    previous = numbered.select(*group_cols, (F.col("_ordinal") + 1).alias("_ordinal"),
+                               *[F.col(c).alias(f"prev_{c}") for c in value_cols],
+                               F.lit(True).alias("has_prev"))
+    return (numbered.join(previous, list(group_cols) + ["_ordinal"], "left")
+            .withColumn("has_prev", F.coalesce("has_prev", F.lit(False)))
+            .drop("_ordinal"))
