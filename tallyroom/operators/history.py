@@ -3,8 +3,10 @@
 Recomputing the merge once per snapshot costs snapshots x writes. Instead,
 each result key's value is tracked as a timeline over the election's
 accepted snapshots (index 1..m, 0 for the stored state); a key's change moves
-each booth bucket's running (sum, non-null count) by a delta; a running sum
-over the booth's change points gives its state, and each state is expanded
+each booth bucket's running (sum, non-null count) by a delta (a key's
+previous value is found by a join on its numbered writes, so a key written by
+every snapshot is not gathered into one task); a running sum over the booth's
+change points gives its state, and each state is expanded
 over the snapshot indexes until the booth's next change. All of it is
 keyed windows and sums; the output is as large as the answer and no larger.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.config import SummaryParties
 from tallyroom.functions.values import fold_code
-from tallyroom.operators.numbering import number_within
+from tallyroom.operators.numbering import number_within, with_previous
 from tallyroom.schemas import RESULT_KEY
 
 BOOTH = ["election", "area_id", "booth_id"]
@@ -66,9 +68,9 @@ def summary_history(stored: DataFrame, writes: DataFrame, accepted: DataFrame,
                       ["election", "area_id", "candidate_id"])
                 .join(F.broadcast(vote_types.select("vote_type")), "vote_type"))
 
-    by_key = Window.partitionBy(*RESULT_KEY).orderBy("idx")
-    keyed = (labelled.withColumn("_prev", F.lag("votes").over(by_key))
-             .withColumn("_first", F.lag(F.lit(False), 1, True).over(by_key)))
+    keyed = (with_previous(labelled, RESULT_KEY, ["idx"], ["votes"])
+             .withColumnRenamed("prev_votes", "_prev")
+             .withColumn("_first", ~F.col("has_prev")))
     deltas = []
     for name, cond in _buckets(parties):
         new_s = F.when(cond, F.coalesce("votes", F.lit(0))).otherwise(F.lit(0))
