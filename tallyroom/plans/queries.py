@@ -241,3 +241,14 @@ def area_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Booths reporting out of booths listed and votes counted against enrolment, per area."""
     run = feed_run(spark, folder, shared=True)
     return SM.area_progress(run.detail, run.dim_areas, run.dim_booths)
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected archives per election and reason, with their first and last arrival."""
+    run = feed_run(spark, folder)
+    rejected = (run.snapshots.where(~F.col("accepted"))
+                .select("election", "reason", "modification_time"))
+    return (rejected.groupBy("election", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("archives"),
+                 F.min("modification_time").alias("first_arrival"),
+                 F.max("modification_time").alias("last_arrival")))

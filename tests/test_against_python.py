@@ -93,3 +93,16 @@ def test_area_progress_laws(spark, case):
         reporting.setdefault((r.election, r.area_id), set()).add(r.booth_id)
     assert {(r.election, r.area_id): r.booths_reporting for r in progress if r.booths_reporting} == \
         {k: len(v) for k, v in reporting.items()}
+
+
+def test_quarantine_report(spark, case):
+    folder, docs = case
+    want = {}
+    for d in docs:
+        if d["reason"] is not None:
+            n, lo, hi = want.get((d["election"], d["reason"]), (0, d["mtime"], d["mtime"]))
+            want[(d["election"], d["reason"])] = (n + 1, min(lo, d["mtime"]), max(hi, d["mtime"]))
+    got = {(r.election, r.reason): (r.archives, r.first_arrival, r.last_arrival)
+           for r in Q.quarantine_report(spark, folder).collect()}
+    norm = {k: (v[0], v[1].replace(tzinfo=None), v[2].replace(tzinfo=None)) for k, v in want.items()}
+    assert got == norm
