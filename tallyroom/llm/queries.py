@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyroom.llm.bpe import encode
 from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.lines import dedup_lines
+from tallyroom.llm.similar import similar_documents
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return similar_documents(table(spark, folder, "documents"), words_per_token=4, per_cent=85)
