@@ -15,6 +15,7 @@ from tallyroom.llm.bpe import encode
 from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.lines import dedup_lines
 from tallyroom.llm.similar import similar_documents
+from tallyroom.llm.topk import top_matches
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return similar_documents(table(spark, folder, "documents"), words_per_token=4, per_cent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding."""
+    return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
