@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroom.llm.bpe import encode
 from tallyroom.llm.decontaminate import find_contamination
+from tallyroom.llm.language import Model, identify, labelled_sample, train
 from tallyroom.llm.lines import dedup_lines
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.topk import top_matches
@@ -51,3 +52,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth embedding."""
     return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a third of them, by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def language_model(docs: DataFrame) -> Model:
+    """A model trained on about 3,000 documents that aren't held out."""
+    return train(labelled_sample(docs, doc_id="doc_id", text="text", language="lang", use=~held_out(), size=3_000))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, as learned from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    return identify(docs.select("doc_id", "text"), language_model(docs)).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
