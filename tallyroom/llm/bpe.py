@@ -3,8 +3,8 @@
 Each task splits its texts into pieces and encodes every distinct piece once. The pieces'
 bytes become token-position rows in DuckDB; a recursive query joins neighbouring tokens with
 the merge table and contracts each piece's leftmost pair of lowest rank, until no pair
-merges. An ordered aggregation of token bytes decodes. Encoded pieces are remembered up to
-`CACHE` pieces, then forgotten and encoded anew, so memory doesn't grow with the corpus.
+merges. An ordered aggregation of token bytes decodes. A worker remembers between `CACHE` and twice as many
+pieces and forgets those not met for longest, so memory doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,21 +12,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import struct
 from collections.abc import Iterable, Iterator
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyroom.llm.common import packed, with_result
-from pyspark.sql import functions as F
 
 #: Contractions, letters, digits, other characters (each with one leading space), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE = 600_000
-BLOCK = 40_000
+CACHE = 500_000
+BLOCK = 60_000
 #: Longer pieces (bytes) are merged by a heap: the rows of the query grow with length squared.
 LONG = 64
 
@@ -38,10 +39,11 @@ WITH RECURSIVE bpe(done, word, pos, token) AS (
            CASE WHEN pos = best % 1048576 THEN (best // 1048576)::INT ELSE token END
     FROM (SELECT *, min(pair) OVER (PARTITION BY word) AS best
           FROM (SELECT n.*, m.merged * 1048576 + n.pos AS pair
-                FROM (SELECT word, pos, token, lead(token) OVER w AS next_token, lag(pos) OVER w AS last_pos
-                      FROM bpe WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)) n
-                LEFT JOIN merges m ON n.token = m.head AND n.next_token = m.tail))
-    WHERE best IS NULL OR last_pos IS DISTINCT FROM best % 1048576
+                FROM (SELECT word, pos, token, lead(token) OVER w AS next_token,
+                             lead(word) OVER w AS next_word, lag(pos) OVER w AS last_pos
+                      FROM bpe WHERE NOT done WINDOW w AS (ORDER BY word, pos)) n
+                LEFT JOIN merges m ON n.token = m.head AND n.next_token = m.tail AND n.word = n.next_word))
+    WHERE best IS NULL OR pos = 0 OR last_pos <> best % 1048576
 )
 SELECT word, list(token ORDER BY pos) AS ids FROM bpe WHERE done GROUP BY word
 """
@@ -59,12 +61,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def packed_ids(sequences: pa.ListArray) -> list[bytes]:
+    """Each sequence as little-endian 32-bit integers."""
+    ids = sequences.flatten().to_numpy().astype("<u4").tobytes()
+    ends = (4 * np.cumsum(pc.list_value_length(sequences).to_numpy())).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes and decodes pieces of text by the given ranks, which must hold all 256 bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.byte = [ranks[bytes([b])] for b in range(256)]
+        self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
@@ -73,30 +82,31 @@ class Codec:
         self._table("names", {"token": pa.int32(), "hex": pa.string()}, list(ranks.values()), [t.hex() for t in ranks])
         self.db.execute("CREATE TABLE tokens AS FROM names")
         self.cache: dict[str, tuple[bytes, bytes]] = {}
+        self.older = self.cache
 
     def _table(self, name: str, types: dict[str, pa.DataType], *columns) -> None:
         self.db.register(name, pa.table({c: pa.array(v, t) for (c, t), v in zip(types.items(), columns)}))
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         """Token ids of each piece."""
-        out: list = [None] * len(pieces)
-        word, pos, token = [], [], []
-        for i, piece in enumerate(pieces):
-            if len(piece) > LONG:
-                out[i] = self._merge_long(piece)
-            else:
-                word.extend([i] * len(piece))
-                pos.extend(range(len(piece)))
-                token.extend([self.byte[b] for b in piece])
-        self._table("letters", dict.fromkeys(("word", "pos", "token"), pa.int32()), word, pos, token)
+        short = [b"" if len(piece) > LONG else piece for piece in pieces]
+        length = np.fromiter(map(len, short), np.int32, len(short))
+        first = np.repeat(np.cumsum(length) - length, length)
+        self.db.register("letters", pa.table({
+            "word": np.repeat(np.arange(len(short), dtype=np.int32), length),
+            "pos": (np.arange(len(first)) - first).astype(np.int32),
+            "token": self.byte[np.frombuffer(b"".join(short), np.uint8)]}))
         found = self.db.sql(ENCODE).to_arrow_table()
-        for i, ids in zip(found["word"].to_pylist(), found["ids"].to_pylist()):
-            out[i] = ids
-        return [ids or [] for ids in out]
-
-    def decode_sequences(self, sequences: list[list[int]]) -> list[bytes]:
+        word, ids = found["word"].combine_chunks(), found["ids"].combine_chunks()
+        long = [i for i, piece in enumerate(pieces) if len(piece) > LONG]
+        if long:
+            word = pa.concat_arrays([word, pa.array(long, pa.int32())])
+            ids = pa.concat_arrays([ids, pa.array([self._merge_long(pieces[i]) for i in long], ids.type)])
+        return ids.take(pc.sort_indices(word))
+
+    def decode_sequences(self, sequences: pa.ListArray) -> list[bytes]:
         """The bytes that each sequence of ids stands for."""
-        self._table("sequences", {"word": pa.int32(), "ids": pa.list_(pa.int32())}, range(len(sequences)), sequences)
+        self.db.register("sequences", pa.table({"word": np.arange(len(sequences), dtype=np.int32), "ids": sequences}))
         found = self.db.sql(DECODE).to_arrow_table()
         out = [b""] * len(sequences)
         for i, text in zip(found["word"].to_pylist(), found["hex"].to_pylist()):
@@ -130,14 +140,15 @@ class Codec:
     def round_trip(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Per text its ids, as little-endian 32-bit integers, and the bytes decoded from them."""
         split = [self.split(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.cache})
-        if len(self.cache) + len(new) > CACHE:
-            self.cache.clear()
-            new = list({piece for pieces in split for piece in pieces})
+        if len(self.cache) > CACHE:
+            self.cache, self.older = {}, self.cache
+        new = set().union(*split) - self.cache.keys()
+        self.cache.update((piece, self.older[piece]) for piece in new & self.older.keys())
+        new = list(new - self.cache.keys())
         for at in range(0, len(new), BLOCK):
             block = new[at:at + BLOCK]
             ids = self.encode_pieces([piece.encode() for piece in block])
-            self.cache.update(zip(block, zip((struct.pack(f"<{len(x)}I", *x) for x in ids), self.decode_sequences(ids))))
+            self.cache.update(zip(block, zip(packed_ids(ids), self.decode_sequences(ids))))
         for pieces in split:
             found = [self.cache[piece] for piece in pieces]
             yield b"".join([ids for ids, _ in found]), b"".join([text for _, text in found])
@@ -197,9 +208,10 @@ def decode(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value, PATTERN)
         for batch in batches:
-            packed_ids = batch["ids"].to_pylist()
-            texts = own.decode_sequences([[x for x, in struct.iter_unpack("<I", p or b"")] for p in packed_ids])
-            decoded = pa.array([None if p is None else t for p, t in zip(packed_ids, texts)], pa.binary())
+            packed = batch["ids"].to_pylist()
+            sequences = pa.array([np.frombuffer(p or b"", "<u4").astype(np.int32) for p in packed], pa.list_(pa.int32()))
+            texts = own.decode_sequences(sequences)
+            decoded = pa.array([None if p is None else t for p, t in zip(packed, texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["row"], decoded], ["row", "decoded"])
 
     inner = rows.select(packed(rows).alias("row"), F.col(ids).alias("ids"))
