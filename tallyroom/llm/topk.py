@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUERY_TILE = 2_048
-VECTOR_TILE = 16_384
+VECTOR_TILE = 4_096
 FAN_IN = 16
 
 
@@ -64,7 +64,7 @@ def _best_of_tiles(k: int):
 def _tiled(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     """Deal the rows into tiles of about `size` rows by a hash of their id."""
     tiles = -(-rows.count() // size) or 1
-    return rows.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles))), tiles
+    return rows.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")), tiles
 
 
 def top_matches(vectors: DataFrame, queries: Column, *, vec_id: str = "vec_id", vector: str = "embedding",
