@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroom.llm.bpe import encode
+from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.language import Model, identify, labelled_sample, train
 from tallyroom.llm.lines import dedup_lines
+from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.topk import top_matches
+from tallyroom.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +72,28 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     return identify(docs.select("doc_id", "text"), language_model(docs)).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives that this query writes to shared storage."""
+    archives = shared_folder(spark)
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = scan(docs, train_model(labelled_samples(docs, text="text", doc_id="doc_id", size=10_000)))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, ("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
