@@ -16,6 +16,7 @@ from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.language import Model, identify, labelled_sample, train
 from tallyroom.llm.lines import dedup_lines
+from tallyroom.llm.pages import extract_main_text
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.topk import top_matches
@@ -97,3 +98,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = map(count, ("assign", "access", "hex"))
     return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_main_text(table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
