@@ -101,11 +101,22 @@ def write_archives(pages: DataFrame, folder: str, *, page_id: str = "page_id", u
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
+def _members(data: bytes) -> Iterator[bytes]:
+    """The gzip members of a file, which are its records."""
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if not (chunk := data[at:at + 32_768]):
+                raise ValueError("archive is cut short")
+            parts.append(member.decompress(chunk))
+            at += len(chunk) - len(member.unused_data)
+        yield b"".join(parts)
+
+
 def _parsed(data: bytes) -> Iterator[dict]:
-    while data:
-        member = zlib.decompressobj(31)
-        head, _, rest = (member.decompress(data) + member.flush()).partition(b"\r\n\r\n")
-        data = member.unused_data
+    for record in _members(data):
+        head, _, rest = record.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
         digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
