@@ -26,6 +26,9 @@ from tallyroom.llm.texthash import ASCII_LOWER, mixed, shingles, slices, words
 #: Tokens of more than this share of documents count as frequent; at most 1,000 times the mean set size.
 FREQUENT = 0.001
 _IN_WORD = ~np.isin(ASCII_LOWER, [9, 10, 11, 12, 13, 32])
+#: Ids up to this number are sent to every executor (8 bytes each).
+BROADCAST_IDS = 1_000_000
+WIDE = 2_048
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -65,9 +68,9 @@ def frequent_tokens(texts: DataFrame, size: int) -> dict[int, int]:
     return dict(map(tuple, counts.where((F.col("times") > least) & (F.col("times") > 1)).select("token", "times").collect()))
 
 
-def _sketch(found: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the tokens that fall on it: equal sets differ in none."""
-    odd = np.bincount((mixed(found.view(np.uint64)) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def _sketch(found: np.ndarray, bits: int = 256) -> np.ndarray:
+    """`bits` bits, each the parity of the tokens that fall on it: equal sets differ in none."""
+    odd = np.bincount((mixed(found.view(np.uint64)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -99,7 +102,7 @@ def signatures(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, i
 
 
 def token_sets(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document its tokens, and its prefixes under two random orders with frequent tokens last."""
+    """Per document its tokens, a wide sketch, and prefixes under two random orders, frequent tokens last."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,35 +115,50 @@ def token_sets(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, i
                 for seed, order in enumerate(orders, 1):
                     by = np.lexsort((mixed(tokens.view(np.uint64) + np.uint64(seed)), often))
                     order.append(tokens[by[:_prefix_length(len(tokens), per_cent)]])
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.list_(pa.int64())) for x in (found, *orders))],
-                                             ["id", "tokens", "second", "third"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.list_(pa.int64())) for x in (found, [_sketch(x, WIDE) for x in found], *orders))],
+                                             ["id", "tokens", "wide", "second", "third"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(prefixes, f"id {kind}, tokens array<bigint>, second array<bigint>, third array<bigint>")
+    return texts.mapInArrow(prefixes, f"id {kind}, tokens array<bigint>, wide array<bigint>, second array<bigint>, third array<bigint>")
 
 
-def _near(a: str, b: str, per_cent: int) -> Column:
-    """Whether sizes and sketches of two documents allow the similarity.
+def _differ_little(bits: Column, sizes: Column, per_cent: int) -> Column:
+    """Whether sets whose sketches differ in `bits` can be similar.
 
     Similar sets differ in at most (100 - p) / (100 + p) of their sizes' sum, and each token in
     which they differ changes one bit.
     """
+    return bits * (100 + per_cent) <= sizes * (100 - per_cent)
+
+
+def _near(a: str, b: str, per_cent: int) -> Column:
+    """Whether sizes and sketches of two documents allow the similarity."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     bits = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
-    return ((100 * F.least(n, m) >= per_cent * F.greatest(n, m))
-            & (bits * (100 + per_cent) <= (n + m) * (100 - per_cent)))
+    return (100 * F.least(n, m) >= per_cent * F.greatest(n, m)) & _differ_little(bits, n + m, per_cent)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
     """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
     pairs = stored(pairs.distinct())
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(token_sets(texts.join(ids, "id", "left_semi"), size, per_cent, frequent))
-    one, other = (sets.select(F.col("id").alias(x), F.struct("tokens", "second", "third").alias(f"of_{x}")) for x in "ab")
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    few = ids.count() <= BROADCAST_IDS
+    sets = stored(token_sets(texts.join(F.broadcast(ids) if few else ids, "id", "left_semi"), size, per_cent, frequent)
+                  .withColumn("n", F.size("tokens")))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(sets.select(F.col("id").alias(x), F.struct(*columns).alias(f"of_{x}")), x)
+        return pairs
+
+    bits = F.aggregate(F.zip_with("of_a.wide", "of_b.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda n, k: n + k)
+    little = _differ_little(bits, F.col("of_a.n") + F.col("of_b.n"), per_cent)
+    close = stored(with_both(pairs, "n", "wide").where(little).select("a", "b"))
+    met = F.arrays_overlap("of_a.second", "of_b.second") & F.arrays_overlap("of_a.third", "of_b.third")
+    close = stored(with_both(close, "second", "third").where(met).select("a", "b"))
     both = F.size(F.array_intersect("of_a.tokens", "of_b.tokens"))
-    return stored(pairs.join(one, "a").join(other, "b")
-                  .where(F.arrays_overlap("of_a.second", "of_b.second") & F.arrays_overlap("of_a.third", "of_b.third"))
-                  .where(100 * both >= per_cent * (F.size("of_a.tokens") + F.size("of_b.tokens") - both)).select("a", "b"))
+    return stored(with_both(close, "n", "tokens")
+                  .where(100 * both >= per_cent * (F.col("of_a.n") + F.col("of_b.n") - both)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words_per_token: int = 5,
@@ -157,7 +175,10 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     signed = stored(signatures(texts, *options))
     whole = ["n", "h1", "h2"]
     classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy(*whole).agg(F.min("id").alias("first_id")))
-    firsts = signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
+    copies = stored(signed.where("n > 0").select("id").join(classes.select(F.col("first_id").alias("id")), "id", "left_anti"))
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
+    firsts = signed.where("n > 0 AND id IS NOT NULL").join(copies, "id", "left_anti")
     rows = firsts.select(F.explode("prefix").alias("token"), "id")
     shared = stored(rows.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
     met = stored(rows.join(shared, "token"))
