@@ -60,10 +60,12 @@ def train_model(samples: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pylist([{"secret": s, "a": _INDEX[a], "b": _INDEX[b], "n": n} for (s, a, b), n in pairs.items()],
                                          pa.schema([("secret", pa.bool_()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 
-    counts = np.full((2, len(CHARACTERS), len(CHARACTERS)), 0.5)
+    counts = np.zeros((2, len(CHARACTERS), len(CHARACTERS)))
     found = samples.select("secret", "string").mapInArrow(count, "secret boolean, a int, b int, n bigint")
     for secret, a, b, n in found.groupBy("secret", "a", "b").agg(F.sum("n")).collect():  # at most two squared alphabets
         counts[int(secret), a, b] += n
+    single = counts.sum(1, keepdims=True) + 0.5  # how often each character occurs at all, for pairs seldom seen
+    counts += 5 * single / single.sum(2, keepdims=True)
     ordinary, random = np.log(counts / counts.sum(2, keepdims=True))
     return random - ordinary
 
