@@ -2,9 +2,9 @@
 
 The feed's root name, depth, wrappers and namespace prefixes vary, so the
 elements the loader needs are cut out by local name with a regular
-expression (after comments are removed, so that commented-out elements do
-not count) and the pieces are parsed with Spark's XML reader under one
-synthetic root. Everything stays a JVM-side expression.
+expression (after comments, CDATA and the like are removed, so that markup
+in them does not count) and the pieces are parsed with Spark's XML reader
+under one synthetic root. Everything stays a JVM-side expression.
 """
 
 from __future__ import annotations
@@ -25,15 +25,24 @@ XML_OPTIONS = {
 
 SYNTHETIC_ROOT = "feed"
 
+# The rest of a start tag up to its ">"; attribute values may hold ">" and "/>".
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+
+# Read from left to right, so that none of these is looked for inside another.
+# CDATA without markup characters stays as text.
+_NOT_MARKUP = (r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[([^<&]*?)\]\]>|<!\[CDATA\[.*?\]\]>"
+               r"|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>")
+
 
 def element_pattern(local_name: str) -> str:
     """Regex for a whole element with this local name, any prefix, empty or not."""
-    return (rf"(?s)<{_PREFIX}{local_name}(?=[\s/>])[^>]*?"
-            rf"(?:/>|>.*?</{_PREFIX}{local_name}\s*>)")
+    return (rf"(?s)<{_PREFIX}{local_name}(?=[\s/>]){_ATTRIBUTES}"
+            rf"(?:(?<=/)>|>.*?</{_PREFIX}{local_name}\s*>)")
 
 
-def strip_comments(doc: Column) -> Column:
-    return F.regexp_replace(doc, r"(?s)<!--.*?-->", "")
+def only_markup(doc: Column) -> Column:
+    """The document without comments, processing instructions, CDATA marks and DOCTYPE."""
+    return F.regexp_replace(doc, _NOT_MARKUP, "$1")
 
 
 def strip_bom(doc: Column) -> Column:
@@ -57,7 +66,10 @@ def parse_fragments(fragments: list[Column], schema: StructType) -> Column:
     return F.from_xml(doc, schema, XML_OPTIONS)
 
 
-def is_well_formed(doc: Column, probe_schema: StructType) -> Column:
-    """True when Spark's XML parser reads the document without error."""
-    parsed = F.from_xml(doc, probe_schema, XML_OPTIONS)
-    return parsed["_corrupt_record"].isNull()
+def has_one_root(body: Column) -> Column:
+    """True when `body`, as only_markup() returns it, is one well-formed element and nothing else."""
+    probe = "xs_any array<string>, _VALUE string, _corrupt_record string"
+    doc = F.concat(F.lit("<whole_document>"), body, F.lit("</whole_document>"))
+    parsed = F.from_xml(doc, probe, XML_OPTIONS | {"wildcardColName": "xs_any"})
+    return (parsed["_corrupt_record"].isNull() & (F.size(parsed["xs_any"]) == 1)
+            & (F.trim(F.regexp_replace(F.coalesce(parsed["_VALUE"], F.lit("")), r"\s+", " ")) == ""))

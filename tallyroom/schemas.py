@@ -99,6 +99,3 @@ def feed_fragment_schema(area_words: tuple[str, ...]) -> T.StructType:
               _container("parties", "party", PARTY)]
     fields += [_container(word + "s", word, AREA) for word in area_words]
     return T.StructType(fields)
-
-
-WELL_FORMED_PROBE = T.StructType([_s("_corrupt_record")])

@@ -28,6 +28,7 @@ def _member_reader(member_name: str, chunk_bytes: int):
 
     def read(batches):
         import io
+        import lzma
         import zipfile
         import zlib
 
@@ -43,7 +44,7 @@ def _member_reader(member_name: str, chunk_bytes: int):
                     else:
                         payload = archive.read(info)
                         status = "ok"
-                except (zipfile.BadZipFile, zlib.error, EOFError, OSError,
+                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError,
                         NotImplementedError, RuntimeError, ValueError, TypeError):
                     status, payload = "bad_archive", None
                 statuses.append(status)
@@ -64,6 +65,7 @@ def _member_lister(chunk_bytes: int):
 
     def expand(batches):
         import io
+        import lzma
         import zipfile
         import zlib
 
@@ -83,7 +85,7 @@ def _member_lister(chunk_bytes: int):
                 for info in infos:
                     try:
                         data = archive.read(info)
-                    except (zipfile.BadZipFile, zlib.error, EOFError, OSError,
+                    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError,
                             NotImplementedError, RuntimeError, ValueError):
                         continue
                     rows.append((path, info.filename, len(data), data))

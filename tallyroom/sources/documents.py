@@ -14,7 +14,7 @@ from tallyroom.config import AREA_WORDS, DEFAULT_AREA_WORD
 from tallyroom.functions import values as V
 from tallyroom.functions import xml as X
 from tallyroom.operators.sizing import broadcast_if_small
-from tallyroom.schemas import WELL_FORMED_PROBE, feed_fragment_schema
+from tallyroom.schemas import feed_fragment_schema
 from tallyroom.sources.archives import ARCHIVE_OK
 
 REASONS = ("bad_archive", "no_member", "bad_xml", "no_timestamp", "bad_value")
@@ -95,7 +95,7 @@ def parse_snapshots(members: DataFrame) -> DataFrame:
     df = evaluate_once(df, _doc=X.strip_bom(F.col("xml")))
     doc = F.col("_doc")
     utf8_ok = F.coalesce(F.is_valid_utf8(F.col("xml")), F.lit(False))
-    df = evaluate_once(df, _body=X.strip_comments(doc))
+    df = evaluate_once(df, _body=X.only_markup(doc))
     body = F.col("_body")
     area_containers = _pick_by_word(word, {w: F.array_join(X.elements(body, w + "s"), "")
                                            for w in AREA_WORDS})
@@ -104,7 +104,7 @@ def parse_snapshots(members: DataFrame) -> DataFrame:
                  F.coalesce(area_containers, F.lit(""))]
     df = evaluate_once(
         df,
-        _well_formed=utf8_ok & F.coalesce(X.is_well_formed(doc, WELL_FORMED_PROBE), F.lit(False)),
+        _well_formed=utf8_ok & F.coalesce(X.has_one_root(body), F.lit(False)),
         _parsed=X.parse_fragments(fragments, schema))
 
     parsed = F.col("_parsed")

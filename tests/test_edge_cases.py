@@ -1,5 +1,8 @@
 """Odd feeds: each is a small edit of the test count. All content is made up."""
 
+import io
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +170,35 @@ def test_feed_time(spark, text, value):
     row = run_of(spark, [feed_zip(xml)]).accepted.select("updated_text", "updated").first()
     assert row.updated_text == text
     assert (str(row.updated) if row.updated else None) == value
+
+
+AREA = '<districts><district number="9" name="Invented" enrolment="1"/></districts>'
+
+
+@pytest.mark.parametrize("before,after", [
+    ("<election>", "<election><note><![CDATA[<!--]]></note>"),
+    ("</election>", "<note><![CDATA[-->]]></note></election>"),
+    ("<election>", f"<election><note><![CDATA[{AREA}]]></note>"),
+    ("<election>", f"<election><?note {AREA}?>"),
+    ("<districts>", "<districts note='a /> b > c'>"),
+])
+def test_markup_inside_other_text_is_no_element(spark, before, after):
+    plain = run_of(spark, [feed_zip(SNAPSHOT_1)])
+    run = run_of(spark, [feed_zip(SNAPSHOT_1.replace(before, after, 1))])
+    assert reasons(run) == [None]
+    assert run.documents.select("areas").first() == plain.documents.select("areas").first()
+
+
+@pytest.mark.parametrize("tail", ["<second/>", "stray text", "&amp;"])
+def test_nothing_may_follow_the_root(spark, tail):
+    assert reasons(run_of(spark, [feed_zip(SNAPSHOT_1 + tail)])) == ["bad_xml"]
+
+
+def test_damaged_lzma_archive_is_rejected_alone(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("publicResults.xml", SNAPSHOT_1)
+    blob = bytearray(buffer.getvalue())
+    at = blob.index(b"publicResults.xml") + len("publicResults.xml")
+    blob[at + 4:at + 9] = b"\xff" * 5  # spoils the decoder's properties
+    assert reasons(run_of(spark, [bytes(blob), feed_zip(SNAPSHOT_1)])) == ["bad_archive", None]
