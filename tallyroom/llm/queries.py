@@ -17,6 +17,7 @@ from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.language import Model, identify, labelled_sample, train
 from tallyroom.llm.lines import dedup_lines
 from tallyroom.llm.pages import extract_main_text
+from tallyroom.llm.passages import drop_repeated_passages
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.topk import top_matches
@@ -104,3 +105,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return extract_main_text(table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents after dropping every 50 bytes that an earlier document holds: counts and digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, width=50).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
