@@ -23,17 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.llm.common import packed, with_result
+from tallyroom.llm.common import packed, stored, with_result
 from tallyroom.llm.texthash import mixed
 
 ANCHOR = 16
-#: Bytes of text that are cut into pieces at a time, and bytes of pieces that are sorted together.
-SLICE = 2_000_000
-COLLECTION = 1_000_000
+#: Bytes of text that are cut at a time, bytes of pieces that are sent at a time, and those that are sorted together.
+SLICE, SEND, COLLECTION = 500_000, 30_000_000, 1_000_000
 #: Bytes of text for each bucket.
-BUCKET = 8_000_000
+BUCKET = 4_000_000
+#: Repeated ids up to this number are sent to every executor (8 bytes each).
+BROADCAST_IDS = 1_000_000
 _SPANS = "id bigint, version int, start int, stop int"
 _PIECES = f"{_SPANS}, bucket int, pieces binary"
+_COLUMNS = ["id", "version", "start", "stop", "bucket", "pieces"]
+_ZSTD = pa.Codec("zstd", 3)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -44,8 +47,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of all ranges, one after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def _contents(grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -91,11 +94,11 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarr
 def _pack(*columns: np.ndarray) -> bytes:
     size = np.array([len(columns[0]), len(columns[-1])], np.int64)
     raw = b"".join([size.tobytes(), *(c.tobytes() for c in columns)])
-    return np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True)
+    return np.int64(len(raw)).tobytes() + _ZSTD.compress(raw, asbytes=True)
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
-    raw = pa.decompress(blob[8:], int(np.frombuffer(blob, np.int64, 1)[0]), "zstd", asbytes=True)
+    raw = _ZSTD.decompress(blob[8:], int(np.frombuffer(blob, np.int64, 1)[0]), asbytes=True)
     (n, size), at, out = np.frombuffer(raw, np.int64, 2), 16, []
     for kind, count in ((np.int64, n), (np.int32, n), (np.int32, n), (np.uint8, n), (np.uint8, size)):
         out.append(np.frombuffer(raw, kind, count, at))
@@ -107,40 +110,41 @@ def _span_rows(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, stops:
     return [pa.array(ids), pa.array(versions, pa.int32()), pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32))]
 
 
-def _send(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pieces by bucket, and the spans of pieces that a smaller id in the same slice holds."""
+def _pieces(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per slice of the texts, its pieces: id, version, start in the text, length, anchor, hash, and all their bytes."""
     texts = batch["text"].cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    ends = offsets[1:] - offsets[0]
+    offsets = offsets - offsets[0]
     ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
-    for low in range(0, len(data), SLICE):
+    for low in range(0, len(data) - width + 1, SLICE):
         part = data[low:low + SLICE + width - 1]
-        if len(part) < width:
-            continue
-        starts, lengths, anchors, grams = cut_pieces(part, ends[(ends > low) & (ends < low + len(part) + width)] - low, width)
-        if not len(starts):
-            continue
-        doc = np.searchsorted(ends, starts + low, "right")
-        at = starts + low - (offsets[doc] - offsets[0])
-        number, first, _ = _smallest(_contents(grams, starts, lengths), ids[doc])
-        later = ids[doc] > ids[doc][first][number]
-        n = int(later.sum())
-        yield pa.RecordBatch.from_arrays(
-            [*_span_rows(ids[doc][later], versions[doc][later], at[later], (at + lengths)[later]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            ["id", "version", "start", "stop", "bucket", "pieces"])
-        bucket = (mixed(anchors) % np.uint64(buckets)).astype(np.int32)
-        order = np.flatnonzero(~later)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        blobs = []
-        for a, b in zip(edges[:-1], edges[1:]):
-            rows = order[a:b]
-            blobs.append(_pack(ids[doc[rows]], versions[doc[rows]], at[rows].astype(np.int32), lengths[rows].astype(np.uint8),
-                               part[_ranges(starts[rows], lengths[rows])]))
-        none = [pa.nulls(len(blobs), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int32())]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(bucket[order[edges[:-1]]]), pa.array(blobs, pa.binary())],
-                                         ["id", "version", "start", "stop", "bucket", "pieces"])
+        near = offsets[1:][(offsets[1:] > low) & (offsets[1:] < low + len(part) + width)]
+        starts, lengths, anchors, grams = cut_pieces(part, near - low, width)
+        doc = np.searchsorted(offsets[1:], starts + low, "right")
+        yield (ids[doc], versions[doc], (starts + low - offsets[doc]).astype(np.int32), lengths.astype(np.uint8), anchors,
+               _contents(grams, starts, lengths), part[_ranges(starts, lengths)])
+
+
+def _send(pieces: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packed pieces by bucket, and the spans of pieces that a smaller id in the list holds."""
+    ids, versions, at, lengths, anchors, contents, data = map(np.concatenate, zip(*pieces))
+    if not len(ids):
+        return
+    number, first, _ = _smallest(contents, ids)
+    later = ids > ids[first][number]
+    n = int(later.sum())
+    yield pa.RecordBatch.from_arrays(
+        [*_span_rows(ids[later], versions[later], at[later], at[later] + lengths[later]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], _COLUMNS)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    bucket = (mixed(anchors) % np.uint64(buckets)).astype(np.int32)
+    order = np.flatnonzero(~later)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    blobs = [_pack(ids[rows], versions[rows], at[rows], lengths[rows], data[_ranges(starts[rows], lengths[rows])])
+             for rows in np.split(order, edges[1:-1])]
+    none = [pa.nulls(len(blobs), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int32())]
+    yield pa.RecordBatch.from_arrays([*none, pa.array(bucket[order[edges[:-1]]]), pa.array(blobs, pa.binary())], _COLUMNS)
 
 
 def _insert_column(bwt: np.ndarray, lcp: np.ndarray, newest: np.ndarray, symbols: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,14 +206,18 @@ def first_holders(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids
 
 def _repeats(blobs: list[bytes], width: int) -> Iterator[pa.RecordBatch]:
     """Spans of a bucket's pieces that a smaller id holds."""
-    ids, versions, at, lengths, data = (np.concatenate(c) for c in zip(*map(_unpack, blobs)))
-    lengths = lengths.astype(np.int64)
+    hashed = []
+    for blob in blobs:
+        *columns, lengths, data = _unpack(blob)
+        lengths = lengths.astype(np.int64)
+        starts, grams = np.cumsum(lengths) - lengths, _grams(data)
+        ends = np.stack([starts, starts + lengths - ANCHOR + 1], 1).ravel()
+        anchors = np.minimum.reduceat(np.append(grams, np.uint64(0)), ends)[::2]
+        hashed.append((*columns, lengths, data, anchors, _contents(grams, starts, lengths)))
+    ids, versions, at, lengths, data, anchors, content = map(np.concatenate, zip(*hashed))
+    del hashed
     starts = np.cumsum(lengths) - lengths
-    grams = _grams(data)
-    anchors = np.minimum.reduceat(np.append(grams, np.uint64(0)), np.stack([starts, starts + lengths - ANCHOR + 1], 1).ravel())[::2]
     number, low, high = _smallest(anchors, ids)
-    content = _contents(grams, starts, lengths)
-    del grams
     # an anchor that only one document holds has no repeats; the others are sorted in collections
     shared = np.flatnonzero((ids[low] < ids[high])[number])
     shared = shared[np.argsort(number[shared], kind="stable")]
@@ -238,13 +246,19 @@ def _repeats(blobs: list[bytes], width: int) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """Overlapping spans (id, version, start, stop) of repeated bytes in `docs` (id, version, text)."""
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET + 1
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            yield from _send(batch, width, buckets)
+            for pieces in _pieces(batch, width):
+                held.append(pieces)
+                size += len(pieces[-1])
+                if size > SEND:
+                    yield from _send(held, buckets)
+                    held, size = [], 0
+        if held:
+            yield from _send(held, buckets)
 
     def settle(table: pa.Table) -> pa.Table:
         schema = pa.schema([("id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])
@@ -256,7 +270,15 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     sent = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= width)).mapInArrow(send, _PIECES)
     # spans that are known already go along with the bucket that their place names
     sent = sent.withColumn("bucket", F.coalesce("bucket", F.pmod(F.hash("id", "start"), F.lit(buckets))))
-    return sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(settle, _SPANS)
+    return sent.groupBy("bucket").applyInArrow(settle, _SPANS)
+
+
+def with_versions(rows: DataFrame) -> DataFrame:
+    """Add `version`: a hash of the text where several rows have the id, else 0."""
+    ids = stored(rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL").select("id", F.lit(True).alias("again")))
+    few = ids.count() <= BROADCAST_IDS
+    rows = rows.join(F.broadcast(ids) if few else ids, "id", "left")
+    return rows.withColumn("version", F.when(F.col("again"), F.hash("text")).otherwise(0)).drop("again")
 
 
 def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -290,9 +312,10 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     Columns of `docs` named like the new ones are replaced.
     """
     rows = docs.select(packed(docs).alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    rows = rows.withColumn("version", F.hash("text"))
+    rows = with_versions(rows)
     spans = repeated_spans(rows.select("id", "version", "text"), width)
     spans = spans.groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    rows = rows.join(spans, ["id", "version"], "left").select("row", "text", "starts", "stops")
+    rows = rows.drop("text").join(spans, ["id", "version"], "left")
+    rows = rows.select("row", F.col("row").getField(text).cast("binary").alias("text"), "starts", "stops")
     cut = rows.mapInArrow(lambda batches: map(_without, batches), f"row {rows.schema['row'].dataType.simpleString()}, left binary, removed bigint, runs bigint")
     return with_result(cut, docs, "row", kept=F.col("left"), n_removed=F.col("removed"), n_spans=F.col("runs"))
