@@ -14,7 +14,6 @@ windows; the smallest id among them keeps its bytes.
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Iterable, Iterator
 
@@ -28,7 +27,7 @@ from tallyroom.llm.texthash import mixed
 
 ANCHOR = 16
 #: Bytes of text that are cut at a time, bytes of pieces that are sent at a time, and those that are sorted together.
-SLICE, SEND, COLLECTION = 500_000, 30_000_000, 1_000_000
+SLICE, SEND, COLLECTION = 500_000, 30_000_000, 300_000
 #: Bytes of text for each bucket.
 BUCKET = 4_000_000
 #: Repeated ids up to this number are sent to every executor (8 bytes each).
@@ -174,18 +173,19 @@ def _insert_column(bwt: np.ndarray, lcp: np.ndarray, newest: np.ndarray, symbols
 def first_holders(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
     """For every window of every text, text by text, the smallest id of a text that holds it."""
     texts = len(starts)
-    with tempfile.TemporaryDirectory() as folder:
-        files = [os.path.join(folder, name) for name in ("bwt", "lcp")]
+    with tempfile.TemporaryFile() as bwt_file, tempfile.TemporaryFile() as lcp_file:
         # 0 marks the start of a text; no byte of UTF-8 text is 255
-        (data[starts + lengths - 1] + np.uint8(1)).tofile(files[0])
-        np.zeros(texts, np.uint8).tofile(files[1])
+        bwt, lcp = data[starts + lengths - 1] + np.uint8(1), np.zeros(texts, np.uint8)
         newest = alive = np.arange(texts)
         for size in range(1, int(lengths.max()) + 1):
+            for file, column in ((bwt_file, bwt), (lcp_file, lcp)):
+                file.seek(0)
+                file.write(column)
+                file.seek(0)
             left = lengths[alive] > size
             symbols = np.where(left, data[starts[alive] + np.maximum(lengths[alive] - size - 1, 0)] + np.uint8(1), 0).astype(np.uint8)
-            bwt, lcp, newest = _insert_column(*(np.fromfile(f, np.uint8) for f in files), newest, symbols, texts)
-            bwt.tofile(files[0])
-            lcp.tofile(files[1])
+            columns = (np.frombuffer(file.read(), np.uint8) for file in (bwt_file, lcp_file))
+            bwt, lcp, newest = _insert_column(*columns, newest, symbols, texts)
             newest, alive = newest[left], alive[left]
     # walk from the end of each text to its start to learn which suffix lies in which row
     row = np.empty(len(bwt), np.int64)
@@ -204,44 +204,75 @@ def first_holders(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids
     return out[_ranges(before, lengths - width + 1)]
 
 
+def _shared_keys(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that pieces with an equal window have in common, and the piece of each.
+
+    A window reaches at least half of its other bytes beyond the anchor on one side. So each
+    anchor gives two keys: the anchor with that many bytes before it, and with those after it.
+    """
+    reach = (width - ANCHOR + 1) // 2
+    piece = np.repeat(np.arange(len(starts)), ends - starts)
+    place = _ranges(starts, ends - starts)
+    here = grams[place] == anchors[piece]
+    piece, place = piece[here], place[here]
+    keys, owners = [], []
+    for side, step in enumerate((-reach, reach)):
+        fits = (place + step >= starts[piece]) & (place + step < ends[piece])
+        at = place[fits]
+        # the gram at the far end and that between it and the anchor leave no byte out
+        keys.append(mixed(grams[at] + np.uint64(side)) + mixed(grams[at + step] ^ np.uint64(side)) + grams[at + step // 2])
+        owners.append(piece[fits])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def _repeats(blobs: list[bytes], width: int) -> Iterator[pa.RecordBatch]:
     """Spans of a bucket's pieces that a smaller id holds."""
-    hashed = []
+    hashed, keys, count = [], [], 0
     for blob in blobs:
         *columns, lengths, data = _unpack(blob)
         lengths = lengths.astype(np.int64)
         starts, grams = np.cumsum(lengths) - lengths, _grams(data)
         ends = np.stack([starts, starts + lengths - ANCHOR + 1], 1).ravel()
         anchors = np.minimum.reduceat(np.append(grams, np.uint64(0)), ends)[::2]
+        key, owner = _shared_keys(grams, starts, ends[1::2], anchors, width)
         hashed.append((*columns, lengths, data, anchors, _contents(grams, starts, lengths)))
+        keys.append((key, owner + count))
+        count += len(lengths)
     ids, versions, at, lengths, data, anchors, content = map(np.concatenate, zip(*hashed))
-    del hashed
+    key, owner = map(np.concatenate, zip(*keys))
+    del hashed, keys
     starts = np.cumsum(lengths) - lengths
-    number, low, high = _smallest(anchors, ids)
-    # an anchor that only one document holds has no repeats; the others are sorted in collections
-    shared = np.flatnonzero((ids[low] < ids[high])[number])
-    shared = shared[np.argsort(number[shared], kind="stable")]
+    key_of, low, high = _smallest(key, ids[owner])
+    candidate = np.zeros(len(ids), bool)
+    candidate[owner[(ids[owner[low]] < ids[owner[high]])[key_of]]] = True
+    # pieces without a key of another document have no repeats
+    shared = np.flatnonzero(candidate)
     if not len(shared):
         return
-    sizes = np.cumsum(lengths[shared])
-    opens = np.append(True, np.diff(number[shared]) > 0)
-    collection = np.maximum.accumulate(np.where(opens, sizes // COLLECTION, 0))
-    for rows in np.split(shared, np.flatnonzero(np.diff(collection)) + 1):
-        same, first, _ = _smallest(content[rows], ids[rows])
-        texts = rows[first]
-        holders = first_holders(data, starts[texts], lengths[texts], ids[texts], width)
-        windows = lengths[texts] - width + 1
-        before = (np.cumsum(windows) - windows)[same]
-        count = windows[same]
-        owner = np.repeat(np.arange(len(rows)), count)
-        repeated = holders[_ranges(before, count)] < ids[rows][owner]
-        place = _ranges(at[rows].astype(np.int64), count)[repeated]
-        owner = owner[repeated]
+    text_of, first, _ = _smallest(content[shared], ids[shared])
+    texts = shared[first]
+    windows = lengths[texts] - width + 1
+    before = np.cumsum(windows) - windows
+    holders = np.repeat(ids[texts], windows)
+    # texts are compared with those of their anchor, in collections of whole anchors; one alone needs no sorting
+    order = np.argsort(anchors[texts], kind="stable")
+    opens = np.append(True, anchors[texts[order]][1:] != anchors[texts[order]][:-1])
+    several = ~(opens & np.append(opens[1:], True))
+    order, opens = order[several], opens[several]
+    collection = np.maximum.accumulate(np.where(opens, np.cumsum(lengths[texts[order]]) // COLLECTION, 0))
+    for some in np.split(order, np.flatnonzero(np.diff(collection)) + 1) if len(order) else ():
+        rows = texts[some]
+        holders[_ranges(before[some], windows[some])] = first_holders(data, starts[rows], lengths[rows], ids[rows], width)
+    for low in range(0, len(shared), 20_000):
+        rows, text = shared[low:low + 20_000], text_of[low:low + 20_000]
+        owner = np.repeat(np.arange(len(rows)), windows[text])
+        repeated = holders[_ranges(before[text], windows[text])] < ids[rows][owner]
+        place, owner = _ranges(at[rows].astype(np.int64), windows[text])[repeated], owner[repeated]
         if len(owner):
             new = np.append(True, (np.diff(owner) != 0) | (np.diff(place) != 1))
             ends = np.append(np.flatnonzero(new)[1:], len(owner)) - 1
             piece = rows[owner[new]]
-            yield pa.RecordBatch.from_arrays(_span_rows(ids[piece], versions[piece], place[new], place[ends] + width), ["id", "version", "start", "stop"])
+            yield pa.RecordBatch.from_arrays(_span_rows(ids[piece], versions[piece], place[new], place[ends] + width), _COLUMNS[:4])
 
 
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
