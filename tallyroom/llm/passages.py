@@ -10,6 +10,9 @@ in front, from the last to the first, and merges the new suffixes into the Burro
 transform and the common prefixes of the collection. Both lie in files that a round reads and
 writes from start to end. Suffixes in a row with common prefixes of `width` bytes are equal
 windows; the smallest id among them keeps its bytes.
+
+Pieces count as equal when their 64-bit hashes are. The pieces hold every byte about 3.7 times,
+and travel compressed.
 """
 
 from __future__ import annotations
@@ -219,7 +222,7 @@ def _shared_keys(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchor
     for side, step in enumerate((-reach, reach)):
         fits = (place + step >= starts[piece]) & (place + step < ends[piece])
         at = place[fits]
-        # the gram at the far end and that between it and the anchor leave no byte out
+        # up to a width of 50, these three grams leave no byte out
         keys.append(mixed(grams[at] + np.uint64(side)) + mixed(grams[at + step] ^ np.uint64(side)) + grams[at + step // 2])
         owners.append(piece[fits])
     return np.concatenate(keys), np.concatenate(owners)
