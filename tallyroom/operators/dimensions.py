@@ -61,12 +61,5 @@ def candidate_table(candidates: DataFrame) -> DataFrame:
                              "party", "gender", "sitting")
 
 
-def area_table(areas: DataFrame, area_word: str) -> DataFrame:
-    """Stored areas layout with the area word's column names."""
-    return areas.select("election", F.col("area_id").alias(f"{area_word}_id"),
-                        F.col("area").alias(area_word), "enrolment", "counted",
-                        "declared_party", "declared_name")
-
-
 def party_table(parties: DataFrame) -> DataFrame:
     return parties.select("election", "code", "name")

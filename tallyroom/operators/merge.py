@@ -66,11 +66,6 @@ def merge_results(stored: DataFrame, writes: DataFrame, numbered: DataFrame,
                     .otherwise(F.col("_wsync")).alias("sync")))
 
 
-def writes_with_arrival(votes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Attach the archive's arrival time to vote rows flattened from snapshots."""
-    return votes.join(snapshots.select("path", "modification_time"), "path")
-
-
 def count_revisions(stored: DataFrame, writes: DataFrame, numbered: DataFrame) -> DataFrame:
     """Every write that changes a key's count, with the value it replaced.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroom.operators import dimensions as D
 from tallyroom.operators import flatten as FL
 from tallyroom.operators import labels as L
 from tallyroom.operators import ledger as LG
@@ -130,8 +129,10 @@ def results_as_of_sync(spark: SparkSession, folder: str, election: str | None =
     Without parameters: the election with the most archives, at the middle
     of its new syncs.
     """
+    if (election is None) != (sync is None):
+        raise ValueError("give both election and sync, or neither")
     inputs = read_feed_inputs(spark, folder)
-    if election is None or sync is None:
+    if election is None:
         _, point = busiest_election_midpoint(FeedRun(spark, inputs))
         election, sync = point.first()
     # Sync numbers are per election, so only the election's archives are read and parsed.
@@ -154,11 +155,6 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return feed_run(spark, folder, shared=True).violations
 
 
-def replace_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Each election's booths table rebuilt from its newest clean snapshot."""
-    return D.booth_table(feed_run(spark, folder, shared=True).dim_booths)
-
-
 def declared_seats(spark: SparkSession, folder: str) -> DataFrame:
     """Declared areas per election, counted by declared party."""
     return SM.declared_seats(feed_run(spark, folder, shared=True).dim_areas)

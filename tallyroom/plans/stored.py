@@ -104,9 +104,11 @@ def snapshot_replay(spark: SparkSession, folder: str, election: str | None = Non
     Without parameters: the election with the most archives, at the middle
     of its syncs in this run. Only the chosen archive is unzipped and parsed.
     """
+    if (election is None) != (sync is None):
+        raise ValueError("give both election and sync, or neither")
     inputs = read_feed_inputs(spark, folder)
     numbered = LG.number_archives(inputs.feed_archives, inputs.sync_ledger)
-    if election is None or sync is None:
+    if election is None:
         run = FeedRun(spark, inputs)
         _, point = busiest_election_midpoint(run)
         election, sync = point.first()

@@ -17,8 +17,6 @@ from tallyroom.operators.sizing import broadcast_if_small
 from tallyroom.schemas import feed_fragment_schema
 from tallyroom.sources.archives import ARCHIVE_OK
 
-REASONS = ("bad_archive", "no_member", "bad_xml", "no_timestamp", "bad_value")
-
 
 def kids(containers: Column, child: str) -> Column:
     """Children of repeatable container elements in document order (null when none)."""
