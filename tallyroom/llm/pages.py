@@ -1,15 +1,16 @@
 """Main text of web pages, by markup and by what a host's pages repeat.
 
-The pages of a host are dealt into groups of about `GROUP` pages. In each group the word
-streams of all pages are joined and their suffixes sorted by the first `RUN` words: suffixes
-that are equal and begin on different pages are text that the host repeats. Text in an article
-or main element is kept, and menus, footers, adverts and the like are dropped, by their
-markup; other text is kept if most of its words are not part of a repeated run.
+Text in an article or main element is kept, and menus, footers, adverts and the like are
+dropped, by their markup. Other text is kept if most of its words are not part of a repeated
+run: `RUN` words in a row that another page of the host holds too. The suffixes of all pages of
+a host are dealt out by a hash of their first `RUN` words, so equal ones meet however many pages
+the host has. Only runs that a single page holds go back to their page; all others are repeated.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -17,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.llm.common import packed, with_result
+from tallyroom.llm.common import packed, stored, with_result
+from tallyroom.llm.texthash import Substrings
 
-GROUP = 64
 RUN = 8
-#: Hosts up to this number are sent to every executor with their page counts.
+#: Hosts up to this number are sent to every executor.
 BROADCAST_HOSTS = 1_000_000
 
 MAIN = {"article", "main"}
@@ -89,46 +90,62 @@ def blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def repeated_words(streams: list[list[str]], run: int = RUN) -> list[np.ndarray]:
-    """Per stream, which words lie in a run of `run` words that another stream holds too."""
-    codes: dict[str, int] = {}
-    length = np.array([len(s) for s in streams], int)
-    page = np.repeat(np.arange(len(streams)), length)
-    rank = np.array([codes.setdefault(w, len(codes)) for s in streams for w in s], np.int64)
-    left = np.repeat(np.cumsum(length), length) - np.arange(len(page))
-    have = 1
-    while have < run and len(rank):  # order by twice as many words each time, as in a suffix array
-        step = min(have, run - have)
-        after = np.full(len(rank), -1)
-        after[:-step] = np.where(left[:-step] > step, rank[step:], -1)
-        rank = np.unique(rank * (rank.max() + 2) + after + 1, return_inverse=True)[1]
-        have += step
-    start = np.flatnonzero(left >= run)
-    covered = np.zeros(len(rank) + 1, int)
-    if len(start):
-        first, last = np.full(rank.max() + 1, len(streams)), np.full(rank.max() + 1, -1)
-        np.minimum.at(first, rank[start], page[start])
-        np.maximum.at(last, rank[start], page[start])
-        start = start[first[rank[start]] < last[rank[start]]]
-        np.add.at(covered, start, 1)
-        np.add.at(covered, start + run, -1)
-    return np.split(np.cumsum(covered[:-1]) > 0, np.cumsum(length)[:-1])
-
-
-def main_texts(pages: list[str | None]) -> list[str]:
-    """Main text of each page of one host."""
-    found = [blocks(html) for html in pages]
-    words = [[text.split() for _, text in page] for page in found]
-    out = []
-    for page, parts, repeated in zip(found, words, repeated_words([[w for part in parts for w in part] for parts in words])):
-        marked = any(main for main, _ in page)
-        at, kept = 0, []
-        for (main, text), part in zip(page, parts):
-            if main or (not marked and 2 * repeated[at:at + len(part)].sum() < len(part)):
-                kept.append(text)
-            at += len(part)
-        out.append(" ".join(kept))
-    return out
+def is_marked(page: list[Block]) -> bool:
+    """Whether markup alone tells the page's main text."""
+    return any(main for main, _ in page)
+
+
+def run_hashes(page: list[Block]) -> np.ndarray:
+    """A hash of every `RUN` words in a row, in order of their first words."""
+    data = np.frombuffer(" ".join(text for _, text in page).encode(), np.uint8)
+    gaps = np.flatnonzero(data == ord(" "))
+    start, end = np.append(0, gaps + 1), np.append(gaps, len(data))
+    return Substrings(data).hashes(start[:1 - RUN], end[RUN - 1:]).view(np.int64)
+
+
+def main_text(page: list[Block], own: list[int] | None) -> str:
+    """The page's main text; `own` are the hashes of the runs that no other page of its host holds."""
+    if is_marked(page):
+        return " ".join(text for main, text in page if main)
+    length = [len(text.split(" ")) for _, text in page]
+    start = np.flatnonzero(~np.isin(run_hashes(page), np.array(own or [], np.int64)))
+    edges = np.zeros(sum(length) + 1, int)
+    edges[start] += 1
+    edges[start + RUN] -= 1
+    repeated = np.append(0, np.cumsum(np.cumsum(edges) > 0))  # repeated words before each word
+    ends = np.cumsum([0, *length])
+    return " ".join(text for (_, text), a, b in zip(page, ends, ends[1:]) if 2 * (repeated[b] - repeated[a]) < b - a)
+
+
+def own_runs(pages: DataFrame) -> DataFrame:
+    """Per `place` of a page without marked text: `own`, its runs that no other page of the host holds.
+
+    `pages` has host, place and html. Pages may share a place, as each of these runs has one page.
+    """
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [blocks(html) for html in batch["html"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["host"], batch["place"], pa.array(map(is_marked, found), pa.bool_()),
+                 pa.array([" ".join(text for _, text in page) for page in found], pa.string())], ["host", "place", "marked", "words"])
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                part = batch.slice(at, 100)
+                found = [np.unique(run_hashes([(False, words)])) for words in part["words"].to_pylist()]
+                page = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([part["host"].take(pa.array(page)), part["place"].take(pa.array(page)),
+                                                  pa.array(np.concatenate(found))], ["host", "place", "run"])
+
+    texts = stored(pages.select("host", "place", "html").mapInArrow(read, "host long, place long, marked boolean, words string"))
+    hosts = texts.where("NOT marked AND words <> ''").select("host").distinct()
+    if hosts.count() <= BROADCAST_HOSTS:
+        hosts = F.broadcast(hosts)
+    texts = texts.join(hosts, "host", "left_semi").select("host", F.when(~F.col("marked"), F.col("place")).alias("place"), "words")
+    held = texts.mapInArrow(runs, "host long, place long, run long").groupBy("host", "run").agg(
+        F.count("*").alias("pages"), F.min("place").alias("place"))
+    return held.where("pages = 1 AND place IS NOT NULL").groupBy("place").agg(F.collect_list("run").alias("own"))
 
 
 def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -137,15 +154,14 @@ def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str =
     Pages without a URL are grouped as one host. A column of `pages` named text is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[^/]*//([^/:?#]*)", 1), F.lit("")))
-    rows = pages.select(packed(pages).alias("row"), host.alias("host"), F.xxhash64(page_id, url).alias("place"))
-    hosts = pages.select(host.alias("host")).groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-    if hosts.count() <= BROADCAST_HOSTS:
-        hosts = F.broadcast(hosts)
-    rows = rows.join(hosts, "host").select("row", "host", F.pmod("place", "groups").alias("part"))
+    place = F.xxhash64(page_id, url, html).alias("place")
+    own = stored(own_runs(pages.select(F.xxhash64(host).alias("host"), place, F.col(html).alias("html"))))
+    rows = pages.select(packed(pages).alias("row"), F.col(html).alias("html"), place).join(own, "place", "left").select("row", "html", "own")
 
-    def extract(group: pa.Table) -> pa.Table:
-        texts = main_texts([row[html] for row in group["row"].to_pylist()])
-        return pa.table({"row": group["row"], "text": pa.array(texts, pa.string())})
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [main_text(blocks(page), own) for page, own in zip(batch["html"].to_pylist(), batch["own"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
-    rows = rows.groupBy("host", "part").applyInArrow(extract, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    rows = rows.mapInArrow(extract, f"row {rows.schema['row'].dataType.simpleString()}, text string")
     return with_result(rows, pages, "row", text=F.col("text"))

@@ -15,7 +15,7 @@ from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import drop_contaminated, find_contamination
 from tallyroom.llm.language import identify, train
 from tallyroom.llm.lines import dedup_lines
-from tallyroom.llm.pages import extract_main_text, main_texts
+from tallyroom.llm.pages import extract_main_text
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.warc import read_archives, write_archives
@@ -167,11 +167,27 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in got)
 
 
+def main_texts(spark, pages):
+    """Main text of each page of one host."""
+    rows = spark.createDataFrame([(i, f"http://h/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     page = ("<html><head><title>t</title></head><nav>menu</nav><article><header><h1>A &amp; B</h1></header><p>One <b>t</b>wo<br>three"
             "<div class='comments'>nice</div><form>x</form></article><footer>f</footer>")
     got = extract_main_text(spark.createDataFrame([(1, "http://h/1", page), (2, None, None), (3, "x", "")], "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in got.collect()} == {1: "A & B One two three", 2: "", 3: ""}
     repeated = "<div>all rights reserved by the owners of this fine site</div>"
-    assert main_texts([f"<div>story number {i} tells of thing {i}</div>{repeated}" for i in range(3)]) == [
+    assert main_texts(spark, [f"<div>story number {i} tells of thing {i}</div>{repeated}" for i in range(3)]) == [
         f"story number {i} tells of thing {i}" for i in range(3)]
+
+
+def test_text_that_two_of_many_pages_repeat_is_dropped(spark):
+    """Made-up pages of one host: each notice is on two of 300 pages, one of them marked for some."""
+    def page(i):
+        notice = " ".join(f"notice{i % 150}word{k}" for k in range(10))
+        return f"<div>story number {i} tells of thing {i}</div><div>{notice}</div>" + "<main>m</main>" * (i >= 280)
+
+    assert main_texts(spark, map(page, range(300))) == [f"story number {i} tells of thing {i}" if i < 280 else "m" for i in range(300)]
+    assert main_texts(spark, [page(i) for i in range(150)]) == [re.sub("<[^>]*>", " ", page(i)).replace("  ", " ").strip() for i in range(150)]
