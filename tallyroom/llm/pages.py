@@ -35,6 +35,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 BESIDE = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|nav\w*|newsletter|notice"
                     r"|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
 
+#: Why an element's text is dropped. An article or main element inside ends a drop BY_NAME: wrappers
+#: of the whole page have names like content-sidebar-wrap. Inside an article such names mark comments
+#: and the like for good.
+NOT, BY_NAME, FOR_GOOD = range(3)
+
 Block = tuple[bool, str]  # inside an article, text
 
 
@@ -43,12 +48,12 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, inside an article, dropped
+        self.open: list[tuple[str, bool, int]] = []  # tag, inside an article, dropped
         self.blocks: list[Block] = []
         self.text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, int]:
+        return self.open[-1][1:] if self.open else (False, NOT)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -62,7 +67,12 @@ class _Blocks(HTMLParser):
             return
         main, dropped = self._state()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        dropped = dropped or tag in DROPPED or (tag == "header" and not main) or (tag not in MAIN | {"html", "body"} and bool(BESIDE.search(named)))
+        if tag in DROPPED or (tag == "header" and not main):
+            dropped = FOR_GOOD
+        elif tag in MAIN:
+            dropped = NOT if dropped == BY_NAME else dropped
+        elif not dropped and tag not in {"html", "body"} and BESIDE.search(named):
+            dropped = FOR_GOOD if any(outer == "article" for outer, *_ in self.open) else BY_NAME
         self.open.append((tag, main or tag in MAIN, dropped))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

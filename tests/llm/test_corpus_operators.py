@@ -15,7 +15,7 @@ from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import drop_contaminated, find_contamination
 from tallyroom.llm.language import identify, train
 from tallyroom.llm.lines import dedup_lines
-from tallyroom.llm.pages import extract_main_text
+from tallyroom.llm.pages import blocks, extract_main_text
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.warc import read_archives, write_archives
@@ -183,6 +183,14 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         f"story number {i} tells of thing {i}" for i in range(3)]
 
 
+def test_main_text_survives_wrappers_named_after_what_they_also_hold():
+    beside = "<div class='sidebar'>links</div>"
+    assert blocks(f"<div class='content-sidebar-wrap'><main>text</main>{beside}more links</div>") == [(True, "text")]
+    assert blocks(f"<div class='has-comments'><article>text{beside}</article></div>") == [(True, "text")]
+    assert blocks("<main><div id='with-nav'><article>text<div class='comments'><article>nice</article></div></article></div></main>") == [(True, "text")]
+    assert blocks("<aside><div class='related'><article>other</article></div></aside>") == []
+
+
 def test_text_that_two_of_many_pages_repeat_is_dropped(spark):
     """Made-up pages of one host: each notice is on two of 300 pages, one of them marked for some."""
     def page(i):
