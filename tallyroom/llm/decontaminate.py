@@ -75,30 +75,30 @@ def _covered(spans: Column) -> Column:
         lambda acc: acc["n"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                       item_id: str = "item_id", item_text: str = "text", window: int = 13, gram: int = 8,
-                       per_cent: int = 5) -> DataFrame:
-    """Per document id: n_words, n_hit, items (sorted ids) and contaminated.
+def _text_key(text: Column) -> list[Column]:
+    """Two hashes with different seeds: 128 bits, so that no two texts of one id collide."""
+    return [F.xxhash64(text).alias("t1"), F.xxhash64(F.lit(1), text).alias("t2")]
 
-    A word is hit when it lies in a window that also occurs in a benchmark item. A document
-    is contaminated when at least `per_cent` of its words are hit. Documents without words
-    are clean; of rows that repeat an id, the counts are those of the longest text.
-    Documents without an id are counted together under null.
-    """
+
+def _judged(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+            item_id: str = "item_id", item_text: str = "text", window: int = 13, gram: int = 8,
+            per_cent: int = 5) -> DataFrame:
+    """Per id and text (id, t1, t2): n_words, n_hit, items and contaminated."""
+    key = ["id", "t1", "t2"]
     windows, sizes = benchmark_windows(benchmark, item_id, item_text, window, gram)
-    words = docs.select(F.col(doc_id).alias("id"), word_hashes(F.col(text)).alias("hashes"))
+    words = docs.select(F.col(doc_id).alias("id"), *_text_key(F.col(text)), word_hashes(F.col(text)).alias("hashes"))
     total = F.size("hashes").alias("n_words")
     if windows is None:
-        hits = words.select("id", total, F.lit(None).cast("string").alias("item"),
+        hits = words.select(*key, total, F.lit(None).cast("string").alias("item"),
                             F.lit(None).cast("array<struct<from:int,to:int>>").alias("spans"))
     else:
         for size in sizes:
             words = _windows(words, size, gram)
         # one entry without windows keeps each document in the result; its random fingerprint spreads these rows
-        alone = F.array(F.struct(F.lit(0).alias("size"), F.xxhash64("id").alias("print"), F.lit(0).alias("start"),
+        alone = F.array(F.struct(F.lit(0).alias("size"), F.xxhash64(*key).alias("print"), F.lit(0).alias("start"),
                                  F.array().cast("array<bigint>").alias("windows")))
-        runs = words.select("id", total, F.explode(F.concat(alone, *[_runs(size) for size in sizes])).alias("run"))
-        runs = runs.select("id", "n_words", "run.*")
+        runs = words.select(*key, total, F.explode(F.concat(alone, *[_runs(size) for size in sizes])).alias("run"))
+        runs = runs.select(*key, "n_words", "run.*")
         if windows.count() <= BROADCAST_WINDOWS:
             windows = F.broadcast(windows)
         same = ((F.col("print") == F.col("b_print")) & (F.col("size") == F.col("b_size"))
@@ -106,19 +106,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "
         at = F.filter(F.transform("windows", lambda w, i: F.when(w == F.col("b_window"), F.struct(
             (F.col("start") + i).alias("from"), (F.col("start") + i + F.col("size")).alias("to")))), lambda s: s.isNotNull())
         hits = (runs.join(windows, same, "left").where((F.col("size") == 0) | F.col("item").isNotNull())
-                .select("id", "n_words", "item", F.when(F.col("item").isNotNull(), at).alias("spans")))
-    found = hits.groupBy("id").agg(
+                .select(*key, "n_words", "item", F.when(F.col("item").isNotNull(), at).alias("spans")))
+    found = hits.groupBy(*key).agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
         F.array_sort(F.collect_set("item")).alias("items"))
-    found = found.select("id", "n_words", _covered(F.col("spans")).alias("n_hit"), "items")
-    return found.select(F.col("id").alias(doc_id), "n_words", "n_hit", "items", (
-        (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= per_cent * F.col("n_words"))).alias("contaminated"))
+    found = found.select(*key, "n_words", _covered(F.col("spans")).alias("n_hit"), "items")
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= per_cent * F.col("n_words")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` whose document isn't contaminated, columns unchanged."""
-    bad = (find_contamination(docs, benchmark, doc_id=doc_id, **options).where("contaminated")
-           .select(F.col(doc_id).alias("bad_id")))
-    rows = docs.select(packed(docs).alias("row"))
-    return with_result(rows.join(bad, F.col("row").getField(doc_id).eqNullSafe(F.col("bad_id")), "left_anti"), docs, "row")
+def find_contamination(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
+    """Per document: its id, n_words, n_hit, items (sorted ids) and contaminated.
+
+    A word is hit when it lies in a window that also occurs in a benchmark item. A document
+    is contaminated when at least `per_cent` of its words are hit. Documents without words
+    are clean. Rows that share an id, or have none, are documents of their own if their texts
+    differ; rows with the same id and text are one. For the options see `_judged`.
+    """
+    return _judged(docs, benchmark, doc_id=doc_id, **options).select(
+        F.col("id").alias(doc_id), "n_words", "n_hit", "items", "contaminated")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of `docs` whose own text isn't contaminated, columns unchanged."""
+    bad = (_judged(docs, benchmark, doc_id=doc_id, text=text, **options).where("contaminated")
+           .select(F.col("id").alias("bad_id"), F.col("t1").alias("bad_t1"), F.col("t2").alias("bad_t2")))
+    row = F.col("row")
+    rows = docs.select(packed(docs).alias("row")).select("row", *_text_key(row.getField(text)))
+    same = row.getField(doc_id).eqNullSafe(F.col("bad_id")) & (F.col("t1") == F.col("bad_t1")) & (F.col("t2") == F.col("bad_t2"))
+    return with_result(rows.join(bad, same, "left_anti"), docs, "row")

@@ -88,6 +88,16 @@ def test_benchmark_passages_are_found_wherever_they_lie(spark, texts):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_documents_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
+    passage = " ".join(f"p{i}" for i in range(15))
+    rows = [(i, text) for i in (None, 1) for text in (passage, f"{passage} end", "clean text", "another clean text", None)]
+    benchmark = spark.createDataFrame([("item", passage)], "item_id string, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = [(i, text) for i, text in rows if not (text or "").startswith(passage)]
+    assert sorted(map(tuple, drop_contaminated(docs, benchmark).collect()), key=str) == sorted(clean, key=str)
+    assert sorted(r.n_hit for r in find_contamination(docs, benchmark).collect()) == [0] * 6 + [15] * 4
+
+
 @pytest.mark.parametrize("size,per_cent", [(4, 85), (5, 80)])
 def test_near_copies_join_as_in_all_pairs(spark, texts, size, per_cent):
     sets = []
