@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroom.llm.common import packed, with_result
@@ -154,15 +155,20 @@ class Codec:
             yield b"".join([ids for ids, _ in found]), b"".join([text for _, text in found])
 
 
-_CODECS: dict[str, Codec] = {}
+_CODECS: dict[tuple[str, str], Codec] = {}
 
 
-def codec(ranks: dict[bytes, int], pattern: str) -> Codec:
-    """This worker process's codec for these ranks."""
-    key = hashlib.sha256(repr((len(ranks), sorted(ranks.items())[:1000], pattern)).encode()).hexdigest()
-    if key not in _CODECS:
-        _CODECS[key] = Codec(ranks, pattern)
-    return _CODECS[key]
+def shared_ranks(spark: SparkSession, path: str) -> Broadcast[tuple[str, dict[bytes, int]]]:
+    """The ranks for all workers, with a digest of all of them."""
+    ranks = read_ranks(path)
+    return spark.sparkContext.broadcast((hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest(), ranks))
+
+
+def codec(digest: str, ranks: dict[bytes, int], pattern: str) -> Codec:
+    """This worker process's codec for the ranks with this digest."""
+    if (digest, pattern) not in _CODECS:
+        _CODECS[digest, pattern] = Codec(ranks, pattern)
+    return _CODECS[digest, pattern]
 
 
 def _slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
@@ -183,10 +189,10 @@ def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str
     Null and empty texts have no ids. Special tokens are ordinary text. Columns of `docs` named
     ids or decoded are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = shared_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value, pattern)
+        own = codec(*shared.value, pattern)
         for batch in batches:
             at = 0
             for texts in _slices(batch["text"].to_pylist()):
@@ -203,10 +209,10 @@ def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str
 
 def decode(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFrame:
     """`rows` with `decoded`: the bytes that packed token ids stand for; null for null."""
-    shared = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = shared_ranks(rows.sparkSession, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value, PATTERN)
+        own = codec(*shared.value, PATTERN)
         for batch in batches:
             packed = batch["ids"].to_pylist()
             sequences = pa.array([np.frombuffer(p or b"", "<u4").astype(np.int32) for p in packed], pa.list_(pa.int32()))

@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions on small, made-up rows."""
 
+import base64
 import math
 import os
 import random
@@ -141,6 +142,15 @@ def test_token_ids_equal_the_reference_encoder_and_decode_back(spark, texts):
         assert bytes(r.decoded) == (odd[r.doc_id] or "").encode()
 
 
+def test_rank_files_that_differ_in_a_late_token_give_their_own_ids(spark, tmp_path):
+    common = [bytes([b]) for b in range(256)] + [bytes([a, b]) for a in range(5) for b in range(256)]
+    for last, want in ((b"zq", 1), (b"zx", 2)):
+        path = tmp_path / last.decode()
+        path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate([*common, last])))
+        rows = bpe.encode(documents(spark, ["zq"] * 64), str(path)).collect()
+        assert {len(r.ids) // 4 for r in rows} == {want}
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ b", "x" * 2_000), (2, None, "x" * 2_000), (3, "http://a/c", "short"), (4, "http://a/d", "short"), (5, "u", None), (6, "u", "é\r\n\r\n" * 400)]
     folder = shared_folder(spark)
