@@ -36,7 +36,7 @@ class LineRuns:
     """The sorted runs, by level. `levels[n]` lists the Parquet folders of level n, oldest first."""
 
     spark: SparkSession
-    fan_in: int = 4
+    fan_in: int = 2
     levels: list[list[str]] = field(default_factory=list)
 
     def _read(self, path: str) -> DataFrame:
@@ -53,16 +53,17 @@ class LineRuns:
             merged = reduce(DataFrame.unionByName, map(self._read, runs))
             self._write(merged.repartition(*HASH), level + 1)
 
-    def add(self, batch: DataFrame) -> DataFrame:
+    def add(self, batch: DataFrame, last: bool = False) -> DataFrame:
         """Take in a batch of (h1, h2, id) and return its new keys, each with the first id.
 
-        Later batches must have larger ids.
+        Later batches must have larger ids. The `last` batch leaves no run, as none would read it.
         """
         new = batch.groupBy(*HASH).agg(F.min("id").alias("id"))
         for path in (p for level in reversed(self.levels) for p in level):
             new = new.join(self._read(path), HASH, "left_anti")
         new = stored(new)
-        self._write(new, 0)
+        if not last:
+            self._write(new, 0)
         return new
 
 
@@ -79,12 +80,12 @@ def repeated_lines(docs: DataFrame, *, doc_id: str, text: str, min_chars: int, b
     for n in range(len(edges or []) + 1):
         part = keys.where(F.col("batch") == n).select("id", *HASH)
         # by hash and id together, a line that half of all documents hold is spread over all tasks
-        gone.append(part.join(runs.add(part), [*HASH, "id"], "left_anti"))
+        gone.append(part.join(runs.add(part, n == len(edges or [])), [*HASH, "id"], "left_anti"))
     return reduce(DataFrame.unionByName, gone).groupBy("id").agg(F.collect_set("h1").alias("gone"))
 
 
 def dedup_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_chars: int = 10,
-                batches: int = 4, fan_in: int = 4) -> DataFrame:
+                batches: int = 4, fan_in: int = 2) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and columns n_lines and n_dropped.
 
     A line of at least `min_chars` characters (outer blanks aside) that several documents hold

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tallyroom.llm import bpe, topk
+from tallyroom.llm import bpe, lines, topk
 from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import drop_contaminated, find_contamination
 from tallyroom.llm.language import identify, train
@@ -62,6 +62,20 @@ def test_lines_stay_only_in_their_first_document(spark, texts):
     assert dedup_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_later_batches_read_merged_runs_and_the_last_leaves_none(spark, texts, monkeypatch):
+    add, seen = lines.LineRuns.add, []
+
+    def watched(runs, *args):
+        before = [len(level) for level in runs.levels]
+        out = add(runs, *args)
+        seen.append((before, [len(level) for level in runs.levels]))
+        return out
+
+    monkeypatch.setattr(lines.LineRuns, "add", watched)
+    dedup_lines(documents(spark, texts))
+    assert seen == [([], [1]), ([1], [0, 1]), ([0, 1], [1, 1]), ([1, 1], [1, 1])]
+
+
 def test_benchmark_passages_are_found_wherever_they_lie(spark, texts):
     passage = texts[8].split()
     items = [("long", " ".join(passage[2:25])), ("short", "One, two!"), ("none", None), ("blank", "--"), (None, "one")]
