@@ -10,27 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyroom.config import VOTE_TYPES
+from tallyroom.operators.constraints import TABLE_KEYS, is_clean
+from tallyroom.schemas import STORED_TABLES
 
 
-def chosen_snapshots(accepted: DataFrame, violations: DataFrame, table: str) -> DataFrame:
-    """(election, path) of the snapshot each election's `table` is rebuilt from."""
-    errors = (violations.where((F.col("table_name") == table) & (F.col("severity") == "error"))
-              .select("path").distinct())
-    return (accepted.select("election", "path", "modification_time")
-            .join(errors, "path", "left_anti")
-            .groupBy("election")
-            .agg(F.max_by("path", F.struct("modification_time", "path")).alias("path")))
-
-
-def current_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `rows` that come from each election's chosen snapshot."""
-    return rows.join(chosen, ["election", "path"], "left_semi")
-
-
-VOTE_TYPES_ROWS = VOTE_TYPES
+def chosen_snapshots(accepted: DataFrame) -> DataFrame:
+    """(election, table_name, path): the snapshot that each dimension table is rebuilt from."""
+    newest = accepted.groupBy("election").agg(*[
+        F.max_by("path", F.when(is_clean(table), F.col("sync"))).alias(table) for table in TABLE_KEYS])
+    pairs = F.array(*[F.struct(F.lit(table).alias("table_name"), F.col(table).alias("path")) for table in TABLE_KEYS])
+    return newest.select("election", F.inline(pairs)).where(F.col("path").isNotNull())
 
 
 def vote_types(spark) -> DataFrame:
@@ -38,28 +29,7 @@ def vote_types(spark) -> DataFrame:
     return spark.createDataFrame(list(VOTE_TYPES), "vote_type int, type string, description string")
 
 
-# Columns filled from outside the feed; the loader stores them as typed nulls.
-BOOTH_EXTERNAL = [("in", T.StringType()), ("formal", T.IntegerType()),
-                  ("informal", T.IntegerType()), ("total", T.IntegerType()),
-                  ("exhaust", T.IntegerType()), ("orig_name", T.StringType()),
-                  ("description", T.StringType()), ("address", T.StringType()),
-                  ("suburb", T.StringType()), ("latitude", T.DecimalType(15, 8)),
-                  ("longitude", T.DecimalType(15, 8))]
-CANDIDATE_EXTERNAL = [("surname", T.StringType()), ("givennames", T.StringType())]
-
-
-def booth_table(booths: DataFrame) -> DataFrame:
-    """Stored booths layout: feed columns, then externally filled columns as typed nulls."""
-    return booths.select("election", "area_id", "booth_id", "name", "type",
-                         *[F.lit(None).cast(t).alias(c) for c, t in BOOTH_EXTERNAL])
-
-
-def candidate_table(candidates: DataFrame) -> DataFrame:
-    """Stored candidates layout: surname and givennames follow ballot_name as typed nulls."""
-    return candidates.select("election", "area_id", "ballot_position", "ballot_name",
-                             *[F.lit(None).cast(t).alias(c) for c, t in CANDIDATE_EXTERNAL],
-                             "party", "gender", "sitting")
-
-
-def party_table(parties: DataFrame) -> DataFrame:
-    return parties.select("election", "code", "name")
+def stored_layout(rows: DataFrame, table: str) -> DataFrame:
+    """`rows` in the layout of the stored `table`; columns that no feed fills are typed nulls."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in STORED_TABLES[table]])

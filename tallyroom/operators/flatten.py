@@ -1,12 +1,9 @@
-"""Flatten parsed feed documents into rows of areas, booths, candidates,
-parties and votes.
-
-Every function takes accepted snapshots (rows of parse_snapshots with
-accepted = true) and keeps path and election, so one call handles any number
-of snapshots. position is the 1-based document order of the element among
-the snapshot's elements of that kind; explode (not explode_outer) is used, so
-a parent without children gives no rows. All of it is JVM-side array work
-inside the task that parsed the document.
+"""Flatten parsed feed documents into rows of areas, booths, candidates, parties and votes.
+
+Every function takes accepted snapshots (rows of parse_documents with accepted = true) and keeps
+path and election, so one call handles any number of snapshots. position is the 1-based document
+order of the element among the snapshot's elements of that kind; a document without any gives no
+rows. No step needs a shuffle.
 """
 
 from __future__ import annotations
@@ -15,35 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions import values as V
-from tallyroom.sources.documents import kids
 
 _ID = ["path", "election"]
 VOTE_COLUMNS = ["path", "election", "position", "area_id", "booth_id", "candidate_id",
                 "vote_type", "votes"]
 
 
-def flat_map(arr: Column, fn) -> Column:
-    """Concatenate fn(element) over an array, skipping null results (null stays null)."""
-    return F.flatten(F.filter(F.transform(arr, fn), lambda x: x.isNotNull()))
-
-
-def _explode_positions(snapshots: DataFrame, items: Column, *extra: str) -> DataFrame:
-    return (snapshots.select(*_ID, *extra, F.posexplode(items).alias("_pos", "_item"))
-            .withColumn("position", (F.col("_pos") + 1).cast("int"))
-            .drop("_pos"))
+def _rows(snapshots: DataFrame, kind: str, *carry: str) -> DataFrame:
+    """One row per element of `kind`, with its fields as columns."""
+    items = snapshots.select(*_ID, *carry, F.posexplode(kind).alias("_at", "_item"))
+    return items.select(*_ID, *carry, (F.col("_at") + 1).cast("int").alias("position"), "_item.*")
 
 
 def areas(snapshots: DataFrame) -> DataFrame:
     """One row per area element: area_id, area, enrolment, counted, declarations."""
-    a = F.col("_item")
-    return (_explode_positions(snapshots, F.col("areas"))
-            .select(*_ID, "position",
-                    V.as_int(a["_number"]).alias("area_id"),
-                    V.or_empty(a["_name"]).alias("area"),
-                    V.as_int(a["_enrolment"]).alias("enrolment"),
-                    V.as_decimal_5_2(a["_percentRollCounted"]).alias("counted"),
-                    V.or_empty(a["_declaredPartyCode"]).alias("declared_party"),
-                    V.or_empty(a["_declaredBallotName"]).alias("declared_name")))
+    return _rows(snapshots, "areas").select(
+        *_ID, "position", "area_id", "area", "enrolment", V.as_decimal_5_2(F.col("counted")).alias("counted"),
+        "declared_party", "declared_name")
+
+
+def area_contents(documents: DataFrame) -> DataFrame:
+    """One row per area element with what it holds: elements of each kind and votes, repeats included."""
+    items = documents.select("path", F.posexplode("areas").alias("_at", "_item"))
+    return items.select("path", (F.col("_at") + 1).cast("int").alias("position"), *[
+        F.col("_item")[name].alias(name) for name in
+        ("area_id", "area", "candidates", "booths", "booth_candidates", "fp_votes", "tcp_votes")])
 
 
 def areas_named(snapshots: DataFrame, area_word: str) -> DataFrame:
@@ -55,86 +48,40 @@ def areas_named(snapshots: DataFrame, area_word: str) -> DataFrame:
 
 def booths(snapshots: DataFrame) -> DataFrame:
     """One row per booth of every area: area_id, booth_id, name, type."""
-    items = flat_map(F.col("areas"), lambda a: F.transform(
-        kids(a["booths"], "booth"), lambda b: F.struct(a["_number"].alias("area"), b.alias("b"))))
-    it = F.col("_item")
-    return (_explode_positions(snapshots, items)
-            .select(*_ID, "position",
-                    V.as_int(it["area"]).alias("area_id"),
-                    V.as_int(it["b"]["_id"]).alias("booth_id"),
-                    V.or_empty(it["b"]["_name"]).alias("name"),
-                    V.or_empty(it["b"]["_typeCode"]).alias("type")))
+    return _rows(snapshots, "booths")
 
 
 def candidates(snapshots: DataFrame) -> DataFrame:
     """One row per candidate of every area: ballot position, name, party, gender, sitting."""
-    items = flat_map(F.col("areas"), lambda a: F.transform(
-        kids(a["candidates"], "candidate"),
-        lambda c: F.struct(a["_number"].alias("area"), c.alias("c"))))
-    it = F.col("_item")
-    c = it["c"]
-    return (_explode_positions(snapshots, items)
-            .select(*_ID, "position",
-                    V.as_int(it["area"]).alias("area_id"),
-                    V.as_int(c["_ballotOrderNumber"]).alias("ballot_position"),
-                    V.or_empty(c["_ballotName"]).alias("ballot_name"),
-                    V.or_empty(c["_party"]).alias("party"),
-                    V.or_empty(c["_gender"]).alias("gender"),
-                    V.or_empty(c["_sitting"]).alias("sitting")))
+    return _rows(snapshots, "candidates")
 
 
 def parties(snapshots: DataFrame) -> DataFrame:
     """One row per party element of the document's parties lists."""
-    it = F.col("_item")
-    return (_explode_positions(snapshots, F.col("parties"))
-            .select(*_ID, "position",
-                    V.or_empty(it["_code"]).alias("code"),
-                    V.or_empty(it["_name"]).alias("name")))
-
-
-def _booth_candidates(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    items = flat_map(F.col("areas"), lambda a: flat_map(
-        kids(a["booths"], "booth"), lambda b: F.transform(
-            kids(b["boothCandidates"], "boothCandidate"),
-            lambda bc: F.struct(a["_number"].alias("area"), b["_id"].alias("booth"),
-                                bc["_ballotOrderNumber"].alias("candidate"),
-                                F.get(bc["primaryVotes"], 0).alias("primary"),
-                                F.get(bc["n2cpVotes"], 0).alias("tcp")))))
-    it = F.col("_item")
-    return (_explode_positions(snapshots, items, *carry)
-            .select(*_ID, *carry, "position",
-                    V.as_int(it["area"]).alias("area_id"),
-                    V.as_int(it["booth"]).alias("booth_id"),
-                    V.as_int(it["candidate"]).alias("candidate_id"),
-                    it["primary"].alias("_primary"), it["tcp"].alias("_tcp")))
+    return _rows(snapshots, "parties")
+
+
+def _votes(snapshots: DataFrame, *types: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per booth candidate and given vote type; both rows of a booth candidate share position."""
+    counts = _rows(snapshots, "counts", *carry)
+    typed = counts.select(*_ID, *carry, "position", "area_id", "booth_id", "candidate_id", F.inline(F.array(*types)))
+    return typed.select(*VOTE_COLUMNS, *carry)
+
+
+def _typed(vote_type: int, votes: str) -> Column:
+    return F.struct(F.lit(vote_type).alias("vote_type"), F.col(votes).alias("votes"))
 
 
 def primary_votes(snapshots: DataFrame) -> DataFrame:
     """First-preference count (first primaryVotes child) of every booth candidate."""
-    return (_booth_candidates(snapshots)
-            .withColumn("vote_type", F.lit(1))
-            .withColumn("votes", V.as_int(F.col("_primary")))
-            .select(*VOTE_COLUMNS))
+    return _votes(snapshots, _typed(1, "primary_votes"))
 
 
 def tcp_votes(snapshots: DataFrame) -> DataFrame:
     """Two-candidate-preferred count (first n2cpVotes child), null when absent."""
-    return (_booth_candidates(snapshots)
-            .withColumn("vote_type", F.lit(2))
-            .withColumn("votes", V.as_int(F.col("_tcp")))
-            .select(*VOTE_COLUMNS))
+    return _votes(snapshots, _typed(2, "tcp_votes"))
 
 
 def all_votes(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Both vote types from one flatten: two rows per booth candidate sharing position.
-
-    carry names extra snapshot columns to keep, such as modification_time.
-    """
-    return (_booth_candidates(snapshots, carry)
-            .select(*_ID, *carry, "position", "area_id", "booth_id", "candidate_id",
-                    F.inline(F.array(
-                        F.struct(F.lit(1).alias("vote_type"),
-                                 V.as_int(F.col("_primary")).alias("votes")),
-                        F.struct(F.lit(2).alias("vote_type"),
-                                 V.as_int(F.col("_tcp")).alias("votes")))))
-            .select(*VOTE_COLUMNS, *carry))
+    """Both vote types from one flatten; `carry` names snapshot columns to keep, such as sync."""
+    return _votes(snapshots, _typed(1, "primary_votes"), _typed(2, "tcp_votes"), carry=carry)

@@ -4,22 +4,27 @@ Recomputing the merge once per snapshot costs snapshots x writes. Instead,
 each result key's value is tracked as a timeline over the election's
 accepted snapshots (index 1..m, 0 for the stored state); a key's change moves
 each booth bucket's running (sum, non-null count) by a delta (a key's
-previous value is found by a join on its numbered writes, so a key written by
+previous value is found block by block, so a key written by
 every snapshot is not gathered into one task); a running sum over the booth's
 change points gives its state, and each state is expanded
-over the snapshot indexes until the booth's next change. All of it is
-keyed windows and sums; the output is as large as the answer and no larger.
+over the snapshot indexes until the booth's next change. A booth with very
+many changes is dealt into blocks of snapshots (see with_running_sums); the
+output is as large as the answer and no larger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.config import SummaryParties
 from tallyroom.functions.values import fold_code
-from tallyroom.operators.numbering import number_within, with_previous
+from tallyroom.operators.numbering import number_within, with_previous, with_running_sums
+from tallyroom.operators.sizing import broadcast_if_small
 from tallyroom.schemas import RESULT_KEY
+from tallyroom.staging import staged
 
 BOOTH = ["election", "area_id", "booth_id"]
 
@@ -36,41 +41,31 @@ def _buckets(parties: SummaryParties) -> list[tuple[str, Column]]:
     return out
 
 
-def summary_history(stored: DataFrame, writes: DataFrame, accepted: DataFrame,
-                    numbered: DataFrame, areas: DataFrame, booths: DataFrame,
-                    candidates: DataFrame, vote_types: DataFrame,
-                    parties: SummaryParties = SummaryParties()) -> DataFrame:
-    """Booth summary rows per (election, sync) of every accepted snapshot.
+def snapshot_indexes(accepted: DataFrame) -> DataFrame:
+    """(election, sync, idx): accepted snapshots counted from 1 in sync order, per election."""
+    return staged(number_within(accepted.select("election", "sync"), ["election"], ["sync"], "idx"), "indexes")
 
-    writes: all_votes rows with path; accepted: (election, path) of accepted
-    snapshots; numbered: (path, sync) of every archive; dimensions as for
-    results_detail.
-    """
-    snaps = accepted.select("election", "path").join(numbered.select("path", "sync"), "path")
-    snaps = number_within(snaps, ["election"], ["sync"], "idx")
-    last_idx = snaps.groupBy("election").agg(F.max("idx").alias("m"))
 
-    # Value of each key after each snapshot that writes it; 0 is the stored state.
-    written = (writes.join(snaps.select("path", "idx"), "path")
+def count_changes(stored: DataFrame, writes: DataFrame, snaps: DataFrame, label: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every change of a labelled count: RESULT_KEY, idx, votes, prev_votes, has_prev and labels.
+
+    idx is the snapshot that made the change, 0 for counts as stored before the first of them.
+    writes: all_votes rows with sync; snaps: as snapshot_indexes gives them; label joins results
+    with their labels and drops those without.
+    """
+    written = (writes.join(broadcast_if_small(snaps), ["election", "sync"])
                .groupBy(*RESULT_KEY, "idx")
                .agg(F.max_by("votes", "position").alias("votes")))
-    events = (stored.select(*RESULT_KEY, F.lit(0).cast("bigint").alias("idx"), "votes")
+    events = (stored.select(*RESULT_KEY, F.lit(0).cast("bigint").alias("idx"), "votes").distinct()
               .unionByName(written))
+    return (with_previous(label(events), RESULT_KEY, "idx", ["votes"])
+            .where(~F.col("has_prev") | ~F.col("votes").eqNullSafe(F.col("prev_votes"))))
+
 
-    # Only labelled keys count, with the candidate's party and the names shown.
-    labelled = (events
-                .join(areas.select("election", "area_id", "area"), ["election", "area_id"])
-                .join(booths.select("election", "area_id", "booth_id",
-                                    F.col("name").alias("booth_name")),
-                      ["election", "area_id", "booth_id"])
-                .join(candidates.select("election", "area_id",
-                                        F.col("ballot_position").alias("candidate_id"), "party"),
-                      ["election", "area_id", "candidate_id"])
-                .join(F.broadcast(vote_types.select("vote_type")), "vote_type"))
-
-    keyed = (with_previous(labelled, RESULT_KEY, ["idx"], ["votes"])
-             .withColumnRenamed("prev_votes", "_prev")
-             .withColumn("_first", ~F.col("has_prev")))
+def summary_history(changes: DataFrame, snaps: DataFrame, parties: SummaryParties = SummaryParties()) -> DataFrame:
+    """Booth summary rows per (election, sync) of every snapshot in `snaps`, from count_changes."""
+    last_idx = broadcast_if_small(snaps.groupBy("election").agg(F.max("idx").alias("m")))
+    keyed = changes.withColumnRenamed("prev_votes", "_prev").withColumn("_first", ~F.col("has_prev"))
     deltas = []
     for name, cond in _buckets(parties):
         new_s = F.when(cond, F.coalesce("votes", F.lit(0))).otherwise(F.lit(0))
@@ -84,20 +79,14 @@ def summary_history(stored: DataFrame, writes: DataFrame, accepted: DataFrame,
     changes = keyed.groupBy(*BOOTH, "idx").agg(F.first("area").alias("area"),
                                                F.first("booth_name").alias("booth_name"), *deltas)
 
-    by_booth = Window.partitionBy(*BOOTH).orderBy("idx")
-    running = Window.partitionBy(*BOOTH).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     names = [name for name, _ in _buckets(parties)]
-    states = changes.select(
-        *BOOTH, "idx", "area", "booth_name",
-        F.lead("idx").over(by_booth).alias("_next"),
-        *[F.sum(f"_s_{n}").over(running).alias(f"_s_{n}") for n in names],
-        *[F.sum(f"_n_{n}").over(running).alias(f"_n_{n}") for n in names])
+    states = with_running_sums(changes, BOOTH, "idx", [f"_{kind}_{n}" for n in names for kind in "sn"], "_next")
     spans = (states.join(last_idx, "election")
              .withColumn("_from", F.greatest(F.col("idx"), F.lit(1)))
              .withColumn("_to", F.coalesce(F.col("_next") - 1, F.col("m")))
              .where(F.col("_from") <= F.col("_to"))
              .withColumn("idx", F.explode(F.sequence("_from", "_to"))))
-    out = spans.join(snaps.select("election", "idx", "sync"), ["election", "idx"])
+    out = spans.join(broadcast_if_small(snaps.select("election", "idx", "sync")), ["election", "idx"])
     return out.select(
         "election", "sync", "area_id", "area", "booth_id", "booth_name",
         *[F.when(F.col(f"_n_{n}") > 0, F.col(f"_s_{n}")).alias(n) for n in names])

@@ -57,14 +57,20 @@ DETAIL_COLUMNS = ["election", "area_id", "area", "booth_id", "booth_name", "ball
                   "ballot_name", "party", "vote_type", "type", "votes"]
 
 
+def labelled(results: DataFrame, areas: DataFrame, booths: DataFrame, candidates: DataFrame,
+             vote_types: DataFrame) -> DataFrame:
+    """`results`, whatever its other columns, with all labels; rows without a match are dropped."""
+    return (results
+            .join(_booths(booths).drop("booth_type"), ["election", "area_id", "booth_id"])
+            .join(_areas(areas).drop("enrolment"), ["election", "area_id"])
+            .join(_candidates(candidates), ["election", "area_id", "candidate_id"])
+            .join(F.broadcast(vote_types.select("vote_type", "type")), "vote_type"))
+
+
 def results_detail(results: DataFrame, areas: DataFrame, booths: DataFrame,
                    candidates: DataFrame, vote_types: DataFrame) -> DataFrame:
     """Every result that matches an area, booth, candidate and vote type, with their labels."""
-    return (results.select(*VALUE_COLUMNS)
-            .join(_booths(booths), ["election", "area_id", "booth_id"])
-            .join(_areas(areas), ["election", "area_id"])
-            .join(_candidates(candidates), ["election", "area_id", "candidate_id"])
-            .join(F.broadcast(vote_types.select("vote_type", "type")), "vote_type")
+    return (labelled(results.select(*VALUE_COLUMNS), areas, booths, candidates, vote_types)
             .withColumnRenamed("candidate_id", "ballot_position")
             .select(*DETAIL_COLUMNS))
 

@@ -46,18 +46,12 @@ def number_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
                     .cast("bigint").alias("sync")))
 
 
-def ledger_rows(numbered: DataFrame, verdicts: DataFrame, now: dt.datetime) -> DataFrame:
-    """One new ledger row per archive: feed time (accepted only), load time and status.
-
-    verdicts: (path, accepted, updated) per archive.
-    """
-    v = verdicts.select("path", "accepted", "updated")
-    return (numbered.join(v, "path")
-            .select("election", "path", "sync",
-                    F.when(F.col("accepted"), F.col("updated")).alias("updated"),
-                    F.lit(now).cast("timestamp").alias("loaded_at"),
-                    F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected"))
-                    .alias("status")))
+def ledger_rows(snapshots: DataFrame, now: dt.datetime) -> DataFrame:
+    """One new ledger row per numbered archive: feed time (accepted only), load time and status."""
+    return snapshots.select(
+        "election", "path", "sync", F.when(F.col("accepted"), F.col("updated")).alias("updated"),
+        F.lit(now).cast("timestamp").alias("loaded_at"),
+        F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"))
 
 
 # Reference SQL (DuckDB) for next_sync over tables elections, feed_archives, sync_ledger.

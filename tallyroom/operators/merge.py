@@ -15,72 +15,51 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.operators.numbering import with_previous
 from tallyroom.schemas import RESULT_KEY
 
-RESULT_COLUMNS = RESULT_KEY + ["votes", "last_update", "sync"]
 
+def _all_states(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """Stored rows and writes, with `order` telling which came when: (is a write, sync, position)."""
+    def side(rows: DataFrame, written: int, **missing: str) -> DataFrame:
+        rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+        order = F.struct(F.lit(written).alias("written"), "sync", "position")
+        return rows.select(*RESULT_KEY, "votes", "sync", "last_update", order.alias("order"))
 
-def _stored_side(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        *RESULT_KEY, "votes", "last_update", "sync",
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp").alias("modification_time"),
-        F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("int").alias("position"))
+    return side(stored, 0, position="int").unionByName(side(writes, 1, last_update="timestamp"))
 
 
-def _write_side(writes: DataFrame) -> DataFrame:
-    return writes.select(
-        *RESULT_KEY, "votes",
-        F.lit(None).cast("timestamp").alias("last_update"),
-        F.lit(None).cast("bigint").alias("sync"),
-        F.lit(1).alias("_src"), "modification_time", "path", "position")
-
-
-def _write_order() -> Column:
-    return F.struct("_src", "modification_time", "path", "position")
-
-
-def merge_results(stored: DataFrame, writes: DataFrame, numbered: DataFrame,
-                  now: dt.datetime) -> DataFrame:
+def merge_results(stored: DataFrame, writes: DataFrame, now: dt.datetime) -> DataFrame:
     """Stored results with writes applied; one row per key.
 
-    writes: RESULT_KEY + votes + modification_time, path, position (all_votes
-    rows of accepted snapshots with their archive's arrival time).
-    numbered: (path, sync) of every archive, to label the winning write.
+    writes: RESULT_KEY, votes, position and the sync of the snapshot they come from.
     """
-    merged = (_stored_side(stored).unionByName(_write_side(writes))
-              .groupBy(*RESULT_KEY)
-              .agg(F.max_by(F.struct("votes", "sync", "_src", "path"), _write_order()).alias("_w"),
-                   F.max("last_update").alias("_stored_update")))
-    syncs = numbered.select(F.col("path").alias("_wpath"), F.col("sync").alias("_wsync"))
-    return (merged.join(syncs, merged["_w"]["path"] == syncs["_wpath"], "left")
-            .select(*RESULT_KEY,
-                    F.col("_w")["votes"].alias("votes"),
-                    F.coalesce("_stored_update", F.lit(now).cast("timestamp")).alias("last_update"),
-                    F.when(F.col("_w")["_src"] == 0, F.col("_w")["sync"])
-                    .otherwise(F.col("_wsync")).alias("sync")))
+    return (_all_states(stored, writes).groupBy(*RESULT_KEY)
+            .agg(F.max_by(F.struct("votes", "sync"), "order").alias("_last"), F.max("last_update").alias("_stored"))
+            .select(*RESULT_KEY, "_last.votes", F.coalesce("_stored", F.lit(now).cast("timestamp")).alias("last_update"),
+                    "_last.sync"))
 
 
-def count_revisions(stored: DataFrame, writes: DataFrame, numbered: DataFrame) -> DataFrame:
+def count_revisions(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Every write that changes a key's count, with the value it replaced.
 
-    The previous value of a write is the stored value or the key's previous
-    write; a write to a new key gives no row; null differs from any number.
-    A key written by every snapshot of a large election is not gathered into
-    one task (see with_previous).
+    writes as for merge_results, with path. The value replaced is the stored one or that of the
+    key's previous write; a write to a new key gives no row; null differs from any number.
     """
-    replay = with_previous(
-        _stored_side(stored.distinct()).unionByName(_write_side(writes)), RESULT_KEY,
-        ["_src", "modification_time", "path", "position"], ["votes"])
-    changed = replay.where((F.col("_src") == 1) & F.col("has_prev")
-                           & ~F.col("votes").eqNullSafe(F.col("prev_votes")))
-    return (changed.drop("sync").join(numbered.select("path", "sync"), "path")
-            .select(*RESULT_KEY, "path", "position", "sync",
-                    F.col("prev_votes").alias("old_votes"), F.col("votes").alias("new_votes"),
-                    F.coalesce(F.col("votes") < F.col("prev_votes"), F.lit(False))
-                    .alias("decreased")))
+    # All writes of a key within one snapshot travel as one row, so that rows are numbered by sync.
+    each = F.array_sort(F.collect_list(F.struct("position", "votes", "path")))
+    written = writes.groupBy(*RESULT_KEY, "sync").agg(each.alias("writes"))
+    kept = stored.distinct().select(*RESULT_KEY, F.lit(-1).cast("bigint").alias("sync"), F.array(
+        F.struct(F.lit(0).alias("position"), "votes", F.lit(None).cast("string").alias("path"))).alias("writes"))
+    states = kept.unionByName(written).withColumn("last", F.element_at("writes", -1))
+    chained = with_previous(states, RESULT_KEY, "sync", ["last"]).where("sync >= 0")
+    steps = chained.select(*RESULT_KEY, "sync", F.posexplode("writes").alias("at", "new"), "writes", "prev_last")
+    old = F.when(F.col("at") > 0, F.get("writes", F.col("at") - 1)).otherwise(F.col("prev_last"))
+    changed = steps.withColumn("old", old).where(
+        F.col("old").isNotNull() & ~F.col("new.votes").eqNullSafe(F.col("old.votes")))
+    return changed.select(*RESULT_KEY, "new.path", "new.position", "sync", F.col("old.votes").alias("old_votes"),
+                          F.col("new.votes").alias("new_votes"),
+                          F.coalesce(F.col("new.votes") < F.col("old.votes"), F.lit(False)).alias("decreased"))

@@ -9,9 +9,14 @@ small table of per-slice counts supplies each slice's offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroom.staging import staged
+
+# Consecutive order numbers that one task handles of a group (see with_running_sums).
+BLOCK = 512
+
 
 def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
                   out_col: str, num_partitions: int | None = None) -> DataFrame:
@@ -20,26 +25,20 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     order_cols must be unique within a group (ties would be numbered
     arbitrarily). Group columns must not be null.
 
-    The range-partitioned, locally numbered rows are checkpointed once to the
-    session's checkpoint folder: range bounds come from a random sample, so
-    two evaluations of the same plan may slice differently, and the per-slice
-    offsets must be computed from the very rows they are added to. Without a
-    checkpoint folder a window row_number is used instead.
+    The range-partitioned, locally numbered rows are stored once: range bounds
+    come from a random sample, so two evaluations of the same plan may slice
+    differently, and the per-slice offsets must be computed from the very rows
+    they are added to.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(out_col, F.row_number().over(window).cast("bigint"))
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + list(order_cols)
     # An explicit partition count keeps adaptive execution from coalescing
     # the slices.
-    sliced = (df.repartitionByRange(num_partitions, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    sliced = staged(df.repartitionByRange(num_partitions, *keys)
+                    .sortWithinPartitions(*keys)
+                    .withColumn("_slice", F.spark_partition_id())
+                    .withColumn("_seq", F.monotonically_increasing_id()), "numbered")
     spans = (sliced.groupBy(*group_cols, "_slice")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
@@ -51,19 +50,50 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
             .drop("_slice", "_seq", "_n", "_first", "_before"))
 
 
-def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  value_cols: list[str]) -> DataFrame:
+def block_number(order_col: str) -> Column:
+    """The block of BLOCK consecutive order numbers that a row belongs to."""
+    return F.floor(F.col(order_col) / BLOCK)
+
+
+def with_running_sums(df: DataFrame, group_cols: list[str], order_col: str, sums: list[str],
+                      next_col: str) -> DataFrame:
+    """Replace each of `sums` by its running total within the group, and add the next order number.
+
+    order_col holds whole numbers, unique within a group. A group's rows are dealt into blocks of
+    BLOCK consecutive numbers, which are totalled apart from each other; what a block adds to all
+    later ones comes from a table with one row per block. So a group with many rows is no single
+    task. `next_col` is null for a group's last row.
+    """
+    blocks = [*group_cols, "_block"]
+    dealt = df.withColumn("_block", block_number(order_col))
+    totals = dealt.groupBy(*blocks).agg(F.min(order_col).alias("_first"), *[F.sum(c).alias(f"_sum_{c}") for c in sums])
+    over_blocks = Window.partitionBy(*group_cols).orderBy("_block")
+    earlier = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*blocks, F.lead("_first").over(over_blocks).alias("_next_block"),
+                            *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    inside = Window.partitionBy(*blocks).orderBy(order_col)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    kept = [c for c in df.columns if c not in sums]
+    return (dealt.select(*kept, "_block", F.lead(order_col).over(inside).alias("_next"),
+                         *[F.sum(c).over(so_far).alias(c) for c in sums])
+            .join(offsets, blocks)
+            .select(*kept, *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in sums],
+                    F.coalesce("_next", "_next_block").alias(next_col)))
+
+
+def with_previous(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """Add the previous row's value_cols within each group (prev_<col>) and has_prev.
 
-    The same as lag() over a window partitioned by the group, but a group is
-    never gathered into one task: rows are numbered with number_within and
-    joined to their predecessor on (group, number), a key that stays spread
-    out even when one group is huge.
+    order_col holds whole numbers, unique within a group. As with_running_sums, this deals a
+    group into blocks, so it never gathers a whole group into one task.
     """
-    numbered = number_within(df, group_cols, order_cols, "_ordinal")
-    previous = numbered.select(*group_cols, (F.col("_ordinal") + 1).alias("_ordinal"),
-                               *[F.col(c).alias(f"prev_{c}") for c in value_cols],
-                               F.lit(True).alias("has_prev"))
-    return (numbered.join(previous, list(group_cols) + ["_ordinal"], "left")
-            .withColumn("has_prev", F.coalesce("has_prev", F.lit(False)))
-            .drop("_ordinal"))
+    blocks = [*group_cols, "_block"]
+    dealt = df.withColumn("_block", block_number(order_col))
+    values = F.struct(*value_cols)
+    over_blocks = Window.partitionBy(*group_cols).orderBy("_block")
+    lasts = (dealt.groupBy(*blocks).agg(F.max_by(values, order_col).alias("_last"))
+             .select(*blocks, F.lag("_last").over(over_blocks).alias("_block_before")))
+    inside = Window.partitionBy(*blocks).orderBy(order_col)
+    before = F.coalesce("_before", "_block_before")
+    return (dealt.withColumn("_before", F.lag(values).over(inside)).join(lasts, blocks)
+            .select(*df.columns, *[before[c].alias(f"prev_{c}") for c in value_cols], before.isNotNull().alias("has_prev")))

@@ -18,62 +18,53 @@ from pyspark.sql import functions as F
 from tallyroom.operators import constraints as C
 from tallyroom.operators import dimensions as D
 from tallyroom.operators import flatten as FL
+from tallyroom.operators import history as H
 from tallyroom.operators import labels as L
 from tallyroom.operators import ledger as LG
 from tallyroom.operators import merge as M
-from tallyroom.sources.archives import feed_members
-from tallyroom.sources.documents import parse_snapshots, with_area_word
+from tallyroom.operators.sizing import broadcast_if_small
+from tallyroom.sources.documents import parse_documents, with_area_word
 from tallyroom.sources.tables import FeedInputs
-
-# Columns of parsed snapshots that later steps read (the XML text is left out).
-SNAPSHOT_COLUMNS = ["path", "election", "modification_time", "area_word", "updated_text",
-                    "updated", "areas", "parties", "reason", "accepted"]
+from tallyroom.staging import staged
 
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def reuse(df: DataFrame, name: str = "staged") -> DataFrame:
-    """Cut the lineage of a DataFrame read by several branches of one plan.
-
-    The rows are checkpointed to the session's shared checkpoint folder, so
-    each branch reads the stored rows instead of unzipping and parsing again,
-    and a lost executor costs a re-read, not a re-parse. Without a checkpoint
-    folder the DataFrame is returned as is and branches recompute it.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 class FeedRun:
     """The DataFrames of one load over `inputs`, with run clock `now`.
 
-    With shared=True the DataFrames named in `staged` are stored once (see
-    reuse) because many branches of the plans built on them read them.
+    With shared=True the parsed snapshots are stored once, because many branches of the plans
+    built on them read them. keep_rejected adds the bytes of rejected archives to them.
     """
 
     def __init__(self, spark: SparkSession, inputs: FeedInputs, now: dt.datetime | None = None,
-                 shared: bool = False, staged: frozenset[str] = frozenset({"snapshots"})):
+                 shared: bool = False, keep_rejected: bool = False):
         self.spark = spark
         self.inputs = inputs
         self.now = now or utc_now()
         self.shared = shared
-        self.staged = staged
+        self.keep_rejected = keep_rejected
 
     # -- documents -------------------------------------------------------
     @cached_property
     def documents(self) -> DataFrame:
-        """Every archive with its decoded XML, verdict and parse (see parse_snapshots)."""
-        members = with_area_word(feed_members(self.inputs.feed_archives), self.inputs.elections)
-        return parse_snapshots(members)
+        """Every archive with its verdict and parse (see parse_documents)."""
+        return parse_documents(with_area_word(self.inputs.feed_archives, self.inputs.elections),
+                               rejected_content=self.keep_rejected)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """(election, path, modification_time, sync) of every archive."""
+        return LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger)
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """documents without the XML text; stored once when the run is shared."""
-        df = self.documents.select(*SNAPSHOT_COLUMNS)
-        return self._stage(df, "snapshots")
+        """documents with their sync numbers; stored once when the run is shared."""
+        syncs = broadcast_if_small(self.numbered.select("path", "sync"))
+        snapshots = self.documents.join(syncs, "path")
+        return staged(snapshots, "snapshots") if self.shared else snapshots
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -82,68 +73,61 @@ class FeedRun:
     @cached_property
     def verdicts(self) -> DataFrame:
         """(path, election, accepted, reason) of every archive."""
-        return self.snapshots.select("path", "election", "accepted", "reason")
-
-    # -- ledger ----------------------------------------------------------
-    @cached_property
-    def numbered(self) -> DataFrame:
-        """(election, path, modification_time, sync) of every archive."""
-        return self._stage(LG.number_archives(self.inputs.feed_archives, self.inputs.sync_ledger),
-                           "numbered")
+        return self.documents.select("path", "election", "accepted", "reason")
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        return LG.ledger_rows(self.numbered, self.snapshots, self.now)
+        return LG.ledger_rows(self.snapshots, self.now)
 
     # -- flattened rows --------------------------------------------------
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        return reuse(df, name) if self.shared and name in self.staged else df
-
     @cached_property
     def areas(self) -> DataFrame:
-        return self._stage(FL.areas(self.accepted), "areas")
+        return FL.areas(self.accepted)
 
     @cached_property
     def booths(self) -> DataFrame:
-        return self._stage(FL.booths(self.accepted), "booths")
+        return FL.booths(self.accepted)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self._stage(FL.candidates(self.accepted), "candidates")
+        return FL.candidates(self.accepted)
 
     @cached_property
     def parties(self) -> DataFrame:
-        return self._stage(FL.parties(self.accepted), "parties")
+        return FL.parties(self.accepted)
 
     @cached_property
     def writes(self) -> DataFrame:
-        """all_votes rows of accepted snapshots with their archive's arrival time."""
-        return self._stage(FL.all_votes(self.accepted, carry=("modification_time",)), "writes")
+        """all_votes rows of accepted snapshots with their sync."""
+        return FL.all_votes(self.accepted, carry=("sync",))
 
     # -- constraints and dimensions ----------------------------------------
     @cached_property
     def violations(self) -> DataFrame:
-        return self._stage(C.constraint_violations(self.areas, self.booths, self.candidates,
-                                                   self.parties), "violations")
+        return C.constraint_violations(self.accepted)
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """(election, table_name, path): the newest snapshot that breaks no rule of each dimension."""
+        return staged(D.chosen_snapshots(self.accepted), "chosen")
 
-    def chosen(self, table: str) -> DataFrame:
-        return D.chosen_snapshots(self.accepted, self.violations, table)
+    def dimension(self, table: str) -> DataFrame:
+        """Each election's rows of `table`. Only the chosen snapshots are flattened."""
+        chosen = broadcast_if_small(self.chosen.where(F.col("table_name") == table).select("path"))
+        flatten = {"areas": FL.areas, "booths": FL.booths, "candidates": FL.candidates, "parties": FL.parties}
+        return flatten[table](self.accepted.join(chosen, "path", "left_semi"))
 
     @cached_property
     def dim_areas(self) -> DataFrame:
-        return D.current_rows(self.areas, self.chosen("areas"))
+        return self.dimension("areas")
 
     @cached_property
     def dim_booths(self) -> DataFrame:
-        return D.current_rows(self.booths, self.chosen("booths"))
+        return self.dimension("booths")
 
     @cached_property
     def dim_candidates(self) -> DataFrame:
-        return D.current_rows(self.candidates, self.chosen("candidates"))
-
-    @cached_property
-    def dim_parties(self) -> DataFrame:
-        return D.current_rows(self.parties, self.chosen("parties"))
+        return self.dimension("candidates")
 
     @cached_property
     def vote_types(self) -> DataFrame:
@@ -153,24 +137,36 @@ class FeedRun:
     @cached_property
     def results(self) -> DataFrame:
         """Stored results merged with every accepted snapshot's votes."""
-        return M.merge_results(self.inputs.stored_results, self.writes, self.numbered, self.now)
+        return M.merge_results(self.inputs.stored_results, self.writes, self.now)
 
     def results_as_of(self, election: str, sync: int) -> DataFrame:
         """Merged results of one election right after its sync `sync` of this run."""
-        upto = self.numbered.where((F.col("election") == election) & (F.col("sync") <= sync))
-        writes = (self.writes.where(F.col("election") == election)
-                  .join(upto.select("path"), "path", "left_semi"))
-        stored = self.inputs.stored_results.where(F.col("election") == election)
-        return M.merge_results(stored, writes, self.numbered, self.now)
+        one = F.col("election") == election
+        writes = FL.all_votes(self.accepted.where(one & (F.col("sync") <= sync)), carry=("sync",))
+        return M.merge_results(self.inputs.stored_results.where(one), writes, self.now)
 
     @cached_property
     def revisions(self) -> DataFrame:
-        return M.count_revisions(self.inputs.stored_results, self.writes, self.numbered)
+        return M.count_revisions(self.inputs.stored_results, self.writes)
 
     @cached_property
     def detail(self) -> DataFrame:
-        return L.results_detail(self.results, self.dim_areas, self.dim_booths,
-                                self.dim_candidates, self.vote_types)
+        return self.labelled(self.results)
+
+    def labelled(self, results: DataFrame) -> DataFrame:
+        """`results` with the labels of this run's dimensions."""
+        return L.results_detail(results, self.dim_areas, self.dim_booths, self.dim_candidates, self.vote_types)
+
+    @cached_property
+    def snapshot_indexes(self) -> DataFrame:
+        """(election, sync, idx): accepted snapshots counted from 1 in sync order, per election."""
+        return H.snapshot_indexes(self.accepted)
+
+    def count_changes(self, writes: DataFrame | None = None) -> DataFrame:
+        """Every change of a labelled count over the run's snapshots (see history.count_changes)."""
+        return H.count_changes(
+            self.inputs.stored_results, self.writes if writes is None else writes, self.snapshot_indexes,
+            lambda rows: L.labelled(rows, self.dim_areas, self.dim_booths, self.dim_candidates, self.vote_types))
 
     @cached_property
     def hidden(self) -> DataFrame:

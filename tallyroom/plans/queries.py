@@ -8,24 +8,37 @@ live in tallyroom.plans.loads and tallyroom.streaming.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroom.operators import constraints as C
 from tallyroom.operators import flatten as FL
 from tallyroom.operators import labels as L
 from tallyroom.operators import ledger as LG
 from tallyroom.operators import listing as LS
 from tallyroom.operators import summaries as SM
+from tallyroom.operators.history import summary_history
+from tallyroom.operators.reconciliation import reconcile
+from tallyroom.operators.sizing import broadcast_if_small
+from tallyroom.operators.swings import booth_swings, changes_of_lead
 from tallyroom.plans.feed import FeedRun
 from tallyroom.sources import archives as A
+from tallyroom.sources.documents import parse_documents, with_area_word
 from tallyroom.sources.listing import parse_listing
-from tallyroom.sources.tables import FeedInputs, read_feed_inputs, read_listing_inputs
+from tallyroom.sources.tables import (FeedInputs, read_feed_inputs, read_listing_inputs, read_recheck_archives,
+                                      read_saved_documents)
 
 
 def feed_run(spark: SparkSession, folder: str, shared: bool = False) -> FeedRun:
     return FeedRun(spark, read_feed_inputs(spark, folder), shared=shared)
 
 
+def accepted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_run(spark, folder).documents.where(F.col("accepted"))
+
+
 # -- validation and documents ---------------------------------------------------
 
 def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,57 +53,58 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded feed document of every accepted snapshot with its sync number."""
-    run = feed_run(spark, folder)
-    docs = run.documents.where(F.col("accepted")).select("path", "election", "xml")
-    return (docs.join(run.numbered.select("path", "sync"), "path")
+    inputs = read_feed_inputs(spark, folder)
+    numbered = LG.number_archives(inputs.feed_archives, inputs.sync_ledger).select("path", "sync")
+    documents = parse_documents(with_area_word(inputs.feed_archives, inputs.elections), xml=True)
+    return (documents.where(F.col("accepted")).select("path", "election", "xml").join(broadcast_if_small(numbered), "path")
             .select("path", "election", "sync", "xml"))
 
 
 def feed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Feed generation time of every accepted snapshot, as written and as wall clock."""
-    return feed_run(spark, folder).accepted.select("path", "election", "updated_text", "updated")
+    return accepted_documents(spark, folder).select("path", "election", "updated_text", "updated")
 
 
 # -- flattening -----------------------------------------------------------------
 
 def booths(spark: SparkSession, folder: str) -> DataFrame:
     """Booth (polling place) elements of accepted snapshots, one row each."""
-    return feed_run(spark, folder).booths
+    return FL.booths(accepted_documents(spark, folder))
 
 
 def candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate elements of every area of accepted snapshots, one row each."""
-    return feed_run(spark, folder).candidates
+    return FL.candidates(accepted_documents(spark, folder))
 
 
 def districts(spark: SparkSession, folder: str) -> DataFrame:
     """District elements of accepted snapshots of district elections."""
-    return FL.areas_named(feed_run(spark, folder).accepted, "district")
+    return FL.areas_named(accepted_documents(spark, folder), "district")
 
 
 def wards(spark: SparkSession, folder: str) -> DataFrame:
     """Ward elements of accepted snapshots of ward elections."""
-    return FL.areas_named(feed_run(spark, folder).accepted, "ward")
+    return FL.areas_named(accepted_documents(spark, folder), "ward")
 
 
 def parties(spark: SparkSession, folder: str) -> DataFrame:
     """Party list elements of accepted snapshots, one row each."""
-    return feed_run(spark, folder).parties
+    return FL.parties(accepted_documents(spark, folder))
 
 
 def primary_votes(spark: SparkSession, folder: str) -> DataFrame:
     """First-preference count of every booth candidate of accepted snapshots."""
-    return FL.primary_votes(feed_run(spark, folder).accepted)
+    return FL.primary_votes(accepted_documents(spark, folder))
 
 
 def tcp_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Two-candidate-preferred count of every booth candidate, null where absent."""
-    return FL.tcp_votes(feed_run(spark, folder).accepted)
+    return FL.tcp_votes(accepted_documents(spark, folder))
 
 
 def all_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Primary and TCP counts of every booth candidate, as a results load writes them."""
-    return FL.all_votes(feed_run(spark, folder).accepted)
+    return FL.all_votes(accepted_documents(spark, folder))
 
 
 # -- ledger ---------------------------------------------------------------------
@@ -145,14 +159,14 @@ def results_as_of_sync(spark: SparkSession, folder: str, election: str | None =
 
 def count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every write that changes a stored count, including decreases and withdrawals."""
-    return feed_run(spark, folder).revisions
+    return feed_run(spark, folder, shared=True).revisions
 
 
 # -- dimensions -----------------------------------------------------------------
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Key, uniqueness and length violations in each accepted snapshot's dimension rows."""
-    return feed_run(spark, folder, shared=True).violations
+    return C.constraint_violations(accepted_documents(spark, folder))
 
 
 def declared_seats(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,12 +239,54 @@ def newest_unseen(spark: SparkSession, folder: str) -> DataFrame:
 
 def booth_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     """The booth summary after each accepted snapshot's sync, per election."""
-    from tallyroom.operators.history import summary_history
+    run = feed_run(spark, folder, shared=True)
+    return summary_history(run.count_changes(), run.snapshot_indexes)
+
+
+def with_recheck(spark: SparkSession, folder: str) -> FeedRun:
+    """One run over the archives of the count and of its recheck together."""
+    inputs = read_feed_inputs(spark, folder)
+    archives = inputs.feed_archives.unionByName(read_recheck_archives(spark, folder))
+    return FeedRun(spark, replace(inputs, feed_archives=archives), shared=True)
+
+
+def booth_swing(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of two-candidate-preferred shares at every booth from one snapshot to the next."""
+    run = with_recheck(spark, folder)
+    return booth_swings(run.count_changes(run.writes.where("vote_type = 2")), run.snapshot_indexes)
 
+
+def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot after which another candidate leads an area on two-candidate-preferred votes."""
+    run = with_recheck(spark, folder)
+    leads = changes_of_lead(run.count_changes(run.writes.where("vote_type = 2")), run.snapshot_indexes)
+    return (leads.join(broadcast_if_small(run.accepted.select("election", "sync", "updated")), ["election", "sync"])
+            .select("election", "sync", "updated", "area_id", "area", "ballot_position", "leader", "party", "margin",
+                    "previous_position", "previous_leader"))
+
+
+def xml_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area in landed archives and in documents kept unpacked, with what each holds."""
+    landed = feed_run(spark, folder).documents
+    saved = parse_documents(read_saved_documents(spark, folder), member=None)
+    return FL.area_contents(landed).unionByName(FL.area_contents(saved))
+
+
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged results that each election's newest document gives otherwise or no longer lists."""
     run = feed_run(spark, folder, shared=True)
-    return summary_history(run.inputs.stored_results, run.writes,
-                           run.accepted.select("election", "path"), run.numbered,
-                           run.dim_areas, run.dim_booths, run.dim_candidates, run.vote_types)
+    return reconcile(run.results, run.accepted)
+
+
+def seat_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Who leads each area on two-candidate-preferred votes, by how much, and who is declared."""
+    run = feed_run(spark, folder, shared=True)
+    return SM.seat_board(run.dim_areas, run.detail)
+
+
+def preference_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How other candidates' preferences split between the final two of each area."""
+    return SM.preference_flows(feed_run(spark, folder, shared=True).detail)
 
 
 def area_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +298,7 @@ def area_progress(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected archives per election and reason, with their first and last arrival."""
     run = feed_run(spark, folder)
-    rejected = (run.snapshots.where(~F.col("accepted"))
+    rejected = (run.documents.where(~F.col("accepted"))
                 .select("election", "reason", "modification_time"))
     return (rejected.groupBy("election", "reason")
             .agg(F.count(F.lit(1)).cast("bigint").alias("archives"),

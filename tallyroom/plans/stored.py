@@ -8,28 +8,28 @@ in `folder` and returns the stored rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroom.operators import flatten as FL
+from tallyroom.operators.dimensions import vote_types
+from tallyroom.operators.labels import labelled
 from tallyroom.operators import ledger as LG
 from tallyroom.plans import loads as LD
-from tallyroom.plans.feed import FeedRun, utc_now
+from tallyroom.plans.feed import FeedRun
 from tallyroom.plans.queries import busiest_election_midpoint
-from tallyroom.sinks.store import Warehouse, new_run_id, shared_folder
-from tallyroom.sources.documents import parse_snapshots, with_area_word
-from tallyroom.sources.archives import feed_members
+from tallyroom.sinks.store import Warehouse, new_run_id
+from tallyroom.sinks.views import booth_summary_view, detail_view
+from tallyroom.sources.documents import parse_documents, with_area_word
 from tallyroom.sources.tables import FeedInputs, read_feed_inputs
+from tallyroom.staging import shared_folder, staged
 
 SETUP_TABLES = ("areas", "booths", "candidates", "parties", "vote_types", "results", "ledger")
 
 
-def seeded_warehouse(spark: SparkSession, inputs: FeedInputs, name: str,
-                     now: dt.datetime | None = None) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, inputs: FeedInputs, name: str) -> Warehouse:
     wh = Warehouse(spark, shared_folder(spark, name))
-    LD.seed_warehouse(wh, inputs.stored_results, inputs.sync_ledger, now)
+    LD.seed_warehouse(wh, inputs.stored_results, inputs.sync_ledger)
     return wh
 
 
@@ -50,7 +50,7 @@ def results_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "results")
     LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "results")
-    return LD.current_table(wh, "results")
+    return wh.current("results")
 
 
 def run_mode(spark: SparkSession, folder: str, mode: str = "results") -> DataFrame:
@@ -64,37 +64,65 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create results, ledger and vote-type tables where absent; created flag and row counts."""
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "ensure")
-    named = _named(inputs)
-    tables = ("results", "ledger", "vote_types")
-    now = utc_now()
-    run_id = new_run_id()
-    wh.append_commits(LD.ensure_tables(wh, named, run_id, now, tables))
-    created = (wh.commits().where(F.col("run_id") == run_id)
-               .select("election", "table_name", F.lit(True).alias("created")))
-    return (LD.table_rows(wh, named, tables)
-            .join(created, ["election", "table_name"], "left")
+    named, run_id = _named(inputs), new_run_id()
+    created = LD.ensure_tables(wh, LD.names(named), run_id)
+    wh.commit(run_id, created)
+    flags = spark.createDataFrame([(e, table, True) for table, elections in created.items() for e in elections],
+                                  "election string, table_name string, created boolean")
+    return (LD.table_rows(wh, named, tuple(created))
+            .join(flags, ["election", "table_name"], "left")
             .select("election", "table_name", F.coalesce("created", F.lit(False)).alias("created"),
                     "rows"))
 
 
+def _view_figures(wh: Warehouse, named: DataFrame) -> DataFrame:
+    """Per election: rows of both of its views, and the votes that the second one shows."""
+    shown = F.coalesce(F.sum("votes"), F.lit(0)).cast("bigint")
+    detail = detail_view(wh).groupBy("election").agg(F.count(F.lit(1)).alias("detail_rows"))
+    booths = booth_summary_view(wh).groupBy("election").agg(
+        F.count(F.lit(1)).alias("booth_rows"), F.sum("fp_votes").alias("fp_votes"), F.sum("tcp_votes").alias("tcp_votes"))
+    figures = named.join(detail, "election", "left").join(booths, "election", "left")
+    return figures.select("election", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                        for c in ("detail_rows", "booth_rows", "fp_votes", "tcp_votes")])
+
+
 def published_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Setup then results run; registers both views per election and returns their row counts."""
+    """Setup then results run; the row counts of the views that the setup run defined."""
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "views")
-    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
-    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "results")
-    return LD.publish_views(spark, wh, _named(inputs))
+    for mode in ("setup", "results"):
+        LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, mode)
+    views = F.array(*[F.struct(F.concat(F.lit("vw_"), "election", F.lit(suffix)).alias("view_name"), F.col(rows).alias("rows"))
+                      for suffix, rows in (("_results", "detail_rows"), ("_results_booth", "booth_rows"))])
+    return _view_figures(wh, _named(inputs)).select("election", F.inline(views))
+
+
+def count_night(spark: SparkSession, folder: str) -> DataFrame:
+    """A setup run, then a results run: what each election's views show after either of them.
+
+    Only the setup run defines views; after the results run they are read again as they are.
+    """
+    inputs = read_feed_inputs(spark, folder)
+    wh = seeded_warehouse(spark, inputs, "night")
+    named = staged(_named(inputs), "elections")
+    phases = []
+    for mode in ("setup", "results"):
+        LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, mode)
+        ledger = wh.ledger().groupBy("election").agg(F.count(F.lit(1)).alias("ledger_rows"))
+        figures = _view_figures(wh, named).join(ledger, "election", "left").withColumn("phase", F.lit(mode))
+        # Kept now, as the views will show other votes after the next run.
+        phases.append(staged(figures.select("election", "phase", "detail_rows", "booth_rows", "fp_votes", "tcp_votes",
+                                            F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows")), "figures"))
+    return phases[0].unionByName(phases[1])
 
 
 def replace_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Stored booths table per election after rebuilding it from each newest clean snapshot."""
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "dimension")
-    now = utc_now()
     run_id = new_run_id()
-    run = FeedRun(spark, inputs, now=now, shared=True)
-    wh.append_commits(LD.replace_dimensions(wh, run, run_id, now, ("booths",)))
-    return LD.current_table(wh, "booths")
+    wh.commit(run_id, LD.replace_dimensions(wh, FeedRun(spark, inputs, shared=True), run_id, ("booths",)))
+    return wh.current("booths")
 
 
 def snapshot_replay(spark: SparkSession, folder: str, election: str | None = None,
@@ -120,7 +148,7 @@ def snapshot_replay(spark: SparkSession, folder: str, election: str | None = Non
                                      "area_id int, booth_id int, candidate_id int, vote_type int, "
                                      "votes int")
     archive = inputs.feed_archives.where(F.col("path") == found.path)
-    snapshots = parse_snapshots(with_area_word(feed_members(archive), inputs.elections))
+    snapshots = parse_documents(with_area_word(archive, inputs.elections))
     votes = FL.all_votes(snapshots.where(F.col("accepted")))
     return (votes.join(target.select("path", "sync"), "path")
             .select("path", "election", "sync", "position", "area_id", "booth_id",
@@ -149,7 +177,7 @@ def jdbc_publish(spark: SparkSession, folder: str, url: str | None = None,
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     words = (_named(inputs).join(inputs.elections.select("election", "area_word"), "election", "left")
              .select("election", F.coalesce("area_word", F.lit("district")).alias("area_word")))
-    tables = {name: LD.current_table(wh, name) for name in ("results", "booths", "candidates",
+    tables = {name: wh.current(name) for name in ("results", "booths", "candidates",
                                                           "parties", "areas")}
     elections = words.collect()
 
@@ -178,19 +206,22 @@ def stream_results(spark: SparkSession, folder: str) -> DataFrame:
     query = RS.start_results_stream(spark, RS.archive_table_stream(spark, folder),
                                     inputs.elections, wh, wh.root + "/_stream_checkpoint")
     query.awaitTermination()
-    return LD.current_table(wh, "results")
+    return wh.current("results")
 
 
 def stream_booth_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Setup run, then results streamed in with the booth summary refreshed after each batch."""
-    from tallyroom.streaming import results_stream as RS
+    """Setup run, then archives streamed in, each batch refreshing the booths it touches."""
+    from tallyroom.streaming import live_summary as LS
+    from tallyroom.streaming.results_stream import archive_table_stream
 
     inputs = read_feed_inputs(spark, folder)
-    wh = seeded_warehouse(spark, inputs, "stream-summary")
+    wh = seeded_warehouse(spark, inputs, "live")
     LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
-    query = RS.start_results_stream(spark, RS.archive_table_stream(spark, folder),
-                                    inputs.elections, wh, wh.root + "/_stream_checkpoint",
-                                    after_batch=RS.publish_booth_summary)
+
+    def label(results: DataFrame) -> DataFrame:
+        return labelled(results, *[wh.current(table) for table in ("areas", "booths", "candidates")], vote_types(spark))
+
+    query = LS.start_live_summary(spark, archive_table_stream(spark, folder), inputs.elections, inputs.stored_results,
+                                  label, wh.root + "/live")
     query.awaitTermination()
-    schema = LD.booth_summary_view(wh).schema
-    return wh.current("booth_summary", schema).select(*schema.fieldNames())
+    return LS.live_summary(spark, wh.root + "/live")

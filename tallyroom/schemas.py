@@ -12,6 +12,12 @@ FEED_ARCHIVES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+SAVED_DOCUMENTS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("area_word", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 ELECTIONS = T.StructType([
     T.StructField("election", T.StringType()),
     T.StructField("area_word", T.StringType()),
@@ -51,51 +57,57 @@ HELD_FILES = T.StructType([
 ])
 
 
-def _s(name: str) -> T.StructField:
-    return T.StructField(name, T.StringType())
-
+_INT, _LONG, _TEXT = T.IntegerType(), T.LongType(), T.StringType()
 
-def _arr(name: str, element: T.DataType) -> T.StructField:
-    return T.StructField(name, T.ArrayType(element))
 
+def _rows(name: str, /, **fields: T.DataType) -> T.StructField:
+    return T.StructField(name, T.ArrayType(T.StructType([T.StructField(f, t) for f, t in fields.items()])))
 
-def _container(container: str, child: str, element: T.StructType) -> T.StructField:
-    """A repeatable container element holding repeatable child elements."""
-    return _arr(container, T.StructType([_arr(child, element)]))
 
-
-# Leaves are strings so that absent (null), empty ('') and malformed values
-# stay apart; vote leaves are arrays because the first of repeated children
-# counts. Every container level is an array so a repeated container loses
-# nothing.
-BOOTH_CANDIDATE = T.StructType([
-    _s("_ballotOrderNumber"),
-    _arr("primaryVotes", T.StringType()),
-    _arr("n2cpVotes", T.StringType()),
+# What a feed document holds: one array per kind of element, in document order. The last five
+# fields of an area count what it holds. `counted` stays text, which only Spark rounds.
+PARSED_DOCUMENT = T.StructType([
+    T.StructField("reason", _TEXT),
+    T.StructField("updated_text", _TEXT),
+    _rows("areas", area_id=_INT, area=_TEXT, enrolment=_INT, counted=_TEXT, declared_party=_TEXT, declared_name=_TEXT,
+          candidates=_LONG, booths=_LONG, booth_candidates=_LONG, fp_votes=_LONG, tcp_votes=_LONG),
+    _rows("booths", area_id=_INT, booth_id=_INT, name=_TEXT, type=_TEXT),
+    _rows("candidates", area_id=_INT, ballot_position=_INT, ballot_name=_TEXT, party=_TEXT, gender=_TEXT, sitting=_TEXT),
+    _rows("parties", code=_TEXT, name=_TEXT),
+    _rows("counts", area_id=_INT, booth_id=_INT, candidate_id=_INT, primary_votes=_INT, tcp_votes=_INT),
 ])
 
-BOOTH = T.StructType([
-    _s("_id"), _s("_name"), _s("_typeCode"),
-    _container("boothCandidates", "boothCandidate", BOOTH_CANDIDATE),
-])
 
-CANDIDATE = T.StructType([
-    _s("_ballotOrderNumber"), _s("_ballotName"), _s("_party"), _s("_gender"), _s("_sitting"),
-])
+def _stored(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in {"election": _TEXT, **fields}.items()])
 
-AREA = T.StructType([
-    _s("_number"), _s("_name"), _s("_enrolment"), _s("_percentRollCounted"),
-    _s("_declaredPartyCode"), _s("_declaredBallotName"),
-    _container("candidates", "candidate", CANDIDATE),
-    _container("booths", "booth", BOOTH),
-])
 
-PARTY = T.StructType([_s("_code"), _s("_name")])
+_COORDINATE = T.DecimalType(15, 8)
 
+# The tables a load keeps, each with a row set per election. Columns that no feed fills are for
+# data from elsewhere and stay null.
+STORED_TABLES = {
+    "areas": _stored(area_id=_INT, area=_TEXT, enrolment=_INT, counted=T.DecimalType(5, 2), declared_party=_TEXT,
+                     declared_name=_TEXT),
+    "booths": _stored(**{"area_id": _INT, "booth_id": _INT, "name": _TEXT, "type": _TEXT, "in": _TEXT, "formal": _INT,
+                         "informal": _INT, "total": _INT, "exhaust": _INT, "orig_name": _TEXT, "description": _TEXT,
+                         "address": _TEXT, "suburb": _TEXT, "latitude": _COORDINATE, "longitude": _COORDINATE}),
+    "candidates": _stored(area_id=_INT, ballot_position=_INT, ballot_name=_TEXT, surname=_TEXT, givennames=_TEXT,
+                          party=_TEXT, gender=_TEXT, sitting=_TEXT),
+    "parties": _stored(code=_TEXT, name=_TEXT),
+    "vote_types": _stored(vote_type=_INT, type=_TEXT, description=_TEXT),
+    "results": RESULTS,
+}
 
-def feed_fragment_schema(area_words: tuple[str, ...]) -> T.StructType:
-    """Schema of the synthetic root that holds the cut-out feed elements."""
-    fields = [_arr("generationDateTime", T.StringType()),
-              _container("parties", "party", PARTY)]
-    fields += [_container(word + "s", word, AREA) for word in area_words]
-    return T.StructType(fields)
+LEDGER = T.StructType([
+    T.StructField("election", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("sync", T.LongType()),
+    T.StructField("updated", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])

@@ -11,52 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tallyroom.config import FEED_MEMBER
-
-ARCHIVE_OK = "ok"
-BAD_ARCHIVE = "bad_archive"
-NO_MEMBER = "no_member"
-
-
-def _member_reader(member_name: str, chunk_bytes: int):
-    """Batch function: read one named top-level member from every archive.
-
-    Output is yielded in chunks of about chunk_bytes of member data, so a
-    batch of well-compressed archives does not become one huge batch.
-    """
-
-    def read(batches):
-        import io
-        import lzma
-        import zipfile
-        import zlib
-
-        for pdf in batches:
-            statuses, payloads, start, size = [], [], 0, 0
-            for i, blob in enumerate(pdf["content"]):
-                status, payload = "bad_archive", None
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(blob))
-                    info = next((x for x in archive.infolist() if x.filename == member_name), None)
-                    if info is None:
-                        status = "no_member"
-                    else:
-                        payload = archive.read(info)
-                        status = "ok"
-                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError,
-                        NotImplementedError, RuntimeError, ValueError, TypeError):
-                    status, payload = "bad_archive", None
-                statuses.append(status)
-                payloads.append(payload)
-                size += len(payload or b"")
-                if size >= chunk_bytes or i == len(pdf) - 1:
-                    out = pdf.iloc[start:i + 1].drop(columns=["content"]).reset_index(drop=True)
-                    out["archive_status"] = statuses
-                    out["member_bytes"] = payloads
-                    yield out
-                    statuses, payloads, start, size = [], [], i + 1, 0
-
-    return read
+def read_member(blob: bytes, name: str) -> tuple[str | None, bytes | None]:
+    """The bytes of an archive's member, or why there are none: 'bad_archive' or 'no_member'."""
+    import io
+    import lzma
+    import zipfile
+    import zlib
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(blob))
+        info = next((x for x in archive.infolist() if x.filename == name), None)
+        return ("no_member", None) if info is None else (None, archive.read(info))
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError,
+            NotImplementedError, RuntimeError, ValueError, TypeError):
+        return "bad_archive", None
 
 
 def _member_lister(chunk_bytes: int):
@@ -119,7 +87,7 @@ def spread(df: DataFrame) -> DataFrame:
     work is not done by one task.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if not df.isStreaming and df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
 
@@ -131,20 +99,3 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     """
     return spread(archives.select("path", "content")).mapInPandas(
         _member_lister(CHUNK_BYTES), MEMBER_SCHEMA)
-
-
-def feed_members(archives: DataFrame, member: str = FEED_MEMBER) -> DataFrame:
-    """Every archive row with archive_status and the feed member's bytes.
-
-    archive_status is 'ok', 'bad_archive' (not a readable ZIP, or the member
-    fails to decompress) or 'no_member'. The content and length columns are
-    dropped. Input batches are bounded by spark.sql.execution.arrow.
-    maxBytesPerBatch; output batches by CHUNK_BYTES of decompressed data.
-    """
-    keep = [f for f in archives.schema.fields if f.name not in ("content", "length")]
-    schema = T.StructType(keep + [
-        T.StructField("archive_status", T.StringType()),
-        T.StructField("member_bytes", T.BinaryType()),
-    ])
-    cols = [f.name for f in keep] + ["content"]
-    return spread(archives.select(*cols)).mapInPandas(_member_reader(member, CHUNK_BYTES), schema)

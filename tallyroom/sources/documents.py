@@ -1,122 +1,115 @@
-"""Feed documents: decode, check and parse the XML of every snapshot archive.
+"""Feed documents: unzip, check and parse the XML of every snapshot archive.
 
-One row per archive comes out, carrying the validation verdict and the
-parsed areas and parties, so every later step reads one parse. All checks
-are per document and need no shuffle.
+One row per archive comes out, carrying the validation verdict and what the document holds, so
+every later step reads one parse. It all happens in the task that reads the archive; only what
+was parsed goes on to Spark, not the XML.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.cloudpickle import register_pickle_by_value
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyroom.config import AREA_WORDS, DEFAULT_AREA_WORD
-from tallyroom.functions import values as V
-from tallyroom.functions import xml as X
+from tallyroom.config import DEFAULT_AREA_WORD, FEED_MEMBER
+from tallyroom.functions.values import feed_wall_clock
 from tallyroom.operators.sizing import broadcast_if_small
-from tallyroom.schemas import feed_fragment_schema
-from tallyroom.sources.archives import ARCHIVE_OK
-
-
-def kids(containers: Column, child: str) -> Column:
-    """Children of repeatable container elements in document order (null when none)."""
-    return F.flatten(F.filter(F.transform(containers, lambda c: c[child]),
-                              lambda a: a.isNotNull()))
-
-
-def _any(arr: Column, pred) -> Column:
-    return F.coalesce(F.exists(arr, pred), F.lit(False))
-
-
-def _bad_booth_candidate(bc: Column) -> Column:
-    first_primary = F.get(bc["primaryVotes"], 0)
-    first_tcp = F.get(bc["n2cpVotes"], 0)
-    return (~V.is_int(bc["_ballotOrderNumber"])
-            | F.coalesce(F.size(bc["primaryVotes"]) < 1, F.lit(True))
-            | ~V.is_int(first_primary)
-            | (F.coalesce(F.size(bc["n2cpVotes"]), F.lit(0)) > 0) & ~V.is_int(first_tcp))
+from tallyroom.schemas import PARSED_DOCUMENT
+from tallyroom.sources import archives as A
+from tallyroom.sources import feed_xml
 
+# Executors get these modules' functions by value, so they needn't have this package.
+for module in (A, feed_xml, sys.modules[__name__]):
+    register_pickle_by_value(module)
 
-def _bad_area(a: Column) -> Column:
-    return (~V.is_int(a["_number"]) | ~V.is_int(a["_enrolment"])
-            | a["_percentRollCounted"].isNotNull() & ~V.is_decimal(a["_percentRollCounted"])
-            | _any(kids(a["candidates"], "candidate"),
-                   lambda c: ~V.is_int(c["_ballotOrderNumber"]))
-            | _any(kids(a["booths"], "booth"),
-                   lambda b: ~V.is_int(b["_id"])
-                   | _any(kids(b["boothCandidates"], "boothCandidate"), _bad_booth_candidate)))
+# An output batch ends once this many bytes of XML have gone into it.
+BATCH_BYTES = 32 * 1024 * 1024
 
 
-def with_area_word(members: DataFrame, elections: DataFrame) -> DataFrame:
+def with_area_word(archives: DataFrame, elections: DataFrame) -> DataFrame:
     """Attach each archive's area word; elections without a row use the default."""
     # The archive rows carry their documents, so the lookup is broadcast
     # (size checked) rather than shuffled against them.
     words = broadcast_if_small(elections.select("election", F.col("area_word").alias("_word")))
-    return (members.join(words, "election", "left")
+    return (archives.join(words, "election", "left")
             .withColumn("area_word", F.coalesce("_word", F.lit(DEFAULT_AREA_WORD)))
             .drop("_word"))
 
 
-def _pick_by_word(word: Column, by_word: dict[str, Column]) -> Column:
-    out = None
-    for w, expr in by_word.items():
-        out = F.when(word == w, expr) if out is None else out.when(word == w, expr)
-    return out
-
-
-def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns computed exactly once per row.
-
-    Catalyst may inline a projected expression into every expression that
-    reads it, and into filters pushed below the projection, so an expensive
-    expression (an XML parse) can run many times per row. Producing the values
-    through a one-row generator (inline of a one-element array) gives
-    attributes that later expressions and filters read instead.
-    """
-    packed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
-    keep = [c for c in df.columns if c not in columns]
-    return df.select(*keep, packed)
-
-
-def parse_snapshots(members: DataFrame) -> DataFrame:
-    """Decode, check and parse every archive's feed member.
-
-    Input: rows of feed_members() with area_word. Output adds xml (the
-    decoded text), updated_text, updated, areas (array of area structs),
-    parties (array of party structs), reason (first failing check or null)
-    and accepted. Each document is parsed once, in the task that unzipped it.
+def _lists(rows_of_each: list[list], kind: pa.ListType) -> pa.Array:
+    """A list of rows per document as an Arrow array of structs."""
+    offsets = [0]
+    for rows in rows_of_each:
+        offsets.append(offsets[-1] + len(rows))
+    fields = kind.value_type.fields
+    columns = list(zip(*(row for rows in rows_of_each for row in rows))) or [[]] * len(fields)
+    values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=kind)
+
+
+def _reader(schema: pa.Schema, member: str | None, batch_bytes: int):
+    """Batch function: parse the document of every row (see parse_documents)."""
+    kinds = ("areas", "booths", "candidates", "parties", "counts")
+    with_xml, with_rejected = "xml" in schema.names, "rejected_content" in schema.names
+
+    def parsed(blob: bytes, word: str) -> dict:
+        reason, data = (None, blob) if member is None else A.read_member(blob, member)
+        document = None if data is None else feed_xml.FeedDocument(data, word)
+        out = {"size": len(data or b""), "reason": document.reason if document else reason,
+               "updated_text": document and document.updated_text}
+        accepted = out["reason"] is None
+        out.update((kind, getattr(document, kind) if accepted else []) for kind in kinds)
+        out["xml"] = data if with_xml and accepted else None
+        out["rejected_content"] = blob if with_rejected and not accepted else None
+        return out
+
+    def batch(rows: pa.RecordBatch, documents: list[dict]) -> pa.RecordBatch:
+        columns = []
+        for field in schema:
+            if field.name in kinds:
+                columns.append(_lists([d[field.name] for d in documents], field.type))
+            elif field.name in documents[0]:
+                columns.append(pa.array([d[field.name] for d in documents], field.type))
+            else:
+                columns.append(rows.column(field.name).cast(field.type))
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            documents, size, start = [], 0, 0
+            for i, (blob, word) in enumerate(zip(rows.column("content"), rows.column("area_word")), 1):
+                documents.append(parsed(blob.as_py(), word.as_py()))
+                size += documents[-1]["size"]
+                if size >= batch_bytes or i == rows.num_rows:
+                    yield batch(rows.slice(start, i - start), documents)
+                    documents, size, start = [], 0, i
+
+    return read
+
+
+def parse_documents(archives: DataFrame, member: str | None = FEED_MEMBER, xml: bool = False,
+                    rejected_content: bool = False) -> DataFrame:
+    """Check and parse every archive's feed document.
+
+    `archives` has content (a ZIP file, or with member=None the document itself) and area_word;
+    its other columns but `length` are kept. Output adds updated_text, updated, areas, booths,
+    candidates, parties and counts (see `PARSED_DOCUMENT`; empty unless the document is
+    accepted), reason (the first failing check, or null: 'bad_archive', 'no_member', 'bad_xml',
+    'no_timestamp', 'bad_value') and accepted; on request also xml, an accepted document's text,
+    and rejected_content, the bytes of a row whose document is rejected.
     """
-    schema = feed_fragment_schema(AREA_WORDS).add("_corrupt_record", "string")
-    word = F.col("area_word")
-    xml = F.when(F.col("archive_status") == ARCHIVE_OK, F.col("member_bytes").cast("string"))
-    df = members.withColumn("xml", xml).drop("member_bytes")
-    df = evaluate_once(df, _doc=X.strip_bom(F.col("xml")))
-    doc = F.col("_doc")
-    utf8_ok = F.coalesce(F.is_valid_utf8(F.col("xml")), F.lit(False))
-    df = evaluate_once(df, _body=X.only_markup(doc))
-    body = F.col("_body")
-    area_containers = _pick_by_word(word, {w: F.array_join(X.elements(body, w + "s"), "")
-                                           for w in AREA_WORDS})
-    fragments = [X.first_element(body, "generationDateTime"),
-                 F.array_join(X.elements(body, "parties"), ""),
-                 F.coalesce(area_containers, F.lit(""))]
-    df = evaluate_once(
-        df,
-        _well_formed=utf8_ok & F.coalesce(X.has_one_root(body), F.lit(False)),
-        _parsed=X.parse_fragments(fragments, schema))
-
-    parsed = F.col("_parsed")
-    areas = _pick_by_word(word, {w: kids(parsed[w + "s"], w) for w in AREA_WORDS})
-    df = (df.withColumn("updated_text", F.get(parsed["generationDateTime"], 0))
-          .withColumn("updated", V.feed_wall_clock(F.col("updated_text")))
-          .withColumn("areas", F.when(F.col("_well_formed"), areas))
-          .withColumn("parties", F.when(F.col("_well_formed"), kids(parsed["parties"], "party")))
-          .withColumn("_fragments_ok", parsed["_corrupt_record"].isNull()))
-
-    reason = (F.when(F.col("archive_status") != ARCHIVE_OK, F.col("archive_status"))
-              .when(~F.col("_well_formed") | ~F.col("_fragments_ok"), F.lit("bad_xml"))
-              .when(F.coalesce(F.col("updated_text"), F.lit("")) == "", F.lit("no_timestamp"))
-              .when(_any(F.col("areas"), _bad_area), F.lit("bad_value")))
-    df = evaluate_once(df, reason=reason)
-    return (df.withColumn("accepted", F.col("reason").isNull())
-            .drop("_doc", "_body", "_parsed", "_well_formed", "_fragments_ok"))
+    kept = [f for f in archives.schema.fields if f.name not in ("content", "length")]
+    asked = [name for name, wanted in (("xml", xml), ("rejected_content", rejected_content)) if wanted]
+    schema = T.StructType(kept + [T.StructField(name, T.BinaryType()) for name in asked] + PARSED_DOCUMENT.fields)
+    parsed = A.spread(archives.select(*[f.name for f in kept], "content")).mapInArrow(
+        _reader(to_arrow_schema(schema), member, BATCH_BYTES), schema)
+    if xml:
+        parsed = parsed.withColumn("xml", F.col("xml").cast("string"))
+    return (parsed.withColumn("updated", feed_wall_clock(F.col("updated_text")))
+            .withColumn("accepted", F.col("reason").isNull()))

@@ -46,3 +46,13 @@ def read_listing_inputs(spark: SparkSession, folder: str) -> ListingInputs:
         feed_listing=_table(spark, folder, "feed_listing", S.FEED_LISTING),
         held_files=_table(spark, folder, "held_files", S.HELD_FILES),
     )
+
+
+def read_recheck_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives that landed while the counts were checked again, with the columns of feed_archives."""
+    return _table(spark, folder, "recheck_archives", S.FEED_ARCHIVES)
+
+
+def read_saved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed documents kept without an archive around them: path, area_word and content."""
+    return _table(spark, folder, "saved_documents", S.SAVED_DOCUMENTS)

@@ -73,14 +73,18 @@ def read_member(blob: bytes):
 
 
 def areas_of(root, word):
-    return [g for el in root.iter() if local(el.tag) == word + "s" for g in children(el, word)]
+    found = {id(g) for el in root.iter() if local(el.tag) == word + "s" for g in children(el, word)}
+    return [el for el in root.iter() if id(el) in found]
 
 
 def parse(blob: bytes, word: str):
     """(reason, document) for one archive; document is None unless accepted."""
     status, data = read_member(blob)
-    if status != "ok":
-        return status, None
+    return (status, None) if status != "ok" else parse_xml(data, word)
+
+
+def parse_xml(data: bytes, word: str):
+    """(reason, document) for the bytes of one feed document."""
     try:
         data.decode("utf-8")
         root = ET.fromstring(data)
@@ -196,3 +200,57 @@ def merge(docs, stored_rows, syncs):
             is_new = state[key][2] if key in state else True
             state[key] = (votes, syncs[path], is_new)
     return state, revisions
+
+
+def load_tables(folder, *names):
+    """The documents of several archive tables of a folder, as load_folder gives them."""
+    import pyarrow.parquet as pq
+
+    elections = {r["election"]: r["area_word"] for r in pq.read_table(f"{folder}/elections.parquet").to_pylist()}
+    docs = []
+    for name in names:
+        for r in pq.read_table(f"{folder}/{name}.parquet").to_pylist():
+            reason, doc = parse(r["content"], elections.get(r["election"], "district"))
+            docs.append(dict(path=r["path"], election=r["election"], mtime=r["modification_time"], reason=reason, doc=doc))
+    return docs
+
+
+def fold(text):
+    return text.rstrip(" ").upper()
+
+
+def dimensions(docs, syncs):
+    """(areas, booths, candidates) by their keys, each election's from its newest clean snapshot."""
+    keys = {"areas": lambda r: [("id", r[3]), ("name", fold(r[4]))], "booths": lambda r: [r[3:5]],
+            "candidates": lambda r: [r[3:5]]}
+    out = {}
+    for table, keys_of in keys.items():
+        chosen = {}
+        for d in sorted((d for d in docs if d["reason"] is None), key=lambda d: syncs[d["path"]]):
+            rows = flatten(d["path"], d["election"], d["doc"])[table]
+            found = [k for r in rows for k in keys_of(r)]
+            if len(found) == len(set(found)):
+                chosen[d["election"]] = rows
+        out[table] = {(r[1], *(r[3:4] if table == "areas" else r[3:5])): r for rows in chosen.values() for r in rows}
+    return out["areas"], out["booths"], out["candidates"]
+
+
+def replay(docs, stored_rows, syncs):
+    """(document, labelled state) after each accepted snapshot in sync order, per election.
+
+    Each election starts with (None, its labelled stored state). A state maps (election, area,
+    booth, candidate, vote type) to votes.
+    """
+    areas, booths, candidates = dimensions(docs, syncs)
+
+    def shown(state):
+        return {k: v for k, v in state.items() if k[:2] in areas and k[:3] in booths and (*k[:2], k[3]) in candidates}
+
+    for election in sorted({d["election"] for d in docs}):
+        state = {(election, r["area_id"], r["booth_id"], r["candidate_id"], r["vote_type"]): r["votes"]
+                 for r in stored_rows if r["election"] == election}
+        yield election, None, shown(state)
+        for d in sorted((d for d in docs if d["election"] == election and d["reason"] is None), key=lambda d: syncs[d["path"]]):
+            for row in flatten(d["path"], election, d["doc"])["votes"]:
+                state[(election, *row[3:7])] = row[7]
+            yield election, d, shown(state)

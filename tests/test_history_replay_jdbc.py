@@ -25,10 +25,8 @@ def test_history_equals_summary_recomputed_after_each_snapshot(spark):
                                                      feed_zip(halved), b"junk"]),
                                 ledger=[("golden", 1, None, dt.datetime(2031, 1, 1))], stored=stored),
                   shared=True)
-    hist = summary_history(run.inputs.stored_results, run.writes,
-                           run.accepted.select("election", "path"), run.numbered, run.dim_areas,
-                           run.dim_booths, run.dim_candidates, run.vote_types)
-    syncs = sorted(r.sync for r in run.accepted.join(run.numbered, "path").collect())
+    hist = summary_history(run.count_changes(), run.snapshot_indexes)
+    syncs = sorted(r.sync for r in run.accepted.collect())
     assert syncs == [2, 3, 4]
     for sync in syncs:
         detail = L.results_detail(run.results_as_of("golden", sync), run.dim_areas, run.dim_booths,

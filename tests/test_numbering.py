@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyroom.operators.numbering import number_within, with_previous
+from tallyroom.operators.numbering import number_within, with_previous, with_running_sums
 
 
 def _rows(spark):
@@ -26,8 +26,17 @@ def test_number_within_matches_row_number(spark):
 
 def test_with_previous_matches_lag(spark):
     df = _rows(spark)
-    got = with_previous(df, ["grp"], ["ord"], ["val"])
+    got = with_previous(df, ["grp"], "ord", ["val"])
     w = Window.partitionBy("grp").orderBy("ord")
     want = (df.withColumn("prev_val", F.lag("val").over(w))
             .withColumn("has_prev", F.lag(F.lit(True)).over(w).isNotNull()))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_running_sums_match_a_window(spark):
+    df = _rows(spark)
+    got = with_running_sums(df, ["grp"], "ord", ["val"], "following")
+    w = Window.partitionBy("grp").orderBy("ord")
+    want = df.select("grp", "ord", F.sum("val").over(w).alias("val"), F.lead("ord").over(w).alias("following"))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert got.count() == 60_000
