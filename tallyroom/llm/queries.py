@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroom.llm.bpe import encode
+from tallyroom.llm.clusters import cluster_vectors
 from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import find_contamination
 from tallyroom.llm.language import Model, identify, labelled_sample, train
@@ -19,6 +20,7 @@ from tallyroom.llm.lines import dedup_lines
 from tallyroom.llm.pages import extract_main_text
 from tallyroom.llm.passages import drop_repeated_passages
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
+from tallyroom.llm.simhash import near_duplicates
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.topk import top_matches
 from tallyroom.llm.warc import read_archives, write_archives
@@ -113,3 +115,15 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_passages(docs, width=50).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of those that differ in three bits or fewer."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, with inertias and a digest of its centroid."""
+    return cluster_vectors(table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
