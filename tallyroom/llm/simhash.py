@@ -27,8 +27,8 @@ _LEVELS = 8
 _VANTAGE = np.uint64(0x9E3779B97F4A7C15)
 _MASKS = [np.uint64(0x0101010101010101 << level) for level in range(_LEVELS)]  # one bit of each byte
 
-SHARD = 20_000  # fingerprints that a shard should hold
-SHARD_LEVELS = 4  # so there are at most 9**4 shards
+SHARD_LEVELS = 3  # so there are at most 9**3 shards, and a fingerprint searches up to 32 of them
+TILE = 100_000  # fingerprints of a shard that one task compares searches with
 _BATCH = 100_000  # shingles whose bits are counted at once
 _MATRIX = 1_000_000  # pairs compared at once
 _SALTS = 16
@@ -128,18 +128,16 @@ def _search_shard(levels: int, bits: int):
     return run
 
 
-def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
+def near_fingerprints(prints: DataFrame, bits: int, levels: int = SHARD_LEVELS) -> DataFrame:
     """Links (a, b) between the ids of distinct fingerprints (id, fingerprint) that connect all near pairs.
 
-    Pairs within a shard are compared in tiles of about SHARD fingerprints, so a crowded shard is
-    several tasks.
+    The first `levels` levels of the tree make the shards. A shard is compared in tiles of about
+    TILE fingerprints, so a crowded one is several tasks; with billions of fingerprints, use a
+    fourth level.
     """
-    count, levels = prints.count(), 0
-    while count > SHARD * 5**levels and levels < SHARD_LEVELS:  # a level parts the fingerprints about fivefold
-        levels += 1
     rows = prints.mapInArrow(_searches(levels, bits), "shard bigint, left int, id bigint, fingerprint bigint")
     held = rows.where("left < 0")
-    sizes = held.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("tiles"))
+    sizes = held.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
     dealt = rows.join(F.broadcast(sizes), "shard")
     own_tile = F.array(F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int"))
     every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)

@@ -56,9 +56,9 @@ def test_documents_match_all_pairs(spark):
     assert len(set(groups.values())) < len(groups) - 40
 
 
-@pytest.mark.parametrize("shard", [20_000, 150])
-def test_search_finds_every_near_pair(spark, monkeypatch, shard):
-    monkeypatch.setattr(S, "SHARD", shard)
+@pytest.mark.parametrize("levels,tile", [(0, 100_000), (1, 150), (3, 20)])
+def test_search_finds_every_near_pair(spark, monkeypatch, levels, tile):
+    monkeypatch.setattr(S, "TILE", tile)
     rng = np.random.default_rng(3)
     prints = {int(p) for p in rng.integers(0, 2**64, 300, np.uint64)}
     for p in list(prints):  # families around each, some crowded
@@ -66,7 +66,7 @@ def test_search_finds_every_near_pair(spark, monkeypatch, shard):
             p ^= sum(1 << int(b) for b in set(rng.integers(0, 64, rng.integers(1, 5))))
             prints.add(p)
     rows = [(int(np.array(p, np.uint64).view(np.int64)),) * 2 for p in sorted(prints)]
-    links = S.near_fingerprints(spark.createDataFrame(rows, "id bigint, fingerprint bigint"), 3).collect()
+    links = S.near_fingerprints(spark.createDataFrame(rows, "id bigint, fingerprint bigint"), 3, levels).collect()
     unsigned = [(a % 2**64, b % 2**64) for a, b in links]
     label = {p: p for p in prints}
 
