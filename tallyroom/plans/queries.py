@@ -41,11 +41,6 @@ def accepted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- validation and documents ---------------------------------------------------
 
-def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Accept or reject every landed archive, with the first failing reason."""
-    return feed_run(spark, folder).verdicts.select("path", "election", "accepted", "reason")
-
-
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every readable ZIP archive, with its uncompressed bytes."""
     return A.expand_archives(read_feed_inputs(spark, folder).feed_archives)
@@ -115,11 +110,6 @@ def next_sync(spark: SparkSession, folder: str) -> DataFrame:
     return LG.next_sync(inputs.sync_ledger, inputs.elections, inputs.feed_archives)
 
 
-def sync_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger rows a load of every landed archive appends."""
-    return feed_run(spark, folder).ledger_rows
-
-
 # -- results --------------------------------------------------------------------
 
 def results_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,34 +117,39 @@ def results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return feed_run(spark, folder).results
 
 
-def busiest_election_midpoint(run: FeedRun) -> tuple[DataFrame, DataFrame]:
-    """One-row DataFrames naming the election with most archives and its middle sync."""
-    counts = run.numbered.groupBy("election").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.min("sync").alias("lo"))
-    top = counts.orderBy(F.desc("n"), "election").limit(1)
-    return top, top.select("election", (F.col("lo") + (F.col("n") - 1) / 2).cast("bigint")
-                           .alias("sync"))
+def of_election(inputs: FeedInputs, election: str) -> FeedInputs:
+    """The inputs of one election, so that only its archives are read and parsed."""
+    one = F.col("election") == election
+    return replace(inputs, feed_archives=inputs.feed_archives.where(one), sync_ledger=inputs.sync_ledger.where(one),
+                   stored_results=inputs.stored_results.where(one))
+
+
+def busiest_midpoint(spark: SparkSession, inputs: FeedInputs) -> tuple[str | None, int | None]:
+    """The election with most archives that has an accepted one, and its middle accepted sync.
+
+    Of equally busy elections the first by name counts, of two middle syncs the lower.
+    """
+    busiest = inputs.feed_archives.groupBy("election").count().orderBy(F.desc("count"), "election")
+    for election, _ in busiest.collect():  # one entry per election
+        accepted = FeedRun(spark, of_election(inputs, election)).accepted
+        middle = accepted.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sync)")).first()[0]
+        if middle is not None:
+            return election, int(middle)
+    return None, None
 
 
 def results_as_of_sync(spark: SparkSession, folder: str, election: str | None = None,
                        sync: int | None = None) -> DataFrame:
     """Merged results of one election right after one of this run's syncs.
 
-    Without parameters: the election with the most archives, at the middle
-    of its new syncs.
+    Without parameters: the busiest election at its middle sync (see busiest_midpoint).
     """
     if (election is None) != (sync is None):
         raise ValueError("give both election and sync, or neither")
     inputs = read_feed_inputs(spark, folder)
     if election is None:
-        _, point = busiest_election_midpoint(FeedRun(spark, inputs))
-        election, sync = point.first()
-    # Sync numbers are per election, so only the election's archives are read and parsed.
-    one = F.col("election") == election
-    scoped = FeedInputs(elections=inputs.elections, feed_archives=inputs.feed_archives.where(one),
-                        sync_ledger=inputs.sync_ledger.where(one),
-                        stored_results=inputs.stored_results.where(one))
-    return FeedRun(spark, scoped, shared=True).results_as_of(election, sync)
+        election, sync = busiest_midpoint(spark, inputs)
+    return FeedRun(spark, of_election(inputs, election or ""), shared=True).results_as_of(election or "", sync or 0)
 
 
 def count_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,14 @@ in `folder` and returns the stored rows.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyroom.config import DEFAULT_AREA_WORD
 
 from tallyroom.operators import flatten as FL
 from tallyroom.operators.dimensions import vote_types
@@ -17,7 +23,10 @@ from tallyroom.operators.labels import labelled
 from tallyroom.operators import ledger as LG
 from tallyroom.plans import loads as LD
 from tallyroom.plans.feed import FeedRun
-from tallyroom.plans.queries import busiest_election_midpoint
+from tallyroom.plans.queries import busiest_midpoint
+from tallyroom.schemas import RESULTS
+from tallyroom.sinks import jdbc as J
+from tallyroom.sinks.documents import DocumentStore
 from tallyroom.sinks.store import Warehouse, new_run_id
 from tallyroom.sinks.views import booth_summary_view, detail_view
 from tallyroom.sources.documents import parse_documents, with_area_word
@@ -129,17 +138,14 @@ def snapshot_replay(spark: SparkSession, folder: str, election: str | None = Non
                     sync: int | None = None) -> DataFrame:
     """Votes of one archive, found by election and sync number; nothing is written.
 
-    Without parameters: the election with the most archives, at the middle
-    of its syncs in this run. Only the chosen archive is unzipped and parsed.
+    Without parameters: the busiest election at its middle sync. Only the chosen archive is unzipped and parsed.
     """
     if (election is None) != (sync is None):
         raise ValueError("give both election and sync, or neither")
     inputs = read_feed_inputs(spark, folder)
-    numbered = LG.number_archives(inputs.feed_archives, inputs.sync_ledger)
     if election is None:
-        run = FeedRun(spark, inputs)
-        _, point = busiest_election_midpoint(run)
-        election, sync = point.first()
+        election, sync = busiest_midpoint(spark, inputs)
+    numbered = LG.number_archives(inputs.feed_archives, inputs.sync_ledger)
     target = numbered.where((F.col("election") == election) & (F.col("sync") == sync))
     # One archive: resolve its path first so the scan reads only that row group.
     found = target.select("path").first()
@@ -157,44 +163,55 @@ def snapshot_replay(spark: SparkSession, folder: str, election: str | None = Non
 
 def jdbc_publish(spark: SparkSession, folder: str, url: str | None = None,
                  properties: dict | None = None) -> DataFrame:
-    """Setup and results runs, then every election's tables written to a database and read back.
+    """Setup and results runs, then every election's tables delivered to a database and read back.
 
     Per election e: e_results, e_booths, e_candidates, e_parties and e_<area
     word>s. Without a url, an in-memory embedded Derby database private to
     this process is used. Returns the results tables as read back.
     """
-    import uuid
-
-    from tallyroom.sinks import jdbc as J
-
     inputs = read_feed_inputs(spark, folder)
     wh = seeded_warehouse(spark, inputs, "jdbc")
     # Results first, so the results tables carry the sync numbers a results load gives.
-    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "results")
-    LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "setup")
+    for mode in ("results", "setup"):
+        LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, mode)
     if url is None:
         url = f"jdbc:derby:memory:tallyroom_{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     words = (_named(inputs).join(inputs.elections.select("election", "area_word"), "election", "left")
-             .select("election", F.coalesce("area_word", F.lit("district")).alias("area_word")))
-    tables = {name: wh.current(name) for name in ("results", "booths", "candidates",
-                                                          "parties", "areas")}
-    elections = words.collect()
+             .select("election", F.coalesce("area_word", F.lit(DEFAULT_AREA_WORD)))).collect()
 
     def publish(election: str, word: str) -> None:
-        areas = (tables["areas"].withColumnRenamed("area_id", f"{word}_id")
-                 .withColumnRenamed("area", word))
-        J.publish_election({"results": tables["results"], "booths": tables["booths"],
-                            "candidates": tables["candidates"], "parties": tables["parties"],
-                            f"{word}s": areas}, election, url, properties)
-
-    LD.in_parallel([lambda e=e, w=w: publish(e, w) for e, w in elections])
-    back = [J.read_table(spark, url, f"{e}_results", properties)
-            .select(F.lit(e).alias("election"), "*") for e, _ in elections]
-    out = back[0]
-    for df in back[1:]:
-        out = out.unionByName(df)
-    return out.select([F.col(c).alias(c.lower()) for c in out.columns])
+        tables = {name: wh.current(name).where(F.col("election") == election).drop("election")
+                  for name in ("results", "booths", "candidates", "parties", "areas")}
+        tables[f"{word}s"] = tables.pop("areas").withColumnsRenamed({"area_id": f"{word}_id", "area": word})
+        J.deliver({f"{election}_{name}": df for name, df in tables.items()}, url, properties)
+
+    LD.in_parallel([lambda e=e, w=w: publish(e, w) for e, w in words])
+    layout = StructType([f for f in RESULTS if f.name != "election"])
+    back = [J.read_table(spark, url, f"{e}_results", layout, "booth_id", properties)
+            .select(F.lit(e).alias("election"), "*") for e, _ in words]
+    return reduce(DataFrame.unionByName, back)
+
+
+def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept or reject every landed archive, with the first failing reason; keep the rejected ones apart."""
+    inputs = read_feed_inputs(spark, folder)
+    return LD.validate(Warehouse(spark, shared_folder(spark, "validation")), inputs.feed_archives, inputs.elections)
+
+
+def sync_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every landed archive and append its row to the stored ledger; the rows appended."""
+    inputs = read_feed_inputs(spark, folder)
+    wh = seeded_warehouse(spark, inputs, "ledger")
+    return LD.run_load(spark, wh, inputs.feed_archives, inputs.elections, "record").ledger_rows().drop("mode")
+
+
+def snapshot_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted feed document kept unpacked under its election and sync, equal ones once."""
+    inputs = read_feed_inputs(spark, folder)
+    store = DocumentStore(spark, shared_folder(spark, "documents"))
+    store.add(inputs.feed_archives, inputs.elections, inputs.sync_ledger)
+    return store.contents()
 
 
 def stream_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 import brute
 from tallyroom.plans import queries as Q
+from tallyroom.plans import stored as ST
 
 
 @pytest.fixture(scope="module", params=os.environ.get("BRUTE_SCALES", "sf0.01,odd").split(","))
@@ -25,7 +26,7 @@ def _sorted(rows):
 
 def test_validation(spark, case):
     folder, docs = case
-    got = {r.path: (r.accepted, r.reason) for r in Q.snapshot_validation(spark, folder).collect()}
+    got = {r.path: (r.accepted, r.reason) for r in ST.snapshot_validation(spark, folder).collect()}
     want = {d["path"]: (d["reason"] is None, d["reason"]) for d in docs}
     assert got == want
 
@@ -68,7 +69,7 @@ def test_sync_numbers(spark, case):
     folder, docs = case
     ledger = pq.read_table(f"{folder}/sync_ledger.parquet").to_pylist()
     syncs = brute.numbered(docs, ledger)
-    got = {r.path: r.sync for r in Q.sync_ledger(spark, folder).collect()}
+    got = {r.path: r.sync for r in ST.sync_ledger(spark, folder).collect()}
     assert got == syncs
 
 

@@ -1,12 +1,16 @@
 """Summary history, snapshot replay and database delivery. Counts are made up."""
 
 import datetime as dt
+import hashlib
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feeds import SNAPSHOT_1, SNAPSHOT_2, archive_rows, feed_zip, inputs
 from tallyroom import schemas as S
+from tallyroom.operators import flatten as FL
 from tallyroom.operators import labels as L
 from tallyroom.operators import summaries as SM
 from tallyroom.operators.history import summary_history
@@ -14,6 +18,8 @@ from tallyroom.plans import queries as Q
 from tallyroom.plans import stored as ST
 from tallyroom.plans.feed import FeedRun
 from tallyroom.sinks import jdbc as J
+from tallyroom.sinks.documents import DocumentStore
+from tallyroom.staging import shared_folder
 
 
 def test_history_equals_summary_recomputed_after_each_snapshot(spark):
@@ -38,7 +44,7 @@ def test_history_equals_summary_recomputed_after_each_snapshot(spark):
 
 def test_replay_returns_one_archives_votes(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    numbered = Q.sync_ledger(spark, folder).where("status = 'loaded'").orderBy("path").first()
+    numbered = ST.sync_ledger(spark, folder).where("status = 'loaded'").orderBy("path").first()
     replayed = ST.snapshot_replay(spark, folder, numbered.election, numbered.sync)
     votes = Q.all_votes(spark, folder).where(F.col("path") == numbered.path)
     assert sorted(tuple(r) for r in replayed.drop("sync").select(*votes.columns).collect()) == \
@@ -47,15 +53,47 @@ def test_replay_returns_one_archives_votes(spark, data_dir):
     assert ST.snapshot_replay(spark, folder, numbered.election, 10_000).count() == 0
 
 
-def test_jdbc_round_trip_keeps_nulls_and_times(spark):
+def test_delivery_keeps_nulls_and_times_and_replaces_all_or_nothing(spark):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    when = dt.datetime(2031, 3, 1, 12, 30, 15, 250000)
-    rows = [("golden", 1, 1, 1, 1, 50, when, 2), ("golden", 1, 1, 1, 2, None, when, 2),
-            ("other", 2, 7, 3, 1, 0, when, 5)]
-    results = spark.createDataFrame(rows, S.RESULTS)
-    J.publish_election({"results": results}, "golden", url, props)
-    back = J.read_table(spark, url, "golden_results", props)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(r[1:] for r in rows if r[0] == "golden")
-    J.publish_election({"results": results.where("vote_type = 1")}, "golden", url, props)
-    assert J.read_table(spark, url, "golden_results", props).count() == 1
+    machine_zone = spark.sparkContext._jvm.java.util.TimeZone
+    before = machine_zone.getDefault()
+    layout = T.StructType([f for f in S.RESULTS if f.name != "election"])
+    # Every quarter of an hour around the hour that clocks skip in this zone.
+    start = dt.datetime(2031, 10, 4, 14, 0, 0, 250000)
+    rows = [(i, 1, 1, 1, None if i % 3 else i, start + i * dt.timedelta(minutes=15), 2) for i in range(16)]
+    results = spark.createDataFrame(rows, layout)
+
+    def delivered():
+        return sorted(map(tuple, J.read_table(spark, url, "golden_results", layout, "area_id", props).collect()))
+
+    try:
+        machine_zone.setDefault(machine_zone.getTimeZone("Australia/Sydney"))
+        J.deliver({"golden_results": results}, url, props)
+        assert delivered() == rows
+        codes = spark.createDataFrame([("x" * 40_000,)], "code string")
+        J.deliver({"golden_results": results.where("area_id < 5"), "golden_parties": codes}, url, props)
+        assert delivered() == rows[:5]
+        with pytest.raises(Exception, match="other"):  # the target has no such column
+            J.deliver({"golden_results": results, "golden_parties": codes.withColumnRenamed("code", "other")}, url, props)
+        assert delivered() == rows[:5]
+    finally:
+        machine_zone.setDefault(before)
+
+
+def test_document_store(spark):
+    same, other = feed_zip(SNAPSHOT_1), feed_zip(SNAPSHOT_2)
+    given = inputs(spark, archive_rows([same, b"junk", other, same]) + archive_rows([same], election="second"),
+                   ledger=[("golden", 7, None, dt.datetime(2031, 1, 1))])
+    store = DocumentStore(spark, shared_folder(spark, "documents"))
+    for _ in range(2):
+        store.add(given.feed_archives, given.elections, given.sync_ledger)
+        rows = sorted((r.election, r.sync, r.stored_sync, r.size, r.sha256) for r in store.contents().collect())
+        sizes = [(len(x.encode()), hashlib.sha256(x.encode()).hexdigest()) for x in (SNAPSHOT_1, SNAPSHOT_2)]
+        assert rows == [("golden", 2, 2, *sizes[0]), ("golden", 4, 4, *sizes[1]), ("golden", 5, 2, *sizes[0]),
+                        ("second", 1, 1, *sizes[0])]
+        assert store.documents().count() == 3
+    replayed = FL.all_votes(store.replay("golden", 5, "district"))
+    straight = FL.all_votes(FeedRun(spark, given).accepted.where("path LIKE '%golden/snap-0003%'"))
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, straight.collect())) != []
+    assert store.replay("golden", 3, "district").collect() == []
