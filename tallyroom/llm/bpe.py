@@ -13,6 +13,7 @@ import base64
 import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import duckdb
 import numpy as np
@@ -138,8 +139,15 @@ class Codec:
             offer(before[i])
         return [self.ranks[p] for p in parts if p is not None]
 
-    def round_trip(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """Per text its ids, as little-endian 32-bit integers, and the bytes decoded from them."""
+    def close(self) -> None:
+        self.db.close()
+        self.cache, self.older = {}, {}
+
+    def round_trip(self, texts: list[str], decode: bool = True) -> Iterator[tuple[bytes, bytes]]:
+        """Per text its ids, as little-endian 32-bit integers, and the bytes decoded from them.
+
+        With decode=False the second is empty; a codec must be used one way or the other.
+        """
         split = [self.split(text) for text in texts]
         if len(self.cache) > CACHE:
             self.cache, self.older = {}, self.cache
@@ -149,7 +157,7 @@ class Codec:
         for at in range(0, len(new), BLOCK):
             block = new[at:at + BLOCK]
             ids = self.encode_pieces([piece.encode() for piece in block])
-            self.cache.update(zip(block, zip(packed_ids(ids), self.decode_sequences(ids))))
+            self.cache.update(zip(block, zip(packed_ids(ids), self.decode_sequences(ids) if decode else repeat(b""))))
         for pieces in split:
             found = [self.cache[piece] for piece in pieces]
             yield b"".join([ids for ids, _ in found]), b"".join([text for _, text in found])
@@ -183,28 +191,32 @@ def _slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[st
     yield part
 
 
-def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str = PATTERN) -> DataFrame:
-    """`docs` with `ids`, the token ids of `text` as an array, and `decoded`, the bytes they decode to.
+def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str = PATTERN, decode: bool = True) -> DataFrame:
+    """`docs` with `ids`, the token ids of `text`, and `decoded`, the bytes they decode to.
 
-    Null and empty texts have no ids. Special tokens are ordinary text. Columns of `docs` named
-    ids or decoded are replaced.
+    ids holds little-endian 32-bit integers. Null and empty texts have no ids. Special tokens are
+    ordinary text. Columns of `docs` named ids or decoded are replaced. With decode=False there is
+    no `decoded`, and workers give their memory back after each task instead of keeping pieces for
+    the next.
     """
     shared = shared_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(*shared.value, pattern)
+        own = codec(*shared.value, pattern) if decode else Codec(shared.value[1], pattern)
         for batch in batches:
             at = 0
             for texts in _slices(batch["text"].to_pylist()):
-                found = list(own.round_trip(texts))
-                ids = pa.array([x for x, _ in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["row"][at:at + len(texts)], ids, pa.array([x for _, x in found], pa.binary())],
-                                                 ["row", "ids", "decoded"])
+                found = list(own.round_trip(texts, decode))
+                columns = [pa.array(x, pa.binary()) for x in list(zip(*found))[:len(names)] or [[]] * len(names)]
+                yield pa.RecordBatch.from_arrays([batch["row"][at:at + len(texts)], *columns], ["row", *names])
                 at += len(texts)
+        if not decode:
+            own.close()
 
+    names = ["ids", "decoded"] if decode else ["ids"]
     rows = docs.select(packed(docs).alias("row"), F.col(text).alias("text"))
-    rows = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary, decoded binary")
-    return with_result(rows, docs, "row", ids=F.col("ids"), decoded=F.col("decoded"))
+    rows = rows.mapInArrow(run, ", ".join([f"row {rows.schema['row'].dataType.simpleString()}", *(f"{name} binary" for name in names)]))
+    return with_result(rows, docs, "row", **{name: F.col(name) for name in names})
 
 
 def decode(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFrame:

@@ -75,13 +75,13 @@ def _sketch(found: np.ndarray, bits: int = 256) -> np.ndarray:
 
 
 def signatures(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document: set size, two hashes of the set, its sketch and its prefix, rare tokens first."""
+    """Per document: set size, two hashes of the set, a short and a wide sketch and its prefix, rare tokens first."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.array(sorted(shared.value), np.int64)
         for batch in batches:
-            size_of, whole, sketch, prefix = [], [], [], []
+            size_of, whole, sketch, wide, prefix = [], [], [], [], []
             for found in _sets(batch, size):
                 often = np.isin(found, common, assume_unique=True) if len(common) else np.zeros(len(found), bool)
                 length, rare = _prefix_length(len(found), per_cent), found[~often]
@@ -90,19 +90,20 @@ def signatures(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, i
                 size_of.append(len(found))
                 whole.append((int(found.sum()), int(mixed(found.view(np.uint64)).view(np.int64).sum())))
                 sketch.append(_sketch(found))
+                wide.append(_sketch(found, WIDE))
                 prefix.append(rare[:length])
             a, b = np.array(whole, np.int64).reshape(-1, 2).T
             bits = np.array(sketch, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(size_of, pa.int64()), pa.array(a), pa.array(b), *map(pa.array, bits), pa.array(prefix, pa.list_(pa.int64()))],
-                ["id", "n", "h1", "h2", *_SKETCH, "prefix"])
+                [batch["id"], pa.array(size_of, pa.int64()), pa.array(a), pa.array(b), *map(pa.array, bits), *(pa.array(x, pa.list_(pa.int64())) for x in (wide, prefix))],
+                ["id", "n", "h1", "h2", *_SKETCH, "wide", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, n bigint, h1 bigint, h2 bigint, {', '.join(f'{s} bigint' for s in _SKETCH)}, prefix array<bigint>")
+    return texts.mapInArrow(sign, f"id {kind}, n bigint, h1 bigint, h2 bigint, {', '.join(f'{s} bigint' for s in _SKETCH)}, wide array<bigint>, prefix array<bigint>")
 
 
 def token_sets(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document its tokens, a wide sketch, and prefixes under two random orders, frequent tokens last."""
+    """Per document its tokens, and prefixes under two random orders, frequent tokens last."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +116,11 @@ def token_sets(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, i
                 for seed, order in enumerate(orders, 1):
                     by = np.lexsort((mixed(tokens.view(np.uint64) + np.uint64(seed)), often))
                     order.append(tokens[by[:_prefix_length(len(tokens), per_cent)]])
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.list_(pa.int64())) for x in (found, [_sketch(x, WIDE) for x in found], *orders))],
-                                             ["id", "tokens", "wide", "second", "third"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.list_(pa.int64())) for x in (found, *orders))],
+                                             ["id", "tokens", "second", "third"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(prefixes, f"id {kind}, tokens array<bigint>, wide array<bigint>, second array<bigint>, third array<bigint>")
+    return texts.mapInArrow(prefixes, f"id {kind}, tokens array<bigint>, second array<bigint>, third array<bigint>")
 
 
 def _differ_little(bits: Column, sizes: Column, per_cent: int) -> Column:
@@ -138,26 +139,28 @@ def _near(a: str, b: str, per_cent: int) -> Column:
     return (100 * F.least(n, m) >= per_cent * F.greatest(n, m)) & _differ_little(bits, n + m, per_cent)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
-    pairs = stored(pairs.distinct())
-    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    few = ids.count() <= BROADCAST_IDS
-    sets = stored(token_sets(texts.join(F.broadcast(ids) if few else ids, "id", "left_semi"), size, per_cent, frequent)
-                  .withColumn("n", F.size("tokens")))
+def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the facts about both documents, as of_a and of_b."""
+    columns = F.struct(*[c for c in facts.columns if c != "id"])
+    for x in "ab":
+        pairs = pairs.join(facts.select(F.col("id").alias(x), columns.alias(f"of_{x}")), x)
+    return pairs
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        for x in "ab":
-            pairs = pairs.join(sets.select(F.col("id").alias(x), F.struct(*columns).alias(f"of_{x}")), x)
-        return pairs
 
+def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
+    """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
     bits = F.aggregate(F.zip_with("of_a.wide", "of_b.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda n, k: n + k)
     little = _differ_little(bits, F.col("of_a.n") + F.col("of_b.n"), per_cent)
-    close = stored(with_both(pairs, "n", "wide").where(little).select("a", "b"))
+    close = stored(_with_both(pairs.distinct(), signed.select("id", "n", "wide")).where(little).select("a", "b"))
+    # Whole sets are large, so only documents that still have a partner get theirs.
+    ids = stored(close.select(F.col("a").alias("id")).union(close.select("b")).distinct())
+    few = ids.count() <= BROADCAST_IDS
+    sets = stored(token_sets(texts.join(F.broadcast(ids) if few else ids, "id", "left_semi"), size, per_cent, frequent)
+                  .withColumn("n", F.size("tokens")))
     met = F.arrays_overlap("of_a.second", "of_b.second") & F.arrays_overlap("of_a.third", "of_b.third")
-    close = stored(with_both(close, "second", "third").where(met).select("a", "b"))
+    close = stored(_with_both(close, sets.select("id", "second", "third")).where(met).select("a", "b"))
     both = F.size(F.array_intersect("of_a.tokens", "of_b.tokens"))
-    return stored(with_both(close, "n", "tokens")
+    return stored(_with_both(close, sets.select("id", "n", "tokens"))
                   .where(100 * both >= per_cent * (F.col("of_a.n") + F.col("of_b.n") - both)).select("a", "b"))
 
 
@@ -187,7 +190,7 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     stars = met.select(F.col("low").alias("a"), F.col("id").alias("b")).union(met.select("id", "high")).where("a < b").distinct()
     stars = (stars.join(facts.select(F.col("id").alias("a"), F.col("x").alias("xa")), "a")
              .join(facts.select(F.col("id").alias("b"), F.col("x").alias("xb")), "b").where(_near("xa", "xb", per_cent)))
-    links = _links(stars.select("a", "b"), texts, *options)
+    links = _links(stars.select("a", "b"), signed, texts, *options)
 
     labels = components(links)
     left = (met.select("token", "id").join(facts, "id").join(labels, "id", "left")
@@ -197,7 +200,7 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     one, other = (left.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "x", "component"))) for x in "ab")
     pairs = one.join(other, (one["token"] == other["token"]) & (F.col("id_a") < F.col("id_b"))
                      & (F.col("component_a") != F.col("component_b")) & _near("x_a", "x_b", per_cent))
-    more = _links(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, *options)
+    more = _links(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), signed, texts, *options)
 
     labels = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.join(labels, "first_id", "left").select(*whole, F.coalesce("component", "first_id").alias("class"))
