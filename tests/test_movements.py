@@ -153,3 +153,24 @@ def test_xml_scan(spark, count):
             scan(r["path"], doc)
     rows = [tuple(r) for r in Q.xml_scan(spark, folder).collect()]
     assert len(rows) == len(want) and set(rows) == want
+
+
+def test_labels(spark, count):
+    """Each join with a dimension, and all of them together, against lookups in plain Python."""
+    folder, replays = count
+    docs, syncs, _, (areas, booths, candidates) = replays[False]
+    state, _ = brute.merge(docs, pq.read_table(f"{folder}/stored_results.parquet").to_pylist(), syncs)
+    results = [(*key, votes) for key, (votes, _, _) in state.items()]
+    types = {1: "primary", 2: "tcp"}
+    by_area = {(*r, *areas[r[:2]][4:6]) for r in results if r[:2] in areas}
+    by_booth = {(*r, *booths[r[:3]][5:7]) for r in results if r[:3] in booths}
+    by_candidate = {(*r, *candidates[(*r[:2], r[3])][5:7]) for r in results if (*r[:2], r[3]) in candidates}
+    for query, want in ((Q.results_with_areas, by_area), (Q.results_with_booths, by_booth),
+                        (Q.results_with_candidates, by_candidate), (Q.results_with_vote_types, {(*r, types[r[4]]) for r in results})):
+        rows = [tuple(r) for r in query(spark, folder).collect()]
+        assert len(rows) == len(want) > 0 and set(rows) == want, query.__name__
+    detail = {(*r[:2], areas[r[:2]][4], r[2], booths[r[:3]][5], r[3], *candidates[(*r[:2], r[3])][5:7], r[4], types[r[4]], r[5])
+              for r in results if r[:2] in areas and r[:3] in booths and (*r[:2], r[3]) in candidates}
+    rows = [tuple(r) for r in Q.results_detail(spark, folder).collect()]
+    assert len(rows) == len(detail) and set(rows) == detail
+    assert Q.hidden_results(spark, folder).count() == len(results) - len(detail)
