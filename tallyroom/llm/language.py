@@ -108,7 +108,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(samples: list[tuple[str, str]], *, hidden: int = 8, steps: int = 300, batch: int = 192, seed: int = 1) -> Model:
-    """Fit a model to (text, language) pairs; each language is drawn equally often."""
+    """Fit a model to (text, language) pairs; each language is drawn equally often.
+
+    Without samples it knows no language, and identify() gives 'und' for every text.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted({language for _, language in samples})
     model = Model(languages, Gated(hidden, rng), Gated(hidden, rng),
@@ -123,7 +126,7 @@ def train(samples: list[tuple[str, str]], *, hidden: int = 8, steps: int = 300,
         piece = (text[at:at + STRETCH] + b" ") * (STRETCH // (len(text) + 1) + 1)
         return np.resize(np.frombuffer(piece, np.uint8), STRETCH)
 
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if languages else 1):
         label = rng.integers(len(languages), size=batch)
         data = np.stack([stretch(texts[languages[i]]) for i in label], 1)
         (ahead, tape), (back, tape_back) = model.forward.run(data), model.backward.run(data[::-1])

@@ -24,13 +24,27 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products: by floating point where no sum can reach 2**53."""
-    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * queries.shape[1]
+    """Exact integer inner products: by floating point where no sum can reach 2**53.
+
+    Where sums could exceed 64 bits they are Python's integers, which is slow; so the few large
+    vectors that cause it are multiplied apart from the others.
+    """
+    if not len(queries) or not len(vectors):
+        return np.zeros((len(queries), len(vectors)), np.int64)
+    height, width = (np.abs(side.astype(np.float64)).max(axis=1) for side in (queries, vectors))
+    largest = height.max() * width.max() * queries.shape[1] * 1.001
     if largest < 2**53:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
     if largest < 2**63:
         return queries @ vectors.T
-    raise OverflowError("inner products of these vectors don't fit 64 bits")
+    fits = 2**30 / queries.shape[1]**0.5
+    if (height > fits).all() or (width > fits).all():
+        return queries.astype(object) @ vectors.T.astype(object)
+    out = np.empty((len(queries), len(vectors)), object)
+    for rows in (height > fits, height <= fits):
+        for columns in (width > fits, width <= fits):
+            out[np.ix_(rows, columns)] = _products(queries[rows], vectors[columns])
+    return out
 
 
 def _table(matches: list[tuple]) -> pa.Table:
@@ -72,7 +86,7 @@ def top_matches(vectors: DataFrame, queries: Column, *, vec_id: str = "vec_id",
     """(query_id, rank, vec_id, score): for each row where `queries` holds, its `k` best others.
 
     Components x count as floor(`scale` * x); the score is the integer inner product, of equal
-    scores the smaller id ranks first. Rows without an id, and vectors that are null, empty or
+    scores the smaller id ranks first. Scores to be returned must fit 64 bits. Rows without an id, and vectors that are null, empty or
     hold null or non-finite components, take no part. Vectors are compared with those of their length.
     """
     x = F.col(vector)

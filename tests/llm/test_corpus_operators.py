@@ -233,3 +233,18 @@ def test_text_that_two_of_many_pages_repeat_is_dropped(spark):
 
     assert main_texts(spark, map(page, range(300))) == [f"story number {i} tells of thing {i}" if i < 280 else "m" for i in range(300)]
     assert main_texts(spark, [page(i) for i in range(150)]) == [re.sub("<[^>]*>", " ", page(i)).replace("  ", " ").strip() for i in range(150)]
+
+
+def test_a_large_vector_stops_no_search(spark):
+    rows = [(i, [float(i % 7), 1.0, -0.5]) for i in range(40)] + [(50, [2.0**40, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_matches(table, F.col("vec_id") % 50 == 0, k=3).collect()}
+    whole = {i: [math.floor(256 * v) for v in x] for i, x in rows}
+    for query in (0, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], x)), i) for i, x in whole.items() if i != query)
+        assert [got[query, rank] for rank in (1, 2, 3)] == [(i, -score) for score, i in scores[:3]]
+
+
+def test_languages_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    assert [tuple(r) for r in identify(docs, train([])).select("lang_pred", "score").collect()] == [("und", 0.0)] * 2
