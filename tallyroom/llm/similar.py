@@ -5,6 +5,10 @@ similarity must share a token of it. Documents meet by a token shared under the
 from rare to frequent; a pair goes on only if it also shares prefix tokens under two further,
 random orders. What is left is compared exactly.
 
+For the first order, documents are counted for a fixed share of all tokens, the same in every
+document. These come first, so that a document made mostly of text of its own has a prefix
+that no other document can meet, and a passage that many hold brings none of them together.
+
 Equal sets are joined first. A token's documents are compared with two of their number, which
 gathers a large group of near copies without its pairs; only documents that are still in
 different components are then compared with each other.
@@ -23,12 +27,9 @@ from tallyroom.llm.common import stored
 from tallyroom.llm.components import components
 from tallyroom.llm.texthash import ASCII_LOWER, mixed, shingles, slices, words
 
-#: Tokens of more than this share of documents count as frequent; at most 1,000 times the mean set size.
-FREQUENT = 0.001
 _IN_WORD = ~np.isin(ASCII_LOWER, [9, 10, 11, 12, 13, 32])
 #: Ids up to this number are sent to every executor (8 bytes each).
 BROADCAST_IDS = 1_000_000
-WIDE = 2_048
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -41,31 +42,9 @@ def _prefix_length(n: int, per_cent: int) -> int:
     return n + per_cent * n // -100 + 1 if n else 0
 
 
-def frequent_tokens(texts: DataFrame, size: int) -> dict[int, int]:
-    """Tokens that many documents hold, with a lower bound of their number, counted over all documents."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, docs = [], 0, 0
-
-        def repeated() -> pa.RecordBatch:
-            token, times = np.unique(np.concatenate(held), return_counts=True)
-            more = times > 1
-            return pa.RecordBatch.from_arrays([pa.array(np.append(token[more], 0)), pa.array(np.append(times[more], 0)),
-                                               pa.array(np.append(np.zeros(more.sum(), np.int64), docs))], ["token", "times", "docs"])
-        for batch in batches:
-            for found in _sets(batch, size):
-                held.append(found)
-                n, docs = n + len(found), docs + 1
-                if n > 4_000_000:
-                    yield repeated()
-                    held, n, docs = [], 0, 0
-        if held:
-            yield repeated()
-
-    counts = stored(texts.select("text").mapInArrow(count, "token bigint, times bigint, docs bigint")
-                    .groupBy("token").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs")))
-    least = FREQUENT * (counts.agg(F.sum("docs")).first()[0] or 0)
-    return dict(map(tuple, counts.where((F.col("times") > least) & (F.col("times") > 1)).select("token", "times").collect()))
+def _last_counted(per_cent: int) -> int:
+    """The largest token whose documents are counted: a quarter more than prefixes need."""
+    return -2**63 + min(2**64 * 5 * (100 - per_cent) // 400, 2**64 - 1)
 
 
 def _sketch(found: np.ndarray, bits: int = 256) -> np.ndarray:
@@ -74,48 +53,57 @@ def _sketch(found: np.ndarray, bits: int = 256) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def signatures(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document: set size, two hashes of the set, a short and a wide sketch and its prefix, rare tokens first."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def signatures(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """Per document: set size, two hashes of the set, a short sketch and one of at least a bit for each token;
+    `first`, the tokens that its prefix can hold, and `spare`, how many more these are than the prefix."""
+    last = _last_counted(per_cent)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.array(sorted(shared.value), np.int64)
         for batch in batches:
-            size_of, whole, sketch, wide, prefix = [], [], [], [], []
+            size_of, whole, sketch, wide, first, spare = [], [], [], [], [], []
             for found in _sets(batch, size):
-                often = np.isin(found, common, assume_unique=True) if len(common) else np.zeros(len(found), bool)
-                length, rare = _prefix_length(len(found), per_cent), found[~often]
-                if len(rare) < length:
-                    rare = np.concatenate([rare, sorted(found[often], key=lambda t: (shared.value[int(t)], t))]).astype(np.int64)
+                length = _prefix_length(len(found), per_cent)
+                held = max(length, int(np.searchsorted(found, last, "right")))
                 size_of.append(len(found))
                 whole.append((int(found.sum()), int(mixed(found.view(np.uint64)).view(np.int64).sum())))
                 sketch.append(_sketch(found))
-                wide.append(_sketch(found, WIDE))
-                prefix.append(rare[:length])
+                wide.append(_sketch(found, max(256, 1 << len(found).bit_length())))
+                first.append(found[:held])
+                spare.append(held - length)
             a, b = np.array(whole, np.int64).reshape(-1, 2).T
             bits = np.array(sketch, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(size_of, pa.int64()), pa.array(a), pa.array(b), *map(pa.array, bits), *(pa.array(x, pa.list_(pa.int64())) for x in (wide, prefix))],
-                ["id", "n", "h1", "h2", *_SKETCH, "wide", "prefix"])
+                [batch["id"], pa.array(size_of, pa.int64()), pa.array(a), pa.array(b), *map(pa.array, bits),
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (wide, first)), pa.array(spare, pa.int32())],
+                ["id", "n", "h1", "h2", *_SKETCH, "wide", "first", "spare"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, n bigint, h1 bigint, h2 bigint, {', '.join(f'{s} bigint' for s in _SKETCH)}, wide array<bigint>, prefix array<bigint>")
+    return texts.mapInArrow(sign, f"id {kind}, n bigint, h1 bigint, h2 bigint, {', '.join(f'{s} bigint' for s in _SKETCH)}, "
+                                  "wide array<bigint>, first array<bigint>, spare int")
+
 
+def shared_prefixes(signed: DataFrame, per_cent: int) -> DataFrame:
+    """(id, token) for the tokens in each document's prefix that other documents hold too.
+
+    The order is: counted tokens by their number of documents, then all others. Tokens of one
+    document come first and meet nobody, so only their number matters.
+    """
+    rows = signed.select("id", "spare", F.explode("first").alias("token"))
+    held = rows.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
+    docs = F.when(F.col("token") <= _last_counted(per_cent), F.col("docs")).otherwise(2**62)
+    ordered = rows.join(held, "token").groupBy("id", "spare").agg(F.sort_array(F.collect_list(F.struct(docs.alias("docs"), "token"))).alias("held"))
+    prefix = F.slice("held", F.lit(1), F.greatest(F.size("held") - F.col("spare"), F.lit(0)))
+    return ordered.select("id", F.explode(prefix.getField("token")).alias("token"))
 
-def token_sets(texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
-    """Per document its tokens, and prefixes under two random orders, frequent tokens last."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+def token_sets(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """Per document its tokens, and prefixes under two random orders."""
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.array(sorted(shared.value), np.int64)
         for batch in batches:
             found = list(_sets(batch, size))
-            orders: list[list[np.ndarray]] = [[], []]
-            for tokens in found:
-                often = np.isin(tokens, common, assume_unique=True)
-                for seed, order in enumerate(orders, 1):
-                    by = np.lexsort((mixed(tokens.view(np.uint64) + np.uint64(seed)), often))
-                    order.append(tokens[by[:_prefix_length(len(tokens), per_cent)]])
+            orders = [[tokens[np.argsort(mixed(tokens.view(np.uint64) + np.uint64(seed)))[:_prefix_length(len(tokens), per_cent)]]
+                       for tokens in found] for seed in (1, 2)]
             yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.list_(pa.int64())) for x in (found, *orders))],
                                              ["id", "tokens", "second", "third"])
 
@@ -147,15 +135,27 @@ def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, per_cent: int, frequent: dict[int, int]) -> DataFrame:
+def _folded(sketch: Column, other: Column) -> Column:
+    """`sketch`, brought to the length of `other` if that has half as many bits.
+
+    Sets whose sketches still differ in length then get no count of bits, and are compared without.
+    """
+    half = F.size(other)
+    return F.when(F.size(sketch) > half, F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half),
+                                                    lambda v, w: v.bitwiseXOR(w))).otherwise(sketch)
+
+
+def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, per_cent: int) -> DataFrame:
     """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
-    bits = F.aggregate(F.zip_with("of_a.wide", "of_b.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda n, k: n + k)
+    one, other = F.col("of_a.wide"), F.col("of_b.wide")
+    bits = F.aggregate(F.zip_with(_folded(one, other), _folded(other, one), lambda v, w: F.bit_count(v.bitwiseXOR(w))),
+                       F.lit(0), lambda n, k: n + k)
     little = _differ_little(bits, F.col("of_a.n") + F.col("of_b.n"), per_cent)
-    close = stored(_with_both(pairs.distinct(), signed.select("id", "n", "wide")).where(little).select("a", "b"))
+    close = stored(_with_both(pairs.distinct(), signed.select("id", "n", "wide")).where(F.coalesce(little, F.lit(True))).select("a", "b"))
     # Whole sets are large, so only documents that still have a partner get theirs.
     ids = stored(close.select(F.col("a").alias("id")).union(close.select("b")).distinct())
     few = ids.count() <= BROADCAST_IDS
-    sets = stored(token_sets(texts.join(F.broadcast(ids) if few else ids, "id", "left_semi"), size, per_cent, frequent)
+    sets = stored(token_sets(texts.join(F.broadcast(ids) if few else ids, "id", "left_semi"), size, per_cent)
                   .withColumn("n", F.size("tokens")))
     met = F.arrays_overlap("of_a.second", "of_b.second") & F.arrays_overlap("of_a.third", "of_b.third")
     close = stored(_with_both(close, sets.select("id", "second", "third")).where(met).select("a", "b"))
@@ -174,7 +174,7 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     null and blank texts none and no links. Rows without an id have no component.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    options = (words_per_token, per_cent, frequent_tokens(texts, words_per_token))
+    options = (words_per_token, per_cent)
     signed = stored(signatures(texts, *options))
     whole = ["n", "h1", "h2"]
     classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy(*whole).agg(F.min("id").alias("first_id")))
@@ -182,7 +182,7 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)
     firsts = signed.where("n > 0 AND id IS NOT NULL").join(copies, "id", "left_anti")
-    rows = firsts.select(F.explode("prefix").alias("token"), "id")
+    rows = stored(shared_prefixes(firsts, per_cent))
     shared = stored(rows.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
     met = stored(rows.join(shared, "token"))
     facts = firsts.select("id", F.struct("n", *_SKETCH).alias("x"))
