@@ -31,14 +31,28 @@ DROPPED = {"aside", "button", "dialog", "fieldset", "footer", "form", "head", "i
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Words in a class or id that mark an element as something beside the text.
-BESIDE = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|nav\w*|newsletter|notice"
-                    r"|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
-
-#: Why an element's text is dropped. An article or main element inside ends a drop BY_NAME: wrappers
-#: of the whole page have names like content-sidebar-wrap. Inside an article such names mark comments
-#: and the like for good.
-NOT, BY_NAME, FOR_GOOD = range(3)
+#: Elements that may stand in a head; any other one closes it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: Elements whose start closes an open paragraph.
+CLOSES_P = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure",
+            "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section",
+            "table", "ul"}
+#: Elements whose start closes an open one of these, inside the same list or table.
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+LISTS = {"dl", "menu", "ol", "table", "ul"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BESIDE = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|nav\w*|newsletter|notice"
+           r"|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+#: Names, in a class, id or role, of something beside the text: such a word alone, first or last. Names
+#: like has-sidebar or content-sidebar-wrap belong to what the text is in, too.
+BESIDE = re.compile(rf"{_BESIDE}(?![a-z]).*|(?!(?:has|with|without|no)[-_]).*(?<![a-z]){_BESIDE}[^a-z]*", re.I)
+ONLY_BESIDE = re.compile(_BESIDE, re.I)
+COMMENTS = re.compile(r"(reader[-_]?)?comments?([-_]?(area|container|list|section|thread|wrap|wrapper))?|disqus.*", re.I)
+
+#: Why an element's text is dropped. An article or main element inside ends a drop BY_NAME: wrappers of
+#: the whole page have names like nav-fixed. Only main ends the drop of what is plainly NAMED sidebar,
+#: related or comments, as these hold articles of their own. Inside an article names count for good.
+NOT, BY_NAME, NAMED, FOR_GOOD = range(4)
 
 Block = tuple[bool, str]  # inside an article, text
 
@@ -55,6 +69,36 @@ class _Blocks(HTMLParser):
     def _state(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, NOT)
 
+    def _close_implied(self, tag: str) -> None:
+        """Close what the start of `tag` ends without an end tag."""
+        tags = [name for name, *_ in self.open]
+        if "head" in tags and tag not in IN_HEAD:
+            del self.open[tags.index("head"):]
+            return
+        for at in range(len(tags) - 1, -1, -1):
+            if tags[at] in CLOSES.get(tag, ()) or (tags[at] == "p" and tag in CLOSES_P):
+                del self.open[at:]
+                return
+            if tags[at] in LISTS or (tag in CLOSES_P and tags[at] not in INLINE):
+                return
+
+    def _drop(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        main, dropped = self._state()
+        if dropped == FOR_GOOD or tag in DROPPED or (tag == "header" and not main):
+            return FOR_GOOD
+        if tag == "main" or (tag == "article" and dropped == BY_NAME):
+            return NOT
+        if dropped or tag in {"html", "body", "article"}:
+            return dropped
+        # an id of a heading, or of an article's section, names its subject
+        named = [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()
+                 if k != "id" or not (tag in HEADINGS or (main and tag == "section" and not COMMENTS.fullmatch(name)))]
+        if not any(BESIDE.fullmatch(name) for name in named):
+            return NOT
+        if any(outer == "article" for outer, *_ in self.open):
+            return FOR_GOOD
+        return NAMED if any(ONLY_BESIDE.fullmatch(name) or COMMENTS.fullmatch(name) for name in named) else BY_NAME
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.blocks.append((self._state()[0], text))
@@ -63,17 +107,9 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
-        if tag in VOID:
-            return
-        main, dropped = self._state()
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in DROPPED or (tag == "header" and not main):
-            dropped = FOR_GOOD
-        elif tag in MAIN:
-            dropped = NOT if dropped == BY_NAME else dropped
-        elif not dropped and tag not in {"html", "body"} and BESIDE.search(named):
-            dropped = FOR_GOOD if any(outer == "article" for outer, *_ in self.open) else BY_NAME
-        self.open.append((tag, main or tag in MAIN, dropped))
+        self._close_implied(tag)
+        if tag not in VOID:
+            self.open.append((tag, self._state()[0] or tag in MAIN, self._drop(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -87,6 +123,8 @@ class _Blocks(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not self._state()[1]:
             self.text.append(data)
 
@@ -128,9 +166,10 @@ def main_text(page: list[Block], own: list[int] | None) -> str:
 
 
 def own_runs(pages: DataFrame) -> DataFrame:
-    """Per `place` of a page without marked text: `own`, its runs that no other page of the host holds.
+    """Per `place` of a page without marked text: `own`, its runs that no other text of the host holds.
 
-    `pages` has host, place and html. Pages may share a place, as each of these runs has one page.
+    `pages` has host, place and html. Copies of a whole page are one text, so they don't make each
+    other's runs repeated.
     """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,24 +183,27 @@ def own_runs(pages: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 100):
                 part = batch.slice(at, 100)
                 found = [np.unique(run_hashes([(False, words)])) for words in part["words"].to_pylist()]
-                page = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([part["host"].take(pa.array(page)), part["place"].take(pa.array(page)),
-                                                  pa.array(np.concatenate(found))], ["host", "place", "run"])
-
-    texts = stored(pages.select("host", "place", "html").mapInArrow(read, "host long, place long, marked boolean, words string"))
-    hosts = texts.where("NOT marked AND words <> ''").select("host").distinct()
+                page = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays([*(part[c].take(page) for c in ("host", "text", "marked")), pa.array(np.concatenate(found))],
+                                                 ["host", "text", "marked", "run"])
+
+    texts = stored(pages.select("host", "place", "html").mapInArrow(read, "host long, place long, marked boolean, words string")
+                   .withColumn("text", F.xxhash64("host", "words")))
+    plain = texts.where("NOT marked AND words <> ''")
+    hosts = plain.select("host").distinct()
     if hosts.count() <= BROADCAST_HOSTS:
         hosts = F.broadcast(hosts)
-    texts = texts.join(hosts, "host", "left_semi").select("host", F.when(~F.col("marked"), F.col("place")).alias("place"), "words")
-    held = texts.mapInArrow(runs, "host long, place long, run long").groupBy("host", "run").agg(
-        F.count("*").alias("pages"), F.min("place").alias("place"))
-    return held.where("pages = 1 AND place IS NOT NULL").groupBy("place").agg(F.collect_list("run").alias("own"))
+    held = (texts.join(hosts, "host", "left_semi").select("host", "text", "marked", "words")
+            .mapInArrow(runs, "host long, text long, marked boolean, run long").groupBy("host", "run")
+            .agg(F.min("text").alias("text"), F.max("text").alias("last"), F.min("marked").alias("marked")))
+    own = held.where("text = last AND NOT marked").groupBy("text").agg(F.collect_list("run").alias("own"))
+    return plain.select("place", "text").distinct().join(own, "text").select("place", "own")
 
 
 def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """`pages` with `text`, the main text of `html`; '' where there is none.
 
-    Pages without a URL are grouped as one host. A column of `pages` named text is replaced.
+    Pages without a URL are grouped as one host. Copies of a page have the same text. A column of `pages` named text is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[^/]*//([^/:?#]*)", 1), F.lit("")))
     place = F.xxhash64(page_id, url, html).alias("place")

@@ -16,7 +16,7 @@ from tallyroom.llm.common import shared_folder
 from tallyroom.llm.decontaminate import drop_contaminated, find_contamination
 from tallyroom.llm.language import identify, train
 from tallyroom.llm.lines import dedup_lines
-from tallyroom.llm.pages import blocks, extract_main_text
+from tallyroom.llm.pages import blocks, extract_main_text, main_text
 from tallyroom.llm.secrets import labelled_samples, scan, train_model
 from tallyroom.llm.similar import similar_documents
 from tallyroom.llm.warc import read_archives, write_archives
@@ -219,12 +219,35 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
 
 def test_main_text_survives_wrappers_named_after_what_they_also_hold():
     beside = "<div class='sidebar'>links</div>"
-    assert blocks(f"<div class='content-sidebar-wrap'><main>text</main>{beside}more links</div>") == [(True, "text")]
+    assert main_text(blocks(f"<div class='content-sidebar-wrap'><main>text</main>{beside}more links</div>"), None) == "text"
     assert blocks(f"<div class='has-comments'><article>text{beside}</article></div>") == [(True, "text")]
     assert blocks("<main><div id='with-nav'><article>text<div class='comments'><article>nice</article></div></article></div></main>") == [(True, "text")]
     assert blocks("<aside><div class='related'><article>other</article></div></aside>") == []
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<article>story</article><div id='comments'><article class='comment'>nice</article></div>", "story"),
+    ("<article>story<section id='comments'>nice</section></article>", "story"),
+    ("<article>story</article><div class='related'><article>other</article></div>", "story"),
+    ("<html><head><title>t</title><body><p>story", "story"),
+    ("<title>t</title><head><meta charset='utf-8'>story", "story"),
+    ("<article><h2 id='related-work'>Related work</h2><section id='navigation-at-sea'>stars</section></article>", "Related work stars"),
+    ("<div class='container has-sidebar'><p>story</p><div class='sidebar'>links</div></div>", "story"),
+    ("<div class='content-sidebar-wrap'><p>story</p><ul><li class='share'>post<li>one</ul></div>", "story one"),
+    ("<p class='notice'>closed today<p>story", "story"),
+    ("<div class='sidebar'><main>story</main></div>", "story"),
+])
+def test_main_text_by_markup(page, text):
+    """Made-up pages: comments, open heads, subjects named like menus, and wrappers."""
+    assert " ".join(found for _, found in blocks(page)) == text
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "<div>one story that is long enough to hold a run of words</div>"
+    pages = [story, f"<link rel='canonical' href='/0'>{story}", story]
+    assert main_texts(spark, pages) == [re.sub("<[^>]*>", "", story)] * 3
+
+
 def test_text_that_two_of_many_pages_repeat_is_dropped(spark):
     """Made-up pages of one host: each notice is on two of 300 pages, one of them marked for some."""
     def page(i):
