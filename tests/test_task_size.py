@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from tallyroom.plans import feed
+from tallyroom.plans import stored as ST
 from tallyroom.sources.archives import ARCHIVES_PER_TASK, spread
 
 
@@ -9,3 +11,12 @@ def test_tasks_follow_the_number_of_archives(spark):
     cores = spark.sparkContext.defaultParallelism
     archives = spark.range(3 * cores * ARCHIVES_PER_TASK).select(F.col("id").cast("string").alias("path"))
     assert spread(archives).rdd.getNumPartitions() == 3 * cores
+
+
+def test_both_runs_of_a_night_share_one_parse(spark, data_dir, monkeypatch):
+    def again(*_, **__):
+        raise AssertionError("archives are parsed again")
+
+    monkeypatch.setattr(feed, "parse_documents", again)
+    assert ST.count_night(spark, f"{data_dir}/sf0.001").count() > 0
+    assert ST.published_views(spark, f"{data_dir}/sf0.001").count() > 0
