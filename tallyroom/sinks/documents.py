@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyroom.operators.ledger import number_archives
 from tallyroom.operators.sizing import broadcast_if_small
 from tallyroom.sources.documents import parse_documents, with_area_word
-from tallyroom.staging import staged
+from tallyroom.staging import DOCUMENTS_PER_GROUP, staged
 
 BLOCK = 64
 _INDEX = "election string, sync bigint, path string, stored_sync bigint, sha256 string, size bigint"
@@ -51,7 +51,7 @@ class DocumentStore:
         numbered = broadcast_if_small(number_archives(archives, ledger).select("path", "sync"))
         parsed = parse_documents(with_area_word(archives.join(known, "path", "left_anti"), elections), xml=True)
         new = staged(parsed.where("accepted").join(numbered, "path").select(
-            "election", "sync", "path", F.col("xml").cast("binary").alias("document"), F.sha2("xml", 256).alias("sha256")), "unpacked")
+            "election", "sync", "path", F.col("xml").cast("binary").alias("document"), F.sha2("xml", 256).alias("sha256")), "unpacked", DOCUMENTS_PER_GROUP)
         facts = new.select("election", "sync", "path", "sha256", F.octet_length("document").cast("bigint").alias("size"))
         first = facts.groupBy("election", "sha256").agg(F.min("sync").alias("first_sync"))
         index = staged(facts.join(first, ["election", "sha256"]).join(held, ["election", "sha256"], "left").select(
@@ -59,7 +59,8 @@ class DocumentStore:
         distinct = broadcast_if_small(index.where("sync = stored_sync").select("path"))
         block = F.floor(F.col("sync") / BLOCK).alias("block")
         (new.join(distinct, "path", "left_semi").select(F.col("sync").alias("stored_sync"), "document", "election", block)
-         .repartition("election", "block").write.mode("append").partitionBy("election", "block").parquet(f"{self.root}/documents"))
+         .repartition("election", "block").write.option("parquet.block.row.count.limit", DOCUMENTS_PER_GROUP)
+         .mode("append").partitionBy("election", "block").parquet(f"{self.root}/documents"))
         index.write.mode("append").parquet(f"{self.root}/index")
 
     def contents(self) -> DataFrame:

@@ -1,9 +1,14 @@
 """What a single task has to hold, however many archives there are."""
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from feeds import SNAPSHOT_1, archive_rows, feed_zip, inputs
 from tallyroom.plans import feed
 from tallyroom.plans import stored as ST
+from tallyroom.plans.feed import FeedRun
 from tallyroom.sources.archives import ARCHIVES_PER_TASK, spread
 
 
@@ -13,6 +18,14 @@ def test_tasks_follow_the_number_of_archives(spark):
     assert spread(archives).rdd.getNumPartitions() == 3 * cores
 
 
+def test_stored_documents_are_read_a_few_at_a_time(spark):
+    archives = archive_rows([feed_zip(SNAPSHOT_1)] * 50)
+    run = FeedRun(spark, inputs(spark, archives), shared=True)
+    files = [pq.ParquetFile(unquote(urlsplit(f).path)).metadata for f in run.snapshots.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 50 and max(groups) <= 16
+
+
 def test_both_runs_of_a_night_share_one_parse(spark, data_dir, monkeypatch):
     def again(*_, **__):
         raise AssertionError("archives are parsed again")
