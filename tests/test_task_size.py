@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feeds import SNAPSHOT_1, archive_rows, feed_zip, inputs
+from tallyroom.operators.history import count_changes
 from tallyroom.plans import feed
 from tallyroom.plans import stored as ST
 from tallyroom.plans.feed import FeedRun
@@ -26,6 +27,13 @@ def test_stored_documents_are_read_a_few_at_a_time(spark):
     assert sum(groups) == 50 and max(groups) <= 16
 
 
+def test_only_changed_counts_are_labelled(spark):
+    run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
+    labelled = []
+    changes = count_changes(run.inputs.stored_results, run.writes, run.snapshot_indexes, lambda rows: labelled.append(rows) or rows)
+    assert labelled[0].count() == changes.count() == run.writes.where("sync = 1").count()
+
+
 def test_both_runs_of_a_night_share_one_parse(spark, data_dir, monkeypatch):
     def again(*_, **__):
         raise AssertionError("archives are parsed again")
