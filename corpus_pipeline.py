@@ -48,9 +48,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of each text and their number."""
-    rows = encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), decode=False)
-    return rows.select(*docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    """Add the token ids of each text, their number, and whether they decode to the text again."""
+    rows = encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), keep=False)
+    return rows.select(*docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       (F.col("decoded") == F.encode("text", "UTF-8")).alias("decodes"))
 
 
 STAGES = [

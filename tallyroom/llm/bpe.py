@@ -13,7 +13,6 @@ import base64
 import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import duckdb
 import numpy as np
@@ -29,6 +28,8 @@ from tallyroom.llm.common import packed, with_result
 #: Contractions, letters, digits, other characters (each with one leading space), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE = 500_000
+#: The same for workers that keep nothing from task to task (see encode).
+SMALL_CACHE = 100_000
 BLOCK = 60_000
 #: Longer pieces (bytes) are merged by a heap: the rows of the query grow with length squared.
 LONG = 64
@@ -73,7 +74,8 @@ def packed_ids(sequences: pa.ListArray) -> list[bytes]:
 class Codec:
     """Encodes and decodes pieces of text by the given ranks, which must hold all 256 bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, cache_size: int | None = None):
+        self.cache_size = CACHE if cache_size is None else cache_size
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
@@ -143,13 +145,10 @@ class Codec:
         self.db.close()
         self.cache, self.older = {}, {}
 
-    def round_trip(self, texts: list[str], decode: bool = True) -> Iterator[tuple[bytes, bytes]]:
-        """Per text its ids, as little-endian 32-bit integers, and the bytes decoded from them.
-
-        With decode=False the second is empty; a codec must be used one way or the other.
-        """
+    def round_trip(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Per text its ids, as little-endian 32-bit integers, and the bytes decoded from them."""
         split = [self.split(text) for text in texts]
-        if len(self.cache) > CACHE:
+        if len(self.cache) > self.cache_size:
             self.cache, self.older = {}, self.cache
         new = set().union(*split) - self.cache.keys()
         self.cache.update((piece, self.older[piece]) for piece in new & self.older.keys())
@@ -157,7 +156,7 @@ class Codec:
         for at in range(0, len(new), BLOCK):
             block = new[at:at + BLOCK]
             ids = self.encode_pieces([piece.encode() for piece in block])
-            self.cache.update(zip(block, zip(packed_ids(ids), self.decode_sequences(ids) if decode else repeat(b""))))
+            self.cache.update(zip(block, zip(packed_ids(ids), self.decode_sequences(ids))))
         for pieces in split:
             found = [self.cache[piece] for piece in pieces]
             yield b"".join([ids for ids, _ in found]), b"".join([text for _, text in found])
@@ -191,32 +190,31 @@ def _slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[st
     yield part
 
 
-def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str = PATTERN, decode: bool = True) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str = PATTERN, keep: bool = True) -> DataFrame:
     """`docs` with `ids`, the token ids of `text`, and `decoded`, the bytes they decode to.
 
     ids holds little-endian 32-bit integers. Null and empty texts have no ids. Special tokens are
-    ordinary text. Columns of `docs` named ids or decoded are replaced. With decode=False there is
-    no `decoded`, and workers give their memory back after each task instead of keeping pieces for
-    the next.
+    ordinary text. Columns of `docs` named ids or decoded are replaced. With keep=False
+    workers remember fewer pieces and give their memory back after each task, for jobs that need it
+    for other steps.
     """
     shared = shared_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(*shared.value, pattern) if decode else Codec(shared.value[1], pattern)
+        own = codec(*shared.value, pattern) if keep else Codec(shared.value[1], pattern, SMALL_CACHE)
         for batch in batches:
             at = 0
-            for texts in _slices(batch["text"].to_pylist()):
-                found = list(own.round_trip(texts, decode))
-                columns = [pa.array(x, pa.binary()) for x in list(zip(*found))[:len(names)] or [[]] * len(names)]
-                yield pa.RecordBatch.from_arrays([batch["row"][at:at + len(texts)], *columns], ["row", *names])
+            for texts in _slices(batch["text"].to_pylist(), 4_000_000 if keep else 1_000_000):
+                columns = [pa.array(x, pa.binary()) for x in list(zip(*own.round_trip(texts))) or [[], []]]
+                yield pa.RecordBatch.from_arrays([batch["row"][at:at + len(texts)], *columns], ["row", "ids", "decoded"])
                 at += len(texts)
-        if not decode:
+        if not keep:
             own.close()
+            pa.default_memory_pool().release_unused()
 
-    names = ["ids", "decoded"] if decode else ["ids"]
     rows = docs.select(packed(docs).alias("row"), F.col(text).alias("text"))
-    rows = rows.mapInArrow(run, ", ".join([f"row {rows.schema['row'].dataType.simpleString()}", *(f"{name} binary" for name in names)]))
-    return with_result(rows, docs, "row", **{name: F.col(name) for name in names})
+    rows = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary, decoded binary")
+    return with_result(rows, docs, "row", ids=F.col("ids"), decoded=F.col("decoded"))
 
 
 def decode(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFrame:
