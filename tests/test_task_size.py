@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feeds import SNAPSHOT_1, archive_rows, feed_zip, inputs
 from tallyroom.operators.history import count_changes
+from tallyroom.operators.merge import merge_results
 from tallyroom.plans import feed
 from tallyroom.plans import stored as ST
 from tallyroom.plans.feed import FeedRun
@@ -27,6 +28,12 @@ def test_stored_documents_are_read_a_few_at_a_time(spark):
     assert sum(groups) == 50 and max(groups) <= 16
 
 
+def test_merge_keeps_keys_not_writes_in_memory(spark):
+    run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)])))
+    plan = merge_results(run.inputs.stored_results, run.writes, run.now)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_only_changed_counts_are_labelled(spark):
     run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
     labelled = []
