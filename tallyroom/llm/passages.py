@@ -1,6 +1,6 @@
 """Remove passages that an earlier document holds, with suffix arrays built column by column.
 
-Every window of `width` bytes belongs to the bucket of its anchor, the smallest hash of 16
+Every window of `width` bytes belongs to the bucket of its anchor, the smallest hash of 12
 neighbouring bytes in it, so equal windows of any two documents meet in one bucket. Windows in
 a row with one anchor travel together as a piece of at most `2 * width` bytes. A task sends each
 distinct piece of its documents once, for the smallest id; later copies are repeats already.
@@ -11,7 +11,7 @@ transform and the common prefixes of the collection. Both lie in files that a ro
 writes from start to end. Suffixes in a row with common prefixes of `width` bytes are equal
 windows; the smallest id among them keeps its bytes.
 
-Pieces count as equal when their 64-bit hashes are. The pieces hold every byte about 3.7 times,
+Pieces count as equal when their 64-bit hashes are. The pieces hold every byte about 3.4 times,
 and travel compressed.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyroom.llm.common import packed, stored, with_result
 from tallyroom.llm.texthash import mixed
 
-ANCHOR = 16
+ANCHOR = 12
 #: Bytes of text that are cut at a time, bytes of pieces that are sent at a time, and those that are sorted together.
 SLICE, SEND, COLLECTION = 500_000, 30_000_000, 300_000
 #: Bytes of text for each bucket.
@@ -38,13 +38,13 @@ BROADCAST_IDS = 1_000_000
 _SPANS = "id bigint, version int, start int, stop int"
 _PIECES = f"{_SPANS}, bucket int, pieces binary"
 _COLUMNS = ["id", "version", "start", "stop", "bucket", "pieces"]
-_ZSTD = pa.Codec("zstd", 3)
+_ZSTD = pa.Codec("zstd", 6)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes at each position."""
+    """A hash of the ANCHOR bytes (8 to 16) at each position."""
     words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
-    return mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mixed(words[8:]))
+    return mixed(words[:len(words) - ANCHOR + 8] * np.uint64(0x9E3779B97F4A7C15) + mixed(words[ANCHOR - 8:]))
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -93,19 +93,27 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarr
     return starts, np.minimum(windows, want) + width - 1, anchors[starts], grams
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    size = np.array([len(columns[0]), len(columns[-1])], np.int64)
-    raw = b"".join([size.tobytes(), *(c.tobytes() for c in columns)])
-    return np.int64(len(raw)).tobytes() + _ZSTD.compress(raw, asbytes=True)
+def _pack(ids: np.ndarray, versions: np.ndarray, at: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> bytes:
+    """Pieces as bytes: their numbers first, then what they hold.
+
+    Ids and versions become differences, and the first bytes of all numbers come before the second
+    ones and so on. That and a stream of their own make them compress better.
+    """
+    steps = (np.diff(ids, prepend=np.int64(0)), np.diff(versions, prepend=np.int32(0)), at, lengths)
+    numbers = _ZSTD.compress(b"".join(x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in steps), asbytes=True)
+    return np.array([len(ids), len(data), len(numbers)], np.int64).tobytes() + numbers + _ZSTD.compress(data.tobytes(), asbytes=True)
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
-    raw = _ZSTD.decompress(blob[8:], int(np.frombuffer(blob, np.int64, 1)[0]), asbytes=True)
-    (n, size), at, out = np.frombuffer(raw, np.int64, 2), 16, []
-    for kind, count in ((np.int64, n), (np.int32, n), (np.int32, n), (np.uint8, n), (np.uint8, size)):
-        out.append(np.frombuffer(raw, kind, count, at))
-        at += out[-1].nbytes
-    return out
+    n, size, middle = np.frombuffer(blob, np.int64, 3).tolist()
+    raw, at, out = _ZSTD.decompress(blob[24:24 + middle], 17 * n, asbytes=True), 0, []
+    for kind in map(np.dtype, (np.int64, np.int32, np.int32, np.uint8)):
+        places = np.frombuffer(raw, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n)
+        out.append(np.ascontiguousarray(places.T).view(kind).ravel())
+        at += places.nbytes
+    ids, versions, *rest = out
+    data = np.frombuffer(_ZSTD.decompress(blob[24 + middle:], size, asbytes=True), np.uint8)
+    return [np.cumsum(ids, dtype=np.int64), np.cumsum(versions, dtype=np.int32), *rest, data]
 
 
 def _span_rows(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[pa.Array]:
@@ -128,6 +136,13 @@ def _pieces(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, ...
                _contents(grams, starts, lengths), part[_ranges(starts, lengths)])
 
 
+def _joined(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """The same spans with those that follow each other and touch made one."""
+    new = (np.diff(ids) != 0) | (np.diff(versions) != 0) | (starts[1:] < starts[:-1]) | (starts[1:] > stops[:-1])
+    first, last = np.append(True, new)[:len(ids)], np.append(new, True)[:len(ids)]
+    return [ids[first], versions[first], starts[first], stops[last]]
+
+
 def _send(pieces: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
     """Packed pieces by bucket, and the spans of pieces that a smaller id in the list holds."""
     ids, versions, at, lengths, anchors, contents, data = map(np.concatenate, zip(*pieces))
@@ -135,9 +150,9 @@ def _send(pieces: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.Rec
         return
     number, first, _ = _smallest(contents, ids)
     later = ids > ids[first][number]
-    n = int(later.sum())
-    yield pa.RecordBatch.from_arrays(
-        [*_span_rows(ids[later], versions[later], at[later], at[later] + lengths[later]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], _COLUMNS)
+    known = _span_rows(*_joined(ids[later], versions[later], at[later], at[later] + lengths[later]))
+    n = len(known[0])
+    yield pa.RecordBatch.from_arrays([*known, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], _COLUMNS)
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
     bucket = (mixed(anchors) % np.uint64(buckets)).astype(np.int32)
     order = np.flatnonzero(~later)
