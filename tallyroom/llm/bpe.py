@@ -23,13 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroom.llm.common import packed, with_result
+from tallyroom.llm.common import packed, packed_column, with_result
 
 #: Contractions, letters, digits, other characters (each with one leading space), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE = 500_000
 #: The same for workers that keep nothing from task to task (see encode).
-SMALL_CACHE = 100_000
+SMALL_CACHE = 50_000
 BLOCK = 60_000
 #: Longer pieces (bytes) are merged by a heap: the rows of the query grow with length squared.
 LONG = 64
@@ -178,7 +178,7 @@ def codec(digest: str, ranks: dict[bytes, int], pattern: str) -> Codec:
     return _CODECS[digest, pattern]
 
 
-def _slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
     """The texts in lists of about `chars` characters; null is ''."""
     part, size = [], 0
     for text in texts:
@@ -204,7 +204,7 @@ def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str
         own = codec(*shared.value, pattern) if keep else Codec(shared.value[1], pattern, SMALL_CACHE)
         for batch in batches:
             at = 0
-            for texts in _slices(batch["text"].to_pylist(), 4_000_000 if keep else 1_000_000):
+            for texts in _slices((x.as_py() for x in packed_column(batch["row"], text)), 4_000_000 if keep else 1_000_000):
                 columns = [pa.array(x, pa.binary()) for x in list(zip(*own.round_trip(texts))) or [[], []]]
                 yield pa.RecordBatch.from_arrays([batch["row"][at:at + len(texts)], *columns], ["row", "ids", "decoded"])
                 at += len(texts)
@@ -212,7 +212,7 @@ def encode(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str
             own.close()
             pa.default_memory_pool().release_unused()
 
-    rows = docs.select(packed(docs).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(packed(docs).alias("row"))
     rows = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary, decoded binary")
     return with_result(rows, docs, "row", ids=F.col("ids"), decoded=F.col("decoded"))
 

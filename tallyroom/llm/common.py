@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ def packed(df: DataFrame) -> Column:
     return F.struct(*[df[f"`{c}`"] for c in df.columns])
 
 
+def packed_column(rows: pa.StructArray, name: str) -> pa.Array:
+    """One column of packed rows, so that it needn't be sent to Python beside them; case may differ."""
+    names = [field.name for field in rows.type]
+    return rows.field(names.index(name) if name in names else [n.lower() for n in names].index(name.lower()))
+
+
 def with_result(rows: DataFrame, source: DataFrame, row: str, **results: Column) -> DataFrame:
     """Unpack `row` into the columns of `source` and set `results`, in place where names match."""
     lower = {name.lower(): name for name in results}

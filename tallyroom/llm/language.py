@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.llm.common import packed, with_result
+from tallyroom.llm.common import packed, packed_column, with_result
 from tallyroom.llm.texthash import slices
 
 #: Bytes that the network reads in a row; longer texts are cut, and all parts count.
@@ -163,13 +163,13 @@ def identify(docs: DataFrame, model: Model, *, text: str = "text") -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            found = [own.pooled(data, ends) for _, data, ends in slices(batch["text"])]
+            found = [own.pooled(data, ends) for _, data, ends in slices(packed_column(batch["row"], text))]
             p = np.concatenate(found) if found else np.zeros((0, len(own.languages)))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array([own.languages[i] for i in p.argmax(1)], pa.string()), pa.array(p.max(1).astype(float))],
                 ["row", "best", "p"])
 
-    rows = docs.select(packed(docs).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(packed(docs).alias("row"))
     if model.languages:
         rows = rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, best string, p double")
     else:
