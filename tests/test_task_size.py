@@ -20,6 +20,14 @@ def test_tasks_follow_the_number_of_archives(spark):
     assert spread(archives).rdd.getNumPartitions() == 3 * cores
 
 
+def test_a_task_gets_the_archives_of_few_elections(spark):
+    cores = spark.sparkContext.defaultParallelism
+    archives = spark.range(4 * cores * ARCHIVES_PER_TASK).select(
+        F.concat(F.lit("e"), F.col("id") % cores).alias("election"), F.col("id").cast("string").alias("path"))
+    held = spread(archives).groupBy(F.spark_partition_id()).agg(F.countDistinct("election").alias("elections"))
+    assert held.agg(F.max("elections")).first()[0] <= 3
+
+
 def test_stored_documents_are_read_a_few_at_a_time(spark):
     archives = archive_rows([feed_zip(SNAPSHOT_1)] * 50)
     run = FeedRun(spark, inputs(spark, archives), shared=True)
