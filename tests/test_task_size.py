@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feeds import SNAPSHOT_1, archive_rows, feed_zip, inputs
+from tallyroom.operators.dimensions import chosen_snapshots
 from tallyroom.operators.history import count_changes
 from tallyroom.operators.merge import merge_results
 from tallyroom.plans import feed
@@ -42,6 +43,12 @@ def test_merge_keeps_keys_not_writes_in_memory(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_choosing_snapshots_sorts_no_documents(spark):
+    run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)])), shared=True)
+    plan = chosen_snapshots(run.accepted)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_only_changed_counts_are_labelled(spark):
     run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
     labelled = []
