@@ -49,6 +49,14 @@ def test_choosing_snapshots_sorts_no_documents(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_writes_are_sent_once_to_find_changes(spark):
+    run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)])), shared=True)
+    changes = count_changes(run.inputs.stored_results, run.writes, run.snapshot_indexes, lambda rows: rows)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    # The stored rows are made distinct before, which is the other exchange.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_only_changed_counts_are_labelled(spark):
     run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
     labelled = []
