@@ -30,6 +30,8 @@ from tallyroom.llm.texthash import ASCII_LOWER, mixed, shingles, slices, words
 _IN_WORD = ~np.isin(ASCII_LOWER, [9, 10, 11, 12, 13, 32])
 #: Ids up to this number are sent to every executor (8 bytes each).
 BROADCAST_IDS = 1_000_000
+#: Wide sketches of up to this many numbers go along with each token that documents may meet by.
+WIDE_LONGS = 64
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -145,13 +147,17 @@ def _folded(sketch: Column, other: Column) -> Column:
                                                     lambda v, w: v.bitwiseXOR(w))).otherwise(sketch)
 
 
-def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
-    one, other = F.col("of_a.wide"), F.col("of_b.wide")
+def _near_wide(a: str, b: str, per_cent: int) -> Column:
+    """Whether the wide sketches of two documents allow the similarity; true where one has none."""
+    one, other = F.col(f"{a}.wide"), F.col(f"{b}.wide")
     bits = F.aggregate(F.zip_with(_folded(one, other), _folded(other, one), lambda v, w: F.bit_count(v.bitwiseXOR(w))),
                        F.lit(0), lambda n, k: n + k)
-    little = _differ_little(bits, F.col("of_a.n") + F.col("of_b.n"), per_cent)
-    close = stored(_with_both(pairs.distinct(), signed.select("id", "n", "wide")).where(F.coalesce(little, F.lit(True))).select("a", "b"))
+    return F.coalesce(_differ_little(bits, F.col(f"{a}.n") + F.col(f"{b}.n"), per_cent), F.lit(True))
+
+
+def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """The pairs (a, b) whose prefixes meet under the further orders and whose sets are similar."""
+    close = stored(_with_both(pairs.distinct(), signed.select("id", "n", "wide")).where(_near_wide("of_a", "of_b", per_cent)).select("a", "b"))
     # Whole sets are large, so only documents that still have a partner get theirs.
     ids = stored(close.select(F.col("a").alias("id")).union(close.select("b")).distinct())
     few = ids.count() <= BROADCAST_IDS
@@ -193,13 +199,17 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     links = _links(stars.select("a", "b"), signed, texts, *options)
 
     labels = components(links)
+    # Short sketches can't tell long documents apart, and each pair meets at every token of a shared passage.
+    wide = F.when(F.size("wide") <= WIDE_LONGS, F.col("wide")).alias("wide")
+    facts = firsts.select("id", F.struct("n", *_SKETCH, wide).alias("x"))
     left = (met.select("token", "id").join(facts, "id").join(labels, "id", "left")
             .select("token", "id", "x", F.coalesce("component", "id").alias("component")))
     apart = left.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("token")
     left = stored(left.join(apart, "token", "left_semi"))
     one, other = (left.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "x", "component"))) for x in "ab")
     pairs = one.join(other, (one["token"] == other["token"]) & (F.col("id_a") < F.col("id_b"))
-                     & (F.col("component_a") != F.col("component_b")) & _near("x_a", "x_b", per_cent))
+                     & (F.col("component_a") != F.col("component_b")) & _near("x_a", "x_b", per_cent)
+                     & _near_wide("x_a", "x_b", per_cent))
     more = _links(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), signed, texts, *options)
 
     labels = components(links.union(more)).withColumnRenamed("id", "first_id")
