@@ -29,6 +29,7 @@ from tallyroom.sources.documents import parse_documents, with_area_word
 from tallyroom.sources.listing import parse_listing
 from tallyroom.sources.tables import (FeedInputs, read_feed_inputs, read_listing_inputs, read_recheck_archives,
                                       read_saved_documents)
+from tallyroom.staging import staged
 
 
 def feed_run(spark: SparkSession, folder: str, shared: bool = False) -> FeedRun:
@@ -245,16 +246,21 @@ def with_recheck(spark: SparkSession, folder: str) -> FeedRun:
     return FeedRun(spark, replace(inputs, feed_archives=archives), shared=True)
 
 
+def tcp_changes(run: FeedRun) -> DataFrame:
+    """Changes of two-candidate-preferred counts, stored once: few rows of many writes, read several times."""
+    return staged(run.count_changes(FL.tcp_votes(run.accepted, carry=("sync",))), "changes")
+
+
 def booth_swing(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of two-candidate-preferred shares at every booth from one snapshot to the next."""
     run = with_recheck(spark, folder)
-    return booth_swings(run.count_changes(run.writes.where("vote_type = 2")), run.snapshot_indexes)
+    return booth_swings(tcp_changes(run), run.snapshot_indexes)
 
 
 def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot after which another candidate leads an area on two-candidate-preferred votes."""
     run = with_recheck(spark, folder)
-    leads = changes_of_lead(run.count_changes(run.writes.where("vote_type = 2")), run.snapshot_indexes)
+    leads = changes_of_lead(tcp_changes(run), run.snapshot_indexes)
     return (leads.join(broadcast_if_small(run.accepted.select("election", "sync", "updated")), ["election", "sync"])
             .select("election", "sync", "updated", "area_id", "area", "ballot_position", "leader", "party", "margin",
                     "previous_position", "previous_leader"))

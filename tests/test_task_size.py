@@ -10,6 +10,7 @@ from tallyroom.operators.dimensions import chosen_snapshots
 from tallyroom.operators.history import count_changes
 from tallyroom.operators.merge import merge_results
 from tallyroom.plans import feed
+from tallyroom.plans import queries as Q
 from tallyroom.plans import stored as ST
 from tallyroom.plans.feed import FeedRun
 from tallyroom.sources.archives import ARCHIVES_PER_TASK, spread
@@ -57,6 +58,24 @@ def test_writes_are_sent_once_to_find_changes(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_swings_read_stored_changes_not_all_writes(spark, data_dir):
+    for query in (Q.booth_swing, Q.lead_changes):
+        plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert "posexplode(counts" not in plan
+
+
+def test_last_write_of_a_snapshot_counts(spark):
+    # Made-up writes: the first snapshot gives a key twice, the second repeats the later count.
+    run = FeedRun(spark, inputs(spark, []))
+    writes = spark.createDataFrame([("e", 1, 1, 1, 2, 5, 1, 1), ("e", 1, 1, 1, 2, None, 2, 1), ("e", 1, 1, 1, 2, None, 1, 2),
+                                    ("e", 1, 1, 1, 2, 5, 1, 3)], "election string, area_id int, booth_id int, "
+                                   "candidate_id int, vote_type int, votes int, position int, sync bigint")
+    snaps = spark.createDataFrame([("e", i, i) for i in (1, 2, 3)], "election string, sync bigint, idx bigint")
+    changes = count_changes(run.inputs.stored_results, writes, snaps, lambda rows: rows)
+    assert sorted((r.idx, r.votes, r.prev_votes, r.has_prev) for r in changes.collect()) == [
+        (1, None, None, False), (3, 5, None, True)]
+
+
 def test_only_changed_counts_are_labelled(spark):
     run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
     labelled = []
