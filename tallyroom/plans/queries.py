@@ -193,7 +193,7 @@ def results_with_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_with_vote_types(spark: SparkSession, folder: str) -> DataFrame:
-    run = feed_run(spark, folder, shared=True)
+    run = feed_run(spark, folder)  # read once, so there is nothing to share
     return L.with_vote_types(run.results, run.vote_types)
 
 

@@ -5,7 +5,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from feeds import SNAPSHOT_1, archive_rows, feed_zip, inputs
+from feeds import SNAPSHOT_1, SNAPSHOT_2, archive_rows, feed_zip, inputs
 from tallyroom.operators.dimensions import chosen_snapshots
 from tallyroom.operators.history import count_changes
 from tallyroom.operators.merge import merge_results
@@ -58,9 +58,11 @@ def test_writes_are_sent_once_to_find_changes(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_swings_read_stored_changes_not_all_writes(spark, data_dir):
+def test_swings_read_stored_changes_not_all_writes(spark, monkeypatch):
+    run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1), feed_zip(SNAPSHOT_2)])), shared=True)
+    monkeypatch.setattr(Q, "with_recheck", lambda *_: run)
     for query in (Q.booth_swing, Q.lead_changes):
-        plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        plan = query(spark, "")._jdf.queryExecution().optimizedPlan().toString()
         assert "posexplode(counts" not in plan
 
 
@@ -76,6 +78,14 @@ def test_last_write_of_a_snapshot_counts(spark):
         (1, None, None, False), (3, 5, None, True)]
 
 
+def test_results_read_once_are_not_stored_between(spark, monkeypatch):
+    given = inputs(spark, archive_rows([feed_zip(SNAPSHOT_1), feed_zip(SNAPSHOT_2)]))
+    monkeypatch.setattr(Q, "read_feed_inputs", lambda *_: given)
+    for df in (Q.results_with_vote_types(spark, ""),):
+        assert "MapInArrow" in df._jdf.queryExecution().optimizedPlan().toString()
+        assert df.count() > 0
+
+
 def test_only_changed_counts_are_labelled(spark):
     run = FeedRun(spark, inputs(spark, archive_rows([feed_zip(SNAPSHOT_1)] * 3)), shared=True)
     labelled = []
