@@ -150,7 +150,7 @@ def results_as_of_sync(spark: SparkSession, folder: str, election: str | None =
     inputs = read_feed_inputs(spark, folder)
     if election is None:
         election, sync = busiest_midpoint(spark, inputs)
-    return FeedRun(spark, of_election(inputs, election or ""), shared=True).results_as_of(election or "", sync or 0)
+    return FeedRun(spark, of_election(inputs, election or "")).results_as_of(election or "", sync or 0)
 
 
 def count_revisions(spark: SparkSession, folder: str) -> DataFrame:

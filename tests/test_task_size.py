@@ -81,7 +81,7 @@ def test_last_write_of_a_snapshot_counts(spark):
 def test_results_read_once_are_not_stored_between(spark, monkeypatch):
     given = inputs(spark, archive_rows([feed_zip(SNAPSHOT_1), feed_zip(SNAPSHOT_2)]))
     monkeypatch.setattr(Q, "read_feed_inputs", lambda *_: given)
-    for df in (Q.results_with_vote_types(spark, ""),):
+    for df in (Q.results_with_vote_types(spark, ""), Q.results_as_of_sync(spark, "", "golden", 2)):
         assert "MapInArrow" in df._jdf.queryExecution().optimizedPlan().toString()
         assert df.count() > 0
 
